@@ -23,9 +23,12 @@ def placeholder_to_null(df: DataFrame, token: str = C.PLACEHOLDER) -> DataFrame:
     )
 
 
-def clean_trades(raw: DataFrame, repair: bool = False) -> DataFrame:
+def clean_trades(raw: DataFrame, repair: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """The 15 cleaned columns, in table order, for every raw row.
 
+    Columns named in ``keep`` (such as a source file and line number) pass through unchanged,
+    ahead of the cleaned columns.
+
     Default rules: 'N/A' is NULL everywhere; ``filed_after`` drops every 'days' and must then be
     a signed integer; ``price`` must be a plain decimal; both dates must read 'yyyy d MMM'; first
     and last name are tokens 0 and 1 of the name split at single spaces.
@@ -33,7 +36,9 @@ def clean_trades(raw: DataFrame, repair: bool = False) -> DataFrame:
     ``repair=True`` also reads 'd MMMyyyy' dates, takes the first digits of ``filed_after``,
     drops '$' and ',' from prices and takes the last of two or more non-empty name tokens.
     """
-    base = placeholder_to_null(raw.select(*RAW_COLUMNS))
+    base = placeholder_to_null(raw.select(*RAW_COLUMNS)) if not keep else raw.select(
+        *keep, *[C.null_placeholder(c).alias(c) for c in RAW_COLUMNS]
+    )
     if repair:
         date, delay, amount = C.repaired_trade_date, C.repaired_filing_delay, C.repaired_price
         last_name = C.repaired_last_name("politician")
@@ -48,4 +53,4 @@ def clean_trades(raw: DataFrame, repair: bool = False) -> DataFrame:
         "politician_first_name": C.name_token("politician", 0),
         "politician_last_name": last_name,
     }
-    return base.select(*[derived.get(c, F.col(c)).alias(c) for c in CLEANED_COLUMNS])
+    return base.select(*keep, *[derived.get(c, F.col(c)).alias(c) for c in CLEANED_COLUMNS])

@@ -198,3 +198,11 @@ FROM ({CLEAN_TRADES_SQL}) c POSITIONAL JOIN trades_raw r
 PUBLISH_CLEANED_TABLE_SQL = """
 SELECT * REPLACE (CASE WHEN state = '' THEN NULL ELSE state END AS state) FROM trades_cleaned
 """
+
+
+def cleaned_sql_over(source_sql: str, keep: tuple[str, ...] = ()) -> str:
+    """The cleaning rules in DuckDB SQL over any source with the 13 raw columns."""
+    head = "SELECT " + "".join(f"{k}, " for k in keep)
+    return _CLEANED_SELECT.replace("SELECT ", head, 1).replace(
+        "FROM trades_raw", f"FROM ({source_sql})"
+    )

@@ -42,10 +42,20 @@ EXTRACTED_SCHEMA = T.StructType(
 )
 
 
-def extract_listing_rows(pages: DataFrame, table_class: str = TRADES_TABLE_CLASS) -> DataFrame:
-    """Page-level errors and table rows (cells, class fields, structural error) of each page."""
+def extract_listing_rows(pages: DataFrame, table_class: str = TRADES_TABLE_CLASS,
+                         page_markers: bool = False) -> DataFrame:
+    """Page-level errors and table rows (cells, class fields, structural error) of each page.
+
+    With ``page_markers`` a page with an empty table also yields one row with ``row_idx``
+    and ``error`` NULL. Works on batch and streaming DataFrames alike.
+    """
     cols = pages.select(*PAGE_COLUMNS, "html")
-    fn = partial(extract_batches, table_class=table_class, names=EXTRACTED_SCHEMA.fieldNames())
+    fn = partial(
+        extract_batches,
+        table_class=table_class,
+        names=EXTRACTED_SCHEMA.fieldNames(),
+        page_markers=page_markers,
+    )
     return cols.mapInArrow(fn, EXTRACTED_SCHEMA)
 
 

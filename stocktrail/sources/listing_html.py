@@ -217,8 +217,12 @@ def read_page(html: str, table_class: str = TRADES_TABLE_CLASS):
     return [read_row(tr) for tr in rows]
 
 
-def extract_batches(batches, table_class: str, names: list[str]):
-    """Arrow batches of pages (page columns and ``html``) to batches of extracted rows."""
+def extract_batches(batches, table_class: str, names: list[str], page_markers: bool = False):
+    """Arrow batches of pages (page columns and ``html``) to batches of extracted rows.
+
+    With ``page_markers`` a page whose table has no rows still yields one row (``row_idx``
+    and ``error`` NULL), so a consumer can tell that the page was read.
+    """
     import pyarrow as pa
 
     for batch in batches:
@@ -238,6 +242,13 @@ def extract_batches(batches, table_class: str, names: list[str]):
                     fields[c].append(None)
                 errors.append(result)
                 continue
+            if page_markers and not result:
+                take.append(i)
+                row_idx.append(None)
+                cells.append(None)
+                for c in CLASS_FIELDS:
+                    fields[c].append(None)
+                errors.append(None)
             for j, row in enumerate(result):
                 take.append(i)
                 row_idx.append(j)
