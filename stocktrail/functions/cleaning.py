@@ -66,13 +66,11 @@ def repaired_price(c: str | Column) -> Column:
     return price(F.regexp_replace(_col(c), r"[$,]", ""))
 
 
-def _date_from_parts(year: Column, day: Column, month: Column) -> Column:
-    # The month abbreviation is matched without regard to case, as the original parser does.
-    return F.try_to_date(F.concat_ws(" ", year, day, F.initcap(month)), "yyyy d MMM")
-
-
-def _extract(c: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(c, pattern, group)
+def _rearranged_date(c: Column, pattern: str, layout: str) -> Column:
+    # One pass rewrites the matched prefix as 'year day month' and drops the rest; the month
+    # abbreviation is matched without regard to case, as the original parser does.
+    text = F.regexp_replace(c, pattern + "(?s:.*)", layout)
+    return F.when(c.rlike(pattern), F.try_to_date(text, "yyyy d MMM"))
 
 
 def trade_date(c: str | Column) -> Column:
@@ -80,20 +78,13 @@ def trade_date(c: str | Column) -> Column:
 
     '2024 5 Jun', '2024 05 June' and ' 2024  5 Jun' parse; '5 Jun2024' and '2024 31 Feb' give NULL.
     """
-    c = _col(c)
-    parsed = _date_from_parts(
-        _extract(c, _YEAR_DAY_MONTH, 1), _extract(c, _YEAR_DAY_MONTH, 2), _extract(c, _YEAR_DAY_MONTH, 3)
-    )
-    return F.when(c.rlike(_YEAR_DAY_MONTH), parsed)
+    return _rearranged_date(_col(c), _YEAR_DAY_MONTH, "$1 $2 $3")
 
 
 def repaired_trade_date(c: str | Column) -> Column:
     """Like :func:`trade_date`, also accepting 'd MMMyyyy' ('5 Jun2024')."""
     c = _col(c)
-    layout_b = _date_from_parts(
-        _extract(c, _DAY_MONTH_YEAR, 3), _extract(c, _DAY_MONTH_YEAR, 1), _extract(c, _DAY_MONTH_YEAR, 2)
-    )
-    return F.coalesce(trade_date(c), F.when(c.rlike(_DAY_MONTH_YEAR), layout_b))
+    return F.coalesce(trade_date(c), _rearranged_date(c, _DAY_MONTH_YEAR, "$3 $1 $2"))
 
 
 def name_token(c: str | Column, i: int) -> Column:

@@ -28,9 +28,14 @@ def parsed_record(line: str | Column = "line") -> Column:
 
 
 def with_parsed(lines: DataFrame) -> DataFrame:
-    """Add ``record`` (the parsed struct) and ``malformed`` (not one JSON object)."""
+    """Add ``record`` (the parsed struct) and ``malformed`` (not one JSON object).
+
+    The parse is produced by a generator (one element per line), so later filters on
+    ``malformed`` stay above it and every line is parsed exactly once, instead of the
+    optimizer copying the parse into each filter condition.
+    """
     rec = parsed_record("line")
-    return lines.withColumn("record", rec).withColumn(
+    return lines.withColumn("record", F.explode(F.array(rec))).withColumn(
         "malformed", F.col("record").isNull() | F.col(f"record.{_CORRUPT}").isNotNull()
     )
 
