@@ -56,3 +56,19 @@ def politician_attribute_conflicts(df: DataFrame) -> DataFrame:
     return per_name.where(
         (F.size("parties") >= 2) | (F.size("chambers") >= 2) | (F.size("states") >= 2)
     )
+
+
+# Days after a trade by which a disclosure is due; later filings are late.
+FILING_DEADLINE_DAYS = 45
+
+
+def late_filings_by_politician(df: DataFrame, deadline_days: int = FILING_DEADLINE_DAYS) -> DataFrame:
+    """Per politician: filings with a known delay, late ones, their share and the longest delay."""
+    known = F.col("filed_after").isNotNull()
+    agg = df.groupBy("politician").agg(
+        F.count_if(known).alias("filings"),
+        F.count_if(F.col("filed_after") > deadline_days).alias("late_filings"),
+        F.max("filed_after").alias("max_days"),
+    )
+    share = F.when(F.col("filings") > 0, F.col("late_filings") / F.col("filings"))
+    return agg.select("politician", "filings", "late_filings", share.alias("late_share"), "max_days")

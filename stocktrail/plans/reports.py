@@ -423,3 +423,19 @@ SELECT politician,
 FROM trades_cleaned WHERE politician IS NOT NULL GROUP BY 1
 HAVING count(DISTINCT party) >= 2 OR count(DISTINCT chamber) >= 2 OR count(DISTINCT state) >= 2
 """
+
+
+def late_filings_by_politician(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per politician: filings past the 45-day deadline and their share."""
+    return P.late_filings_by_politician(trades_cleaned(spark, tables_dir))
+
+
+LATE_FILINGS_BY_POLITICIAN_SQL = """
+SELECT politician, count(filed_after) AS filings,
+       count(*) FILTER (WHERE filed_after > 45) AS late_filings,
+       CASE WHEN count(filed_after) > 0
+            THEN (count(*) FILTER (WHERE filed_after > 45))::DOUBLE / count(filed_after) END
+         AS late_share,
+       max(filed_after) AS max_days
+FROM trades_cleaned GROUP BY politician
+"""

@@ -39,6 +39,7 @@ PAIRS = [
     (R.politician_activity_summary, R.POLITICIAN_ACTIVITY_SUMMARY_SQL),
     (R.politician_rank_by_state, R.POLITICIAN_RANK_BY_STATE_SQL),
     (R.politician_attribute_conflicts, R.POLITICIAN_ATTRIBUTE_CONFLICTS_SQL),
+    (R.late_filings_by_politician, R.LATE_FILINGS_BY_POLITICIAN_SQL),
 ]
 
 
