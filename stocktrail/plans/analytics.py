@@ -74,22 +74,18 @@ def materialize_reports(spark: SparkSession, cleaned: DataFrame, root: str,
                         database: str = "dashboard") -> DataFrame:
     """Rebuild every stored report from ``cleaned`` and replace its earlier contents.
 
-    The cleaned table is cached for the rebuild, so it is scanned once for seven reports.
-    Each report is written under ``root/<name>`` and declared as ``<database>.<name>``.
-    Returns one row per report with its row count.
+    Each report reads only the columns it needs from the cleaned table (a columnar scan per
+    report costs less than caching the whole table), is written under ``root/<name>`` and is
+    declared as ``<database>.<name>``. Returns one row per report with its row count.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    cached = cleaned.persist()
-    try:
-        for name, build in STORED_REPORTS.items():
-            (
-                build(cached)
-                .write.mode("overwrite")
-                .option("path", f"{root}/{name}")
-                .saveAsTable(f"{database}.{name}")
-            )
-    finally:
-        cached.unpersist()
+    for name, build in STORED_REPORTS.items():
+        (
+            build(cleaned)
+            .write.mode("overwrite")
+            .option("path", f"{root}/{name}")
+            .saveAsTable(f"{database}.{name}")
+        )
     counts = [
         spark.table(f"{database}.{name}").select(
             F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stocktrail.operators import quality as Q
 from stocktrail.operators.cleaning import clean_trades as clean
 from stocktrail.schemas import CLEANED_COLUMNS
-from stocktrail.session import fresh_dir
+from stocktrail.session import fresh_dir, spread
 from stocktrail.sources.lake import DATABASE, publish_table
 from stocktrail.sources.tables import trades_cleaned, trades_raw
 
@@ -28,7 +28,7 @@ def clean_and_publish(
     table read back by name.
     """
     target = path or fresh_dir(spark, "trades_cleaned")
-    return publish_table(spark, clean(raw, repair=repair), table, target)
+    return publish_table(spark, clean(spread(raw), repair=repair), table, target)
 
 
 def clean_trades(spark: SparkSession, tables_dir: str, table: str = CLEANED_TABLE,

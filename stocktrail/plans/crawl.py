@@ -9,7 +9,7 @@ from stocktrail.operators import activity as A
 from stocktrail.operators import ingest as G
 from stocktrail.operators.cleaning import clean_trades
 from stocktrail.schemas import RAW_COLUMNS
-from stocktrail.session import fresh_dir
+from stocktrail.session import fresh_dir, spread
 from stocktrail.sources import listing
 from stocktrail.sources.lake import DATABASE, publish_table, write_raw_batches
 from stocktrail.sources.tables import listing_pages
@@ -26,27 +26,32 @@ def extracted_rows(spark: SparkSession, pages: DataFrame, work: str | None = Non
     return spark.read.parquet(path)
 
 
+def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # Reading a page costs far more than moving it, so pages are spread over every core.
+    return spread(listing_pages(spark, tables_dir))
+
+
 def listing_table_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and cell texts of each page's trades table."""
-    return listing.listing_table_cells(listing.extract_listing_rows(listing_pages(spark, tables_dir)))
+    return listing.listing_table_cells(listing.extract_listing_rows(_pages(spark, tables_dir)))
 
 
 def listing_extraction_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page and table row that cannot be extracted, with a reason."""
-    extracted = listing.extract_listing_rows(listing_pages(spark, tables_dir))
+    extracted = listing.extract_listing_rows(_pages(spark, tables_dir))
     return G.extraction_errors(extracted)
 
 
 def ordered_stop_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recent rows that a crawl's ordered stop drops."""
-    extracted = listing.extract_listing_rows(listing_pages(spark, tables_dir))
+    extracted = listing.extract_listing_rows(_pages(spark, tables_dir))
     return G.ordered_stop_losses(G.with_published(extracted))
 
 
 def crawl_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per crawl: pages, errors, table rows, kept trades and whether the cutoff was reached."""
     pages = listing_pages(spark, tables_dir)
-    extracted = extracted_rows(spark, pages)
+    extracted = extracted_rows(spark, spread(pages))
     return G.crawl_summary(pages.drop("html"), extracted)
 
 
@@ -86,14 +91,14 @@ def ingest_listing_pages(spark: SparkSession, tables_dir: str,
     """Stored listing pages to kept raw trades, landed as one JSON-lines batch per crawl day."""
     work = fresh_dir(spark, "ingest")
     root = batches_root or f"{work}/batches"
-    return ingest_pages(spark, listing_pages(spark, tables_dir), root, work=work)
+    return ingest_pages(spark, _pages(spark, tables_dir), root, work=work)
 
 
 def crawl_to_state_activity(spark: SparkSession, tables_dir: str,
                             table: str = f"{DATABASE}.trades_from_pages") -> DataFrame:
     """Pages to the state report: extract with the cutoff, land, clean, publish, count."""
     work = fresh_dir(spark, "crawl_to_state")
-    kept = ingest_pages(spark, listing_pages(spark, tables_dir), f"{work}/batches", work=work)
+    kept = ingest_pages(spark, _pages(spark, tables_dir), f"{work}/batches", work=work)
     published = publish_table(spark, clean_trades(kept.select(*RAW_COLUMNS)), table, f"{work}/cleaned")
     return A.activity_by_state(published)
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocktrail.operators import landing as L
 from stocktrail.sources import landed
+from stocktrail.session import spread
 from stocktrail.sources.tables import landed_lines
 
 
 def read_landed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw trade table formed by the latest landing of every batch file."""
-    return landed.read_landed_batches(landed_lines(spark, tables_dir))
+    return landed.read_landed_batches(spread(landed_lines(spark, tables_dir)))
 
 
 def landed_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from stocktrail.sources.landed import with_parsed
 _KEYS = ("file", "line_no", "landed_at")
 
 
-def landed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def landed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 16) -> DataFrame:
     """Landed lines as a stream: files are taken oldest first, a few per micro-batch."""
     return (
         spark.readStream.schema(LANDED_SCHEMA)
@@ -50,7 +50,7 @@ def await_done(queries: list[StreamingQuery]) -> None:
 
 
 def start_incremental_clean(spark: SparkSession, source_dir: str, out_root: str,
-                            max_files_per_trigger: int = 1) -> list[StreamingQuery]:
+                            max_files_per_trigger: int = 16) -> list[StreamingQuery]:
     """Clean landed lines as they arrive, each landing once, into exactly-once Parquet sinks.
 
     Well-formed lines go to ``out_root/trades`` partitioned by state; lines that are not one
@@ -105,7 +105,7 @@ def start_landing_partials(
     source_dir: str,
     out_root: str,
     partial: Callable[[DataFrame], DataFrame],
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 16,
 ) -> StreamingQuery:
     """Keep per-landing partial aggregates of each micro-batch under ``out_root``.
 

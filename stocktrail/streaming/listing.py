@@ -45,7 +45,7 @@ STATE_SCHEMA = T.StructType(
 _ROW_FIELDS = ["page", "row_idx", "good", "old"] + list(RAW_COLUMNS)
 
 
-def pages_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def pages_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 8) -> DataFrame:
     """Listing pages as a stream, files taken oldest first."""
     return (
         spark.readStream.schema(LISTING_SCHEMA)
@@ -121,7 +121,7 @@ def _ordered_stop(key, batches, state):
 
 
 def start_stream_ingest(spark: SparkSession, source_dir: str, out_root: str,
-                        days: int = LOOKBACK_DAYS, max_files_per_trigger: int = 1
+                        days: int = LOOKBACK_DAYS, max_files_per_trigger: int = 8
                         ) -> list[StreamingQuery]:
     """Start the kept-trades stream and the quarantine stream over a pages landing folder.
 
