@@ -102,3 +102,10 @@ def scan_raw_batches(spark: SparkSession, root: str) -> DataFrame:
 
     schema = T.StructType(RAW_SCHEMA.fields + [T.StructField("batch", T.StringType())])
     return spark.read.schema(schema).json(root).select(*RAW_COLUMNS, "batch")
+
+
+def json_records(raw: DataFrame) -> DataFrame:
+    """Each raw row as one JSON object in a ``value`` column, the form of a batch file line."""
+    from stocktrail.schemas import RAW_COLUMNS
+
+    return raw.select(F.to_json(F.struct(*RAW_COLUMNS)).alias("value"))
