@@ -55,10 +55,9 @@ def connected_components(spark: SparkSession, edges: DataFrame, work: str,
     labels = both.groupBy(F.col("src").alias("node")).agg(
         F.least(F.col("src"), F.min("dst")).alias("label")
     )
-    for rnd in range(max_rounds):
-        path = f"{work}/labels-{rnd}"
-        labels.write.mode("overwrite").parquet(path)
-        labels = spark.read.parquet(path)
+    labels.write.mode("overwrite").parquet(f"{work}/labels-0")
+    labels = spark.read.parquet(f"{work}/labels-0")
+    for rnd in range(1, max_rounds + 1):
         neighbour = (
             both.join(labels.withColumnRenamed("node", "dst"), "dst")
             .groupBy(F.col("src").alias("node"))
@@ -67,14 +66,14 @@ def connected_components(spark: SparkSession, edges: DataFrame, work: str,
         spread = labels.join(neighbour, "node", "left").select(
             "node", F.least("label", F.coalesce("nbr", "label")).alias("label")
         )
-        jumped = spread.alias("s").join(
+        jumped = spread.join(
             spread.select(F.col("node").alias("label"), F.col("label").alias("up")),
             "label",
             "left",
         ).select("node", F.least("label", F.coalesce("up", "label")).alias("label"))
-        nxt_path = f"{work}/labels-{rnd}-next"
-        jumped.write.mode("overwrite").parquet(nxt_path)
-        nxt = spark.read.parquet(nxt_path)
+        path = f"{work}/labels-{rnd}"
+        jumped.write.mode("overwrite").parquet(path)
+        nxt = spark.read.parquet(path)
         changed = nxt.join(labels, ["node", "label"], "left_anti").limit(1).count()
         labels = nxt
         if changed == 0:

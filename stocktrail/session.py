@@ -34,7 +34,11 @@ def spread(df: DataFrame) -> DataFrame:
     (parsing HTML or JSON, the cleaning rules) would then use one core. A round-robin
     repartition is added only in that case; inputs with enough splits are left as they are.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+    if df.isStreaming:
         return df
-    return df.repartition(target)
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # a session without the RDD API plans partitions on its own
+        return df
+    return df if partitions >= target else df.repartition(target)

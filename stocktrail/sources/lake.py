@@ -85,10 +85,11 @@ def write_raw_batches(raw: DataFrame, root: str, label_col: str = "batch") -> No
     """Write raw rows as JSON lines, one folder ``<label_col>=<label>`` per batch label.
 
     A batch label that is written again replaces that batch only (dynamic overwrite); other
-    batches under ``root`` stay as they are.
+    batches under ``root`` stay as they are. Rows are rebalanced by label, so a large batch is
+    written by several tasks into its one folder instead of by a single task.
     """
     (
-        raw.repartition(label_col)
+        raw.hint("rebalance", label_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(label_col)
