@@ -34,6 +34,16 @@ KEPT_SCHEMA = T.StructType(
     ]
     + [T.StructField(c, T.StringType()) for c in RAW_COLUMNS]
 )
+# What the stream writes: kept trades and quarantined rows or pages, told apart by ``kind``.
+OUTPUT_SCHEMA = T.StructType(
+    KEPT_SCHEMA.fields
+    + [
+        T.StructField("page_id", T.LongType()),
+        T.StructField("error", T.StringType()),
+        T.StructField("kind", T.StringType()),
+    ]
+)
+KEPT, QUARANTINE = "kept", "quarantine"
 # Per-crawl state: next page to handle, whether the cutoff was reached, pages held back.
 STATE_SCHEMA = T.StructType(
     [
@@ -42,7 +52,7 @@ STATE_SCHEMA = T.StructType(
         T.StructField("held", T.StringType()),
     ]
 )
-_ROW_FIELDS = ["page", "row_idx", "good", "old"] + list(RAW_COLUMNS)
+_ROW_FIELDS = ["page_id", "page", "row_idx", "row_error", "good", "old"] + list(RAW_COLUMNS)
 
 
 def pages_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 8) -> DataFrame:
@@ -88,13 +98,17 @@ def _ordered_stop(key, batches, state):
     else:
         next_page, stopped, held = 1, False, []
     rows = list(held)
+    quarantined = []
     for pdf in batches:
         sub = pdf[_ROW_FIELDS].astype(object).where(pdf[_ROW_FIELDS].notna(), None)
-        rows.extend(sub.to_dict("records"))
+        for r in sub.to_dict("records"):
+            if r["row_error"] is not None:
+                quarantined.append(r)
+            rows.append(r)
     by_page: dict = {}
     for r in rows:
         by_page.setdefault(int(r["page"]), []).append(r)
-    out = []
+    kept = []
     while next_page in by_page:
         trades = [r for r in by_page.pop(next_page) if r["row_idx"] is not None and r["good"]]
         for r in sorted(trades, key=lambda x: int(x["row_idx"])):
@@ -103,59 +117,73 @@ def _ordered_stop(key, batches, state):
             if r["old"]:
                 stopped = True
                 break
-            out.append(r)
+            kept.append(r)
         next_page += 1
-    held = [r for page_rows in by_page.values() for r in page_rows]
-    for r in held:
-        for k in ("page", "row_idx"):
-            if r[k] is not None:
-                r[k] = int(r[k])
-        r["good"] = bool(r["good"]) if r["good"] is not None else None
-        r["old"] = bool(r["old"]) if r["old"] is not None else None
+    # Pages ahead of a missing one wait in the state; their errors were already written.
+    held = []
+    for page_rows in by_page.values():
+        for r in page_rows:
+            held.append(
+                {
+                    **{k: r[k] for k in RAW_COLUMNS},
+                    "page_id": None if r["page_id"] is None else int(r["page_id"]),
+                    "page": int(r["page"]),
+                    "row_idx": None if r["row_idx"] is None else int(r["row_idx"]),
+                    "row_error": None,
+                    "good": None if r["good"] is None else bool(r["good"]),
+                    "old": None if r["old"] is None else bool(r["old"]),
+                }
+            )
     state.update((next_page, stopped, json.dumps(held)))
-    frame = pd.DataFrame(out, columns=_ROW_FIELDS)
-    frame.insert(0, "crawl_id", crawl_id)
+    out = [{**r, "error": None, "kind": KEPT} for r in kept] + [
+        {**r, "error": r["row_error"], "kind": QUARANTINE} for r in quarantined
+    ]
+    frame = pd.DataFrame(out, columns=_ROW_FIELDS + ["error", "kind"])
+    frame["crawl_id"] = crawl_id
     frame["page"] = frame["page"].astype("int32")
-    frame["row_idx"] = frame["row_idx"].astype("int32")
-    yield frame[KEPT_SCHEMA.fieldNames()]
+    frame["row_idx"] = frame["row_idx"].astype("Int32")
+    frame["page_id"] = frame["page_id"].astype("Int64")
+    yield frame[OUTPUT_SCHEMA.fieldNames()]
 
 
 def start_stream_ingest(spark: SparkSession, source_dir: str, out_root: str,
                         days: int = LOOKBACK_DAYS, max_files_per_trigger: int = 8
                         ) -> list[StreamingQuery]:
-    """Start the kept-trades stream and the quarantine stream over a pages landing folder.
+    """Start the page stream over a pages landing folder; each page is read once.
 
-    Kept trades go to ``out_root/kept`` and rows or pages that cannot be extracted, with a
-    reason, to ``out_root/quarantine``; both are exactly-once Parquet sinks. Progress lives in
+    Kept trades and the rows or pages that cannot be extracted (with a reason) go to one
+    exactly-once Parquet sink at ``out_root/rows``, partitioned by ``kind``. Progress lives in
     ``out_root/_checkpoints``. Runs what is available now and stops.
     """
     pages = pages_stream(spark, source_dir, max_files_per_trigger)
     rows = prepared_rows(extract_listing_rows(pages, page_markers=True), days)
-    kept = (
+    query = (
         rows.groupBy("crawl_id")
         .applyInPandasWithState(
-            _ordered_stop, KEPT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+            _ordered_stop, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
         )
         .writeStream.format("parquet")
         .outputMode("append")
-        .option("checkpointLocation", f"{out_root}/_checkpoints/kept")
+        .partitionBy("kind")
+        .option("checkpointLocation", f"{out_root}/_checkpoints/rows")
         .trigger(availableNow=True)
-        .start(f"{out_root}/kept")
+        .start(f"{out_root}/rows")
     )
-    quarantine = (
-        rows.where(F.col("row_error").isNotNull())
-        .select("page_id", "crawl_id", "page", "row_idx", F.col("row_error").alias("error"))
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{out_root}/_checkpoints/quarantine")
-        .trigger(availableNow=True)
-        .start(f"{out_root}/quarantine")
-    )
-    return [kept, quarantine]
+    return [query]
 
 
 def kept_trades(spark: SparkSession, out_root: str) -> DataFrame:
     """All kept trades written so far by the stream."""
-    return spark.read.schema(KEPT_SCHEMA).parquet(f"{out_root}/kept")
+    rows = spark.read.parquet(f"{out_root}/rows")
+    return rows.where(F.col("kind") == KEPT).select(*KEPT_SCHEMA.fieldNames())
+
+
+def quarantined_rows(spark: SparkSession, out_root: str) -> DataFrame:
+    """Rows and pages the stream could not extract, with the reason."""
+    rows = spark.read.parquet(f"{out_root}/rows")
+    return rows.where(F.col("kind") == QUARANTINE).select(
+        "page_id", "crawl_id", "page", "row_idx", "error"
+    )
 
 
 # Ship the per-crawl state function with each task by value, so executors need not have the
