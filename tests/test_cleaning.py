@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from stocktrail.operators.cleaning import clean_trades
-from stocktrail.schemas import CLEANED_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
+from stocktrail.schemas import RAW_SCHEMA
 
 # Made-up trades covering the odd spellings the cleaner must handle.
 EDGE_ROWS = [
@@ -72,8 +72,6 @@ def _derived(df):
 def test_edge_rows(spark, raw, repair, expected):
     from stocktrail.operators.cleaning import placeholder_to_null
     from stocktrail.functions import cleaning as C
-    from pyspark.sql import functions as F
-
     base = placeholder_to_null(raw)
     date = C.repaired_trade_date if repair else C.trade_date
     delay = C.repaired_filing_delay if repair else C.filing_delay
