@@ -72,3 +72,20 @@ def late_filings_by_politician(df: DataFrame, deadline_days: int = FILING_DEADLI
     )
     share = F.when(F.col("filings") > 0, F.col("late_filings") / F.col("filings"))
     return agg.select("politician", "filings", "late_filings", share.alias("late_share"), "max_days")
+
+
+def traded_amount_by_politician(df: DataFrame) -> DataFrame:
+    """Per politician: trades, trades with a readable size band, and the summed band bounds.
+
+    Bands are ranges, so the traded amount is known only between the sum of the lower bounds
+    and the sum of the upper bounds.
+    """
+    from stocktrail.functions.amounts import band_bounds
+
+    low, high = band_bounds("size")
+    return df.groupBy("politician").agg(
+        F.count(F.lit(1)).alias("trades"),
+        F.count(low).alias("sized_trades"),
+        F.sum(low).alias("amount_low"),
+        F.sum(high).alias("amount_high"),
+    )

@@ -439,3 +439,25 @@ SELECT politician, count(filed_after) AS filings,
        max(filed_after) AS max_days
 FROM trades_cleaned GROUP BY politician
 """
+
+
+def traded_amount_by_politician(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per politician: the range of traded amounts implied by the declared size bands."""
+    return P.traded_amount_by_politician(trades_cleaned(spark, tables_dir))
+
+
+_BAND_RE = "'^([0-9]+(\\.[0-9]+)?)([KM])–([0-9]+(\\.[0-9]+)?)([KM])$'"
+
+
+def _band_bound(num_group: int, suffix_group: int) -> str:
+    num = f"CAST(regexp_extract(size, {_BAND_RE}, {num_group}) AS DECIMAL(20,3))"
+    scale = f"CASE regexp_extract(size, {_BAND_RE}, {suffix_group}) WHEN 'K' THEN 1000 ELSE 1000000 END"
+    return f"CASE WHEN regexp_full_match(size, {_BAND_RE}) THEN CAST({num} * {scale} AS BIGINT) END"
+
+
+TRADED_AMOUNT_BY_POLITICIAN_SQL = f"""
+SELECT politician, count(*) AS trades, count({_band_bound(1, 3)}) AS sized_trades,
+       CAST(sum({_band_bound(1, 3)}) AS BIGINT) AS amount_low,
+       CAST(sum({_band_bound(4, 6)}) AS BIGINT) AS amount_high
+FROM trades_cleaned GROUP BY politician
+"""

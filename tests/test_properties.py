@@ -129,3 +129,21 @@ def test_trade_date_rule(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "v string")
     got = [r[0] for r in df.select(trade_date(null_placeholder("v"))).collect()]
     assert got == [py_trade_date(t) for t in texts]
+
+
+def test_size_band_bounds(spark):
+    from stocktrail.functions.amounts import band_bounds
+
+    cases = [
+        ("1K–15K", 1_000, 15_000),
+        ("1M–5M", 1_000_000, 5_000_000),
+        ("500K–1M", 500_000, 1_000_000),
+        ("1.5K–2K", 1_500, 2_000),
+        ("1K-15K", None, None),  # hyphen, not the en dash of a band
+        ("N/A", None, None),
+        (None, None, None),
+    ]
+    df = spark.createDataFrame([(c,) for c, _, _ in cases], "size string")
+    low, high = band_bounds("size")
+    got = [tuple(r) for r in df.select(low, high).collect()]
+    assert got == [(lo, hi) for _, lo, hi in cases]

@@ -40,6 +40,7 @@ PAIRS = [
     (R.politician_rank_by_state, R.POLITICIAN_RANK_BY_STATE_SQL),
     (R.politician_attribute_conflicts, R.POLITICIAN_ATTRIBUTE_CONFLICTS_SQL),
     (R.late_filings_by_politician, R.LATE_FILINGS_BY_POLITICIAN_SQL),
+    (R.traded_amount_by_politician, R.TRADED_AMOUNT_BY_POLITICIAN_SQL),
 ]
 
 
