@@ -22,24 +22,29 @@ def top_by_count(df: DataFrame, key: str, k: int) -> DataFrame:
     )
 
 
-def top_issuers(df: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` issuer names with the most trades of any type; NULL is a name that can rank."""
-    return top_by_count(df, "issuer_name", k)
+def top_issuers(df: DataFrame, k: int = 20, repair: bool = False) -> DataFrame:
+    """The ``k`` issuer names with the most trades of any type.
+
+    NULL is a name that can rank (and then matches no trade, leaving fewer than ``k``
+    issuers downstream); ``repair=True`` leaves NULL names out before ranking.
+    """
+    rows = df.where(F.col("issuer_name").isNotNull()) if repair else df
+    return top_by_count(rows, "issuer_name", k)
 
 
-def trades_of_top_issuers(df: DataFrame, k: int = 20) -> DataFrame:
+def trades_of_top_issuers(df: DataFrame, k: int = 20, repair: bool = False) -> DataFrame:
     """Every row whose issuer is among the top ``k``; a NULL name in the top matches nothing.
 
     The top list has at most ``k`` rows, so broadcasting it to a semi join is bounded by ``k``.
     """
-    top = top_issuers(df, k).select("issuer_name")
+    top = top_issuers(df, k, repair).select("issuer_name")
     return df.join(F.broadcast(top), on="issuer_name", how="left_semi").select(*df.columns)
 
 
-def top_issuer_breakdown(df: DataFrame, k: int = 20) -> DataFrame:
+def top_issuer_breakdown(df: DataFrame, k: int = 20, repair: bool = False) -> DataFrame:
     """Trades per (issuer, type) for the ``k`` busiest issuers, ordered by issuer name."""
     return (
-        trades_of_top_issuers(df, k)
+        trades_of_top_issuers(df, k, repair)
         .groupBy("issuer_name", "type")
         .agg(F.count(F.lit(1)).alias("count"))
         .orderBy(F.asc_nulls_last("issuer_name"))
