@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import html
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from stocktrail.sources.listing_html import read_page
 
@@ -131,3 +134,41 @@ def test_ordered_stop_matches_a_sequential_walk(spark, sf01):
     got = {tuple(r) for r in kept.collect()}
     want = brute_force_kept([r.asDict() for r in pages.collect()])
     assert got == want and len(got) > 0
+
+
+# Made-up field values: any text, including markup characters, entities and white space.
+field_text = st.text(
+    alphabet=st.sampled_from(list("abcXYZ &<>\"'é;#\n\t -–.:0123456789")), min_size=1, max_size=12
+)
+
+
+def _render_row(f: dict) -> str:
+    e = html.escape
+    return (
+        "<tr>"
+        f'<td><h3 class="q-fieldset politician-name text-[13px]"><a>{e(f["politician"])}</a></h3>'
+        f'<div><span class="q-field party">{e(f["party"])}</span>'
+        f'<span class="q-field chamber">{e(f["chamber"])}</span>'
+        f'<span class="q-field state">{e(f["state"])}</span></div></td>'
+        f'<td><h3 class="q-fieldset issuer-name">{e(f["issuer_name"])}</h3><br>'
+        f'<span class="q-field issuer-ticker">{e(f["issuer_ticker"])}</span></td>'
+        + "".join(f"<td><span>{e(f[c])}</span></td>" for c in WHOLE)
+        + '<td><a href="#">Details</a></td></tr>'
+    )
+
+
+WHOLE = ["published", "traded_date", "filed_after", "owner", "type", "size", "price"]
+CLASS_FIELDS = ["politician", "party", "chamber", "state", "issuer_name", "issuer_ticker"]
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.fixed_dictionaries({k: field_text for k in CLASS_FIELDS + WHOLE}), max_size=5))
+def test_render_then_read_returns_the_fields(records):
+    page_html = "<html><body>" + TABLE.format(rows="\n".join(_render_row(r) for r in records)) + "</body></html>"
+    result = read_page(page_html)
+    assert len(result) == len(records)
+    for row, want in zip(result, records):
+        assert row["error"] is None
+        for c in CLASS_FIELDS:
+            assert row[c] == want[c]
+        assert row["cells"][2:9] == [want[c] for c in WHOLE]
