@@ -50,12 +50,12 @@ def connected_components(spark: SparkSession, edges: DataFrame, work: str,
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).where(F.col("src") != F.col("dst")).distinct()
-    both.write.mode("overwrite").parquet(f"{work}/edges")
+    both.write.parquet(f"{work}/edges")
     both = spark.read.parquet(f"{work}/edges")
     labels = both.groupBy(F.col("src").alias("node")).agg(
         F.least(F.col("src"), F.min("dst")).alias("label")
     )
-    labels.write.mode("overwrite").parquet(f"{work}/labels-0")
+    labels.write.parquet(f"{work}/labels-0")
     labels = spark.read.parquet(f"{work}/labels-0")
     for rnd in range(1, max_rounds + 1):
         neighbour = (
@@ -72,7 +72,7 @@ def connected_components(spark: SparkSession, edges: DataFrame, work: str,
             "left",
         ).select("node", F.least("label", F.coalesce("up", "label")).alias("label"))
         path = f"{work}/labels-{rnd}"
-        jumped.write.mode("overwrite").parquet(path)
+        jumped.write.parquet(path)
         nxt = spark.read.parquet(path)
         changed = nxt.join(labels, ["node", "label"], "left_anti").limit(1).count()
         labels = nxt

@@ -22,7 +22,7 @@ def extracted_rows(spark: SparkSession, pages: DataFrame, work: str | None = Non
     retried tasks read rows instead of parsing pages again.
     """
     path = f"{work or fresh_dir(spark, 'listing')}/extracted"
-    listing.extract_listing_rows(pages).write.mode("overwrite").parquet(path)
+    listing.extract_listing_rows(pages).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -80,7 +80,7 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, batches_root: str,
     work = work or fresh_dir(spark, "ingest")
     extracted = extracted_rows(spark, pages, work)
     kept = G.to_raw_trades(G.kept_rows(G.with_published(extracted, days)))
-    kept.write.mode("overwrite").parquet(f"{work}/kept")
+    kept.write.parquet(f"{work}/kept")
     kept = spark.read.parquet(f"{work}/kept")
     land_batches(kept, extracted, batches_root, days)
     return kept
