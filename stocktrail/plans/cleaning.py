@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocktrail.operators import quality as Q
 from stocktrail.operators.cleaning import clean_trades as clean
-from stocktrail.schemas import CLEANED_COLUMNS
+from stocktrail.schemas import conform_schema
 from stocktrail.session import fresh_dir, spread
 from stocktrail.sources.lake import DATABASE, publish_table
 from stocktrail.sources.tables import trades_cleaned, trades_raw
@@ -48,7 +48,7 @@ def publish_cleaned_table(spark: SparkSession, tables_dir: str,
                           table: str = f"{DATABASE}.trades_published",
                           path: str | None = None) -> DataFrame:
     """Publish an already cleaned table by state under a catalog name and read it back."""
-    df = trades_cleaned(spark, tables_dir).select(*CLEANED_COLUMNS)
+    df = conform_schema(trades_cleaned(spark, tables_dir))
     return publish_table(spark, df, table, path or fresh_dir(spark, "trades_published"))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocktrail.schemas import CLEANED_COLUMNS, LANDED_SCHEMA, LISTING_SCHEMA, RAW_COLUMNS
+from stocktrail.schemas import CLEANED_COLUMNS, LANDED_SCHEMA, LISTING_SCHEMA, conform_raw
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -19,7 +19,7 @@ def trades_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trades_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw trade table, 13 strings in crawler order."""
-    return read_table(spark, tables_dir, "trades_raw").select(*RAW_COLUMNS)
+    return conform_raw(read_table(spark, tables_dir, "trades_raw"))
 
 
 def landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

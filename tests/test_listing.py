@@ -172,3 +172,23 @@ def test_render_then_read_returns_the_fields(records):
         for c in CLASS_FIELDS:
             assert row[c] == want[c]
         assert row["cells"][2:9] == [want[c] for c in WHOLE]
+
+
+def test_pages_without_a_trades_table_give_one_error_each(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from stocktrail.sources.listing import extract_listing_rows
+    from stocktrail.sources.tables import read_table
+
+    # The shared web-pages table has no trades table at all: every page is a page-level error.
+    pages = read_table(spark, sf01, "pages").select(
+        "page_id",
+        F.lit(None).cast("long").alias("crawl_id"),
+        F.lit(None).cast("date").alias("as_of"),
+        F.lit(None).cast("int").alias("page"),
+        F.lit(None).cast("timestamp").alias("fetched_at"),
+        "html",
+    )
+    out = extract_listing_rows(pages)
+    assert out.count() == pages.count()
+    assert out.where(F.col("row_idx").isNotNull() | F.col("error").isNull()).count() == 0
