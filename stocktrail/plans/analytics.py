@@ -102,3 +102,17 @@ def materialize_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the stored dashboard reports from the cleaned table."""
     root = fresh_dir(spark, "reports")
     return materialize_reports(spark, trades_cleaned(spark, tables_dir), root)
+
+
+def stored_ticker_activity(spark: SparkSession, ticker: str, database: str = "dashboard") -> DataFrame:
+    """One ticker's daily activity served from the stored all-ticker report.
+
+    Reads the small stored table instead of the trade table, newest day first; equal to
+    ``ticker_daily_activity`` over the cleaned table the reports were built from.
+    """
+    stored = spark.table(f"{database}.ticker_daily_activity_all")
+    return (
+        stored.where(F.col("ticker") == F.lit(ticker))
+        .select("traded_date", "type", "count")
+        .orderBy(F.desc_nulls_last("traded_date"))
+    )

@@ -128,3 +128,16 @@ def test_stored_reports_equal_their_queries_and_are_replaced(spark, sf001, tmp_p
     AN.materialize_reports(spark, small, root, "dash_test")
     for name, build in AN.STORED_REPORTS.items():
         assert normalized(spark_rows(spark.table(f"dash_test.{name}"))) == normalized(spark_rows(build(small)))
+
+
+def test_stored_ticker_activity_equals_the_direct_query(spark, sf001, tmp_path):
+    from stocktrail.operators import tickers as TK
+    from stocktrail.sources.tables import trades_cleaned
+
+    df = trades_cleaned(spark, sf001)
+    AN.materialize_reports(spark, df, str(tmp_path / "reports"), "dash_serve")
+    tickers = [r[0] for r in df.where("issuer_ticker IS NOT NULL").select("issuer_ticker").distinct().limit(5).collect()]
+    for t in tickers + ["no such ticker"]:
+        served = [tuple(r) for r in AN.stored_ticker_activity(spark, t, "dash_serve").collect()]
+        direct = [tuple(r) for r in TK.ticker_daily_activity(df, t).collect()]
+        assert sorted(served, key=repr) == sorted(direct, key=repr)
