@@ -84,14 +84,18 @@ def to_raw_trades(kept: DataFrame) -> DataFrame:
 
 
 def extraction_errors(extracted: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Page-level errors (``row_idx`` NULL) and rows that cannot be extracted, with a reason."""
-    pages = extracted.where(F.col("row_idx").isNull()).select(
-        "page_id", "crawl_id", "page", "row_idx", "error"
-    )
-    rows = with_published(extracted, days).where(F.col("row_error").isNotNull())
-    return pages.unionByName(
-        rows.select("page_id", "crawl_id", "page", "row_idx", F.col("row_error").alias("error"))
+    """Page-level errors (``row_idx`` NULL) and rows that cannot be extracted, with a reason.
+
+    One projection over the extracted rows, so the pages are read once.
+    """
+    published = resolve_published(strip_text(F.get("cells", 2)), F.col("as_of"))
+    reason = F.coalesce(
+        F.col("error"),
+        F.when(F.col("row_idx").isNotNull() & published.isNull(), F.lit(UNREADABLE_DATE)),
     )
+    return extracted.select(
+        "page_id", "crawl_id", "page", "row_idx", reason.alias("error")
+    ).where(F.col("error").isNotNull())
 
 
 def crawl_summary(pages: DataFrame, extracted: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:

@@ -43,8 +43,12 @@ def listing_extraction_errors(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def ordered_stop_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Recent rows that a crawl's ordered stop drops."""
-    extracted = listing.extract_listing_rows(_pages(spark, tables_dir))
+    """Recent rows that a crawl's ordered stop drops.
+
+    The stop is a per-crawl aggregate joined back to the rows, so the extracted rows are
+    written once and both sides read them.
+    """
+    extracted = extracted_rows(spark, _pages(spark, tables_dir))
     return G.ordered_stop_losses(G.with_published(extracted))
 
 

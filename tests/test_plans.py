@@ -48,3 +48,11 @@ def test_top_k_needs_no_full_sort(spark, sf01):
 def test_chamber_and_party_report_scans_once(spark, sf01):
     plan = _plan(R.activity_by_chamber_and_party(spark, sf01))
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 1 and "Expand" in plan
+
+
+def test_page_jobs_read_each_page_once(spark, sf01):
+    from stocktrail.plans import crawl
+
+    for job in (crawl.listing_table_cells, crawl.listing_extraction_errors):
+        plan = _plan(job(spark, sf01))
+        assert len(re.findall(r"^\(\d+\) MapInArrow", plan, re.M)) == 1, job.__name__
