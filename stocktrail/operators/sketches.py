@@ -44,6 +44,7 @@ def heavy_hitter_tickers(df: DataFrame, share: float = 0.01) -> DataFrame:
     """
     counts = df.groupBy("issuer_ticker").agg(F.count(F.lit(1)).alias("count"))
     total = counts.select(F.sum("count")).scalar()
-    return counts.where(
-        F.col("issuer_ticker").isNotNull() & (F.col("count") >= F.lit(share) * total)
-    )
+    # One condition over the ticker and its count: it cannot be split and pushed below the
+    # aggregation, so the main query and the subquery share the same shuffle.
+    heavy = F.when(F.col("issuer_ticker").isNotNull(), F.col("count") >= F.lit(share) * total)
+    return counts.where(heavy)
