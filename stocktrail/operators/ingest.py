@@ -24,18 +24,25 @@ WHOLE_CELLS = {"traded_date": 3, "filed_after": 4, "owner": 5, "type": 6, "size"
 UNREADABLE_DATE = "unreadable published date"
 
 
+def published_day() -> F.Column:
+    """The resolved published day of an extracted row (cell 2, stripped)."""
+    return resolve_published(strip_text(F.get("cells", 2)), F.col("as_of"))
+
+
+def row_error() -> F.Column:
+    """Why an extracted table row cannot be used, or NULL; page-level errors pass through."""
+    unreadable = F.col("row_idx").isNotNull() & published_day().isNull()
+    return F.coalesce(F.col("error"), F.when(unreadable, F.lit(UNREADABLE_DATE)))
+
+
 def with_published(extracted: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
     """Table rows with the resolved published day, the crawl's cutoff and the row's error."""
     rows = extracted.where(F.col("row_idx").isNotNull())
-    published = resolve_published(strip_text(F.get("cells", 2)), F.col("as_of"))
-    rows = rows.withColumn("published", published).withColumn(
-        "cutoff", F.date_sub("as_of", days)
-    )
-    return rows.withColumn(
-        "row_error",
-        F.coalesce(
-            F.col("error"), F.when(F.col("published").isNull(), F.lit(UNREADABLE_DATE))
-        ),
+    return rows.select(
+        "*",
+        published_day().alias("published"),
+        F.date_sub("as_of", days).alias("cutoff"),
+        row_error().alias("row_error"),
     )
 
 
@@ -83,39 +90,31 @@ def to_raw_trades(kept: DataFrame) -> DataFrame:
     return kept.select("crawl_id", "page", "row_idx", *[values[c].alias(c) for c in RAW_COLUMNS])
 
 
-def extraction_errors(extracted: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
+def extraction_errors(extracted: DataFrame) -> DataFrame:
     """Page-level errors (``row_idx`` NULL) and rows that cannot be extracted, with a reason.
 
     One projection over the extracted rows, so the pages are read once.
     """
-    published = resolve_published(strip_text(F.get("cells", 2)), F.col("as_of"))
-    reason = F.coalesce(
-        F.col("error"),
-        F.when(F.col("row_idx").isNotNull() & published.isNull(), F.lit(UNREADABLE_DATE)),
-    )
     return extracted.select(
-        "page_id", "crawl_id", "page", "row_idx", reason.alias("error")
+        "page_id", "crawl_id", "page", "row_idx", row_error().alias("error")
     ).where(F.col("error").isNotNull())
 
 
 def crawl_summary(pages: DataFrame, extracted: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Per crawl: pages, error pages, table rows, error rows, kept trades, whether it stopped."""
+    """Per crawl: pages, error pages, table rows, error rows, kept trades, whether it stopped.
+
+    ``extracted`` is read by three small aggregations, so it should be a stored table.
+    """
     per_pages = pages.groupBy("crawl_id").agg(
         F.first("as_of").alias("as_of"), F.count(F.lit(1)).alias("pages")
     )
-    rows = with_published(extracted, days)
-    per_rows = (
-        extracted.groupBy("crawl_id")
-        .agg(F.count_if(F.col("row_idx").isNull()).alias("error_pages"))
-        .join(
-            rows.groupBy("crawl_id").agg(
-                F.count(F.lit(1)).alias("table_rows"),
-                F.count_if(F.col("row_error").isNotNull()).alias("error_rows"),
-            ),
-            on="crawl_id",
-            how="full",
-        )
+    has_row = F.col("row_idx").isNotNull()
+    per_rows = extracted.groupBy("crawl_id").agg(
+        F.count_if(~has_row).alias("error_pages"),
+        F.count_if(has_row).alias("table_rows"),
+        F.count_if(has_row & row_error().isNotNull()).alias("error_rows"),
     )
+    rows = with_published(extracted, days)
     kept = kept_rows(rows).groupBy("crawl_id").agg(F.count(F.lit(1)).alias("kept"))
     stops = crawl_stops(rows).select("crawl_id", F.lit(True).alias("stopped"))
     out = (

@@ -19,9 +19,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from stocktrail.functions.dates import PUBLISHED_LAYOUT, resolve_published
+from stocktrail.functions.dates import PUBLISHED_LAYOUT
 from stocktrail.functions.text import strip_text
-from stocktrail.operators.ingest import LOOKBACK_DAYS, UNREADABLE_DATE, WHOLE_CELLS
+from stocktrail.operators.ingest import LOOKBACK_DAYS, WHOLE_CELLS, published_day, row_error
 from stocktrail.schemas import LISTING_SCHEMA, RAW_COLUMNS
 from stocktrail.sources.listing import extract_listing_rows
 
@@ -66,11 +66,9 @@ def pages_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: in
 
 def prepared_rows(extracted: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
     """Every extracted row and page marker with its error, age flag and raw trade fields."""
-    published = resolve_published(strip_text(F.get("cells", 2)), F.col("as_of"))
+    published = published_day()
     has_row = F.col("row_idx").isNotNull()
-    row_error = F.coalesce(
-        F.col("error"), F.when(has_row & published.isNull(), F.lit(UNREADABLE_DATE))
-    )
+    error = row_error()
     fields = {
         **{c: F.col(c) for c in ("politician", "party", "chamber", "state", "issuer_name", "issuer_ticker")},
         "published_date": F.date_format(published, PUBLISHED_LAYOUT),
@@ -81,8 +79,8 @@ def prepared_rows(extracted: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
         "page_id",
         "page",
         "row_idx",
-        row_error.alias("row_error"),
-        (has_row & row_error.isNull()).alias("good"),
+        error.alias("row_error"),
+        (has_row & error.isNull()).alias("good"),
         (published <= F.date_sub("as_of", days)).alias("old"),
         *[fields[c].alias(c) for c in RAW_COLUMNS],
     )
