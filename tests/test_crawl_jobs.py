@@ -100,3 +100,22 @@ def test_kept_fields_and_landed_batches(spark, sf01, walk, tmp_path):
     assert len(labels) == len([d for d, ids in by_day.items() if any(summary[i]["kept"] for i in ids)])
     for label in labels:
         assert label.startswith("trades_") and len(label) == len("trades_05-04-2024_29-03-2024")
+
+
+def test_crawl_to_state_activity_equals_sql_over_kept_rows(spark, sf01):
+    import duckdb
+
+    from stocktrail.plans import crawl
+    from stocktrail.plans.cleaning import cleaned_sql_over
+    from stocktrail.plans.reports import ACTIVITY_BY_STATE_SQL
+    from stocktrail.schemas import RAW_COLUMNS
+    from tests.oracle import normalized, spark_rows
+
+    kept = crawl.ingest_listing_pages(spark, sf01).select(*RAW_COLUMNS).toPandas()
+    con = duckdb.connect()
+    con.register("kept_raw", kept)
+    published = f"""SELECT * REPLACE (CASE WHEN state = '' THEN NULL ELSE state END AS state)
+                    FROM ({cleaned_sql_over('SELECT * FROM kept_raw')})"""
+    want = con.execute(ACTIVITY_BY_STATE_SQL.replace("FROM trades_cleaned", f"FROM ({published})")).fetchall()
+    got = spark_rows(crawl.crawl_to_state_activity(spark, sf01))
+    assert normalized(got) == normalized(want) and len(got) > 0
