@@ -36,6 +36,26 @@ def _ddl_type(t: T.DataType) -> str:
     return t.simpleString()
 
 
+def _table_location(spark: SparkSession, name: str) -> str | None:
+    rows = (
+        spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
+        .where(F.col("col_name") == "Location")
+        .select("data_type")
+        .collect()
+    )
+    return rows[0][0] if rows else None
+
+
+def _same_place(a: str, b: str) -> bool:
+    def norm(p: str) -> str:
+        p = p.rstrip("/")
+        if p.startswith("file:"):
+            p = "/" + p[len("file:"):].lstrip("/")
+        return p
+
+    return norm(a) == norm(b)
+
+
 def register_table(
     spark: SparkSession,
     name: str,
@@ -46,11 +66,17 @@ def register_table(
 ) -> None:
     """Declare a partitioned Parquet table over ``path`` if ``name`` does not exist yet.
 
-    An existing table is pointed at ``path``, so the name always reads the latest publish.
+    A declaration that points at another folder is dropped first (the table is external, so
+    only catalog entries go) and made again here: moving the table's location alone would
+    leave its partitions pointing at the old folder.
     """
     db = name.split(".")[0] if "." in name else None
     if db:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    if spark.catalog.tableExists(name):
+        current = _table_location(spark, name)
+        if current is None or not _same_place(current, path):
+            spark.sql(f"DROP TABLE {name}")
     cols = ",\n  ".join(
         f"`{f.name}` {_ddl_type(f.dataType)} COMMENT '{comments.get(f.name, '').replace(chr(39), '')}'"
         for f in schema.fields
@@ -60,7 +86,6 @@ def register_table(
         f"CREATE TABLE IF NOT EXISTS {name} (\n  {cols}\n) USING parquet "
         f"PARTITIONED BY (`{partition_by}`) LOCATION '{location}'"
     )
-    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
 
 
 def recover_partitions(spark: SparkSession, name: str) -> None:

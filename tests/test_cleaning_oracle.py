@@ -58,3 +58,21 @@ def test_publish_keeps_repeated_rows_and_nulls_empty_state(spark, sf001, tmp_pat
     back = publish_table(spark, doubled, "disclosures.publish_empty", str(tmp_path / "p"))
     assert back.count() == 10
     assert back.where(F.col("state").isNotNull()).count() == 0
+
+
+def test_publish_to_a_new_folder_reads_only_the_new_data(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from stocktrail.sources.lake import publish_table
+    from stocktrail.sources.tables import trades_cleaned
+
+    df = trades_cleaned(spark, sf001)
+    name = "disclosures.publish_moved"
+    publish_table(spark, df, name, str(tmp_path / "first"))
+    texas = df.where(F.col("state") == "TX")
+    back = publish_table(spark, texas, name, str(tmp_path / "second"))
+    assert back.count() == texas.count()
+    assert [r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()] == ["state=TX"]
+    # Publishing again to the same folder keeps the declaration and replaces the contents.
+    again = publish_table(spark, df.where(F.col("state") == "CA"), name, str(tmp_path / "second"))
+    assert {r[0] for r in again.select("state").distinct().collect()} == {"CA"}
