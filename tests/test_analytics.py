@@ -141,3 +141,16 @@ def test_stored_ticker_activity_equals_the_direct_query(spark, sf001, tmp_path):
         served = [tuple(r) for r in AN.stored_ticker_activity(spark, t, "dash_serve").collect()]
         direct = [tuple(r) for r in TK.ticker_daily_activity(df, t).collect()]
         assert sorted(served, key=repr) == sorted(direct, key=repr)
+
+
+def test_stored_reports_rebuilt_in_a_new_folder(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from stocktrail.sources.tables import trades_cleaned
+
+    df = trades_cleaned(spark, sf001)
+    AN.materialize_reports(spark, df, str(tmp_path / "a"), "dash_move")
+    small = df.where(F.col("state") == "CA")
+    AN.materialize_reports(spark, small, str(tmp_path / "b"), "dash_move")
+    for name, build in AN.STORED_REPORTS.items():
+        assert normalized(spark_rows(spark.table(f"dash_move.{name}"))) == normalized(spark_rows(build(small)))
