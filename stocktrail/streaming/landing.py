@@ -13,17 +13,36 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stocktrail.functions.dates import utc_day, week_start
 from stocktrail.functions.ratios import per_member_ratio
 from stocktrail.operators.cleaning import clean_trades
 from stocktrail.operators.weekly import filter_types
-from stocktrail.schemas import CLEANED_COLUMNS, LANDED_SCHEMA, RAW_COLUMNS
+from stocktrail.schemas import CLEANED_COLUMNS, CLEANED_SCHEMA, LANDED_SCHEMA, RAW_COLUMNS
 from stocktrail.sources.landed import with_parsed
 
 _KEYS = ("file", "line_no", "landed_at")
 
+# What the incremental clean writes: source keys and the cleaned columns (state partitions).
+TRADES_OUT_SCHEMA = T.StructType(
+    [
+        T.StructField("file", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("landed_at", T.TimestampType()),
+    ]
+    + CLEANED_SCHEMA.fields
+)
+QUARANTINE_OUT_SCHEMA = T.StructType(
+    [
+        T.StructField("file", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
 
 def landed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 16) -> DataFrame:
     """Landed lines as a stream: files are taken oldest first, a few per micro-batch."""
@@ -83,21 +102,27 @@ def current_cleaned(spark: SparkSession, out_root: str) -> DataFrame:
     A landing is known from its well-formed and its quarantined lines alike, so a re-landing
     that holds only malformed lines still replaces the earlier rows.
     """
-    trades = spark.read.parquet(f"{out_root}/trades")
-    quarantine = spark.read.parquet(f"{out_root}/quarantine")
-    landings = trades.select("file", "landed_at").unionByName(quarantine.select("file", "landed_at"))
-    latest = landings.groupBy("file").agg(F.max("landed_at").alias("landed_at"))
-    current = trades.join(latest, ["file", "landed_at"], "left_semi")
+    trades, quarantine = _incremental_outputs(spark, out_root)
+    current = trades.join(_latest(trades, quarantine), ["file", "landed_at"], "left_semi")
     return current.select("file", "line_no", *CLEANED_COLUMNS)
 
 
+def _incremental_outputs(spark: SparkSession, out_root: str) -> tuple[DataFrame, DataFrame]:
+    # Declared schemas: an output with no committed file yet still reads as empty.
+    trades = spark.read.schema(TRADES_OUT_SCHEMA).parquet(f"{out_root}/trades")
+    quarantine = spark.read.schema(QUARANTINE_OUT_SCHEMA).parquet(f"{out_root}/quarantine")
+    return trades, quarantine
+
+
+def _latest(trades: DataFrame, quarantine: DataFrame) -> DataFrame:
+    landings = trades.select("file", "landed_at").unionByName(quarantine.select("file", "landed_at"))
+    return landings.groupBy("file").agg(F.max("landed_at").alias("landed_at"))
+
+
 def quarantined_lines(spark: SparkSession, out_root: str) -> DataFrame:
     """Quarantined lines of each file's latest landing."""
-    trades = spark.read.parquet(f"{out_root}/trades")
-    quarantine = spark.read.parquet(f"{out_root}/quarantine")
-    landings = trades.select("file", "landed_at").unionByName(quarantine.select("file", "landed_at"))
-    latest = landings.groupBy("file").agg(F.max("landed_at").alias("landed_at"))
-    return quarantine.join(latest, ["file", "landed_at"], "left_semi")
+    trades, quarantine = _incremental_outputs(spark, out_root)
+    return quarantine.join(_latest(trades, quarantine), ["file", "landed_at"], "left_semi")
 
 
 def start_landing_partials(

@@ -172,13 +172,13 @@ def start_stream_ingest(spark: SparkSession, source_dir: str, out_root: str,
 
 def kept_trades(spark: SparkSession, out_root: str) -> DataFrame:
     """All kept trades written so far by the stream."""
-    rows = spark.read.parquet(f"{out_root}/rows")
+    rows = spark.read.schema(OUTPUT_SCHEMA).parquet(f"{out_root}/rows")
     return rows.where(F.col("kind") == KEPT).select(*KEPT_SCHEMA.fieldNames())
 
 
 def quarantined_rows(spark: SparkSession, out_root: str) -> DataFrame:
     """Rows and pages the stream could not extract, with the reason."""
-    rows = spark.read.parquet(f"{out_root}/rows")
+    rows = spark.read.schema(OUTPUT_SCHEMA).parquet(f"{out_root}/rows")
     return rows.where(F.col("kind") == QUARANTINE).select(
         "page_id", "crawl_id", "page", "row_idx", "error"
     )
