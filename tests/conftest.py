@@ -33,7 +33,10 @@ def spark():
     )
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="stocktrail-tests-"))
+        # A static setting: only a new session can take a folder of its own.
+        session.stop()
+        folder = tempfile.mkdtemp(prefix="stocktrail-tests-")
+        session = builder.config("spark.checkpoint.dir", folder).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
