@@ -1,6 +1,6 @@
 """Run one job over a tables folder and write its result as Parquet.
 
-    spark-submit --py-files stocktrail.zip -m stocktrail JOB TABLES_DIR OUTPUT_DIR
+    spark-submit --py-files stocktrail.zip stocktrail/__main__.py JOB TABLES_DIR OUTPUT_DIR
     python -m stocktrail --list
 
 JOB is the name of a job in ``stocktrail.plans`` (for example ``clean_trades`` or

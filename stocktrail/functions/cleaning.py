@@ -1,6 +1,6 @@
 """Column rules that turn raw trade strings into typed values.
 
-The default rules reproduce the original cleaning job, lossy spots included; the ``repaired_*``
+The default rules are the published table's long-standing rules, lossy spots included; the ``repaired_*``
 variants recover values the default rules lose. All rules are null-safe and never throw, so a
 bad value becomes NULL instead of failing the job (ANSI mode is left as the session has it).
 """
@@ -43,7 +43,7 @@ def trim_edges(c: str | Column) -> Column:
 def filing_delay(c: str | Column) -> Column:
     """Days from trade to filing: every 'days' removed, trimmed, then a signed integer.
 
-    '12 days', '12days' and 'days 12' give 12; '1 day' gives NULL, as in the original job.
+    '12 days', '12days' and 'days 12' give 12; '1 day' gives NULL (only the plural is removed).
     """
     text = trim_edges(F.regexp_replace(_col(c), "days", ""))
     return F.when(text.rlike(_SIGNED_INT), text.try_cast("int"))
@@ -68,7 +68,7 @@ def repaired_price(c: str | Column) -> Column:
 
 def _rearranged_date(c: Column, pattern: str, layout: str) -> Column:
     # One pass rewrites the matched prefix as 'year day month' and drops the rest; the month
-    # abbreviation is matched without regard to case, as the original parser does.
+    # abbreviation is matched without regard to case.
     text = F.regexp_replace(c, pattern + "(?s:.*)", layout)
     return F.when(c.rlike(pattern), F.try_to_date(text, "yyyy d MMM"))
 

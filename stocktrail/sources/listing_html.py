@@ -1,7 +1,7 @@
 """Read the trades table of one stored listing page.
 
 A small per-page helper for the Spark extraction in :mod:`stocktrail.sources.listing`. It uses
-the standard library's ``html.parser`` and follows the rules the original selectors follow:
+the standard library's ``html.parser`` and these selector rules:
 
 * a wanted class with spaces matches an element whose class list, split on white space, is
   exactly that list; a single-word class matches any element carrying that class token
