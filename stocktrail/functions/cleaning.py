@@ -1,8 +1,9 @@
 """Column rules that turn raw trade strings into typed values.
 
-The default rules are the published table's long-standing rules, lossy spots included; the ``repaired_*``
-variants recover values the default rules lose. All rules are null-safe and never throw, so a
-bad value becomes NULL instead of failing the job (ANSI mode is left as the session has it).
+The default rules are the published table's long-standing rules, lossy spots included; the
+``repaired_*`` variants recover values the default rules lose. All rules are null-safe and never
+throw, so a bad value becomes NULL instead of failing the job (ANSI mode is left as the session
+has it).
 """
 
 from __future__ import annotations
