@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stocktrail.functions.dates import PUBLISHED_LAYOUT, resolve_published
 from stocktrail.functions.text import strip_text
 from stocktrail.schemas import RAW_COLUMNS
+from stocktrail.sources.listing_html import CLASS_FIELDS
 
 # Days a weekly run looks back.
 LOOKBACK_DAYS = 7
@@ -72,7 +73,9 @@ def ordered_stop_losses(rows: DataFrame) -> DataFrame:
     """Recent rows dropped only because an older row was shown before them."""
     s = with_stop(rows)
     lost = (F.col("published") > F.col("cutoff")) & (_position() > F.col("stop"))
-    return s.where(lost).select("crawl_id", "page", "row_idx", F.col("published").alias("published_date"))
+    return s.where(lost).select(
+        "crawl_id", "page", "row_idx", F.col("published").alias("published_date")
+    )
 
 
 def to_raw_trades(kept: DataFrame) -> DataFrame:
@@ -83,7 +86,7 @@ def to_raw_trades(kept: DataFrame) -> DataFrame:
     """
     whole = {c: strip_text(F.get("cells", i)) for c, i in WHOLE_CELLS.items()}
     values = {
-        **{c: F.col(c) for c in ("politician", "party", "chamber", "state", "issuer_name", "issuer_ticker")},
+        **{c: F.col(c) for c in CLASS_FIELDS},
         "published_date": F.date_format("published", PUBLISHED_LAYOUT),
         **whole,
     }

@@ -24,6 +24,7 @@ from stocktrail.functions.text import strip_text
 from stocktrail.operators.ingest import LOOKBACK_DAYS, WHOLE_CELLS, published_day, row_error
 from stocktrail.schemas import LISTING_SCHEMA, RAW_COLUMNS
 from stocktrail.sources.listing import extract_listing_rows
+from stocktrail.sources.listing_html import CLASS_FIELDS
 
 # Columns of a kept trade, keyed by crawl, page and row.
 KEPT_SCHEMA = T.StructType(
@@ -70,7 +71,7 @@ def prepared_rows(extracted: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
     has_row = F.col("row_idx").isNotNull()
     error = row_error()
     fields = {
-        **{c: F.col(c) for c in ("politician", "party", "chamber", "state", "issuer_name", "issuer_ticker")},
+        **{c: F.col(c) for c in CLASS_FIELDS},
         "published_date": F.date_format(published, PUBLISHED_LAYOUT),
         **{c: strip_text(F.get("cells", i)) for c, i in WHOLE_CELLS.items()},
     }
