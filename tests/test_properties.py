@@ -147,3 +147,33 @@ def test_size_band_bounds(spark):
     low, high = band_bounds("size")
     got = [tuple(r) for r in df.select(low, high).collect()]
     assert got == [(lo, hi) for _, lo, hi in cases]
+
+
+def py_price(text):
+    if text is None or text == "N/A":
+        return None
+    t = text.strip("".join(chr(i) for i in range(0x21)))
+    if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", t):
+        return float(t)
+    return None
+
+
+price_text = st.lists(
+    st.sampled_from(["1", "23", "0", ".", "5", "$", ",", " ", "-", "+", "e", "N/A", "x"]), max_size=6
+).map("".join)
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(price_text, min_size=1, max_size=30))
+def test_price_rule(spark, texts):
+    import struct
+
+    from stocktrail.functions.cleaning import null_placeholder, price
+
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = [r[0] for r in df.select(price(null_placeholder("v"))).collect()]
+
+    def f32(x):
+        return None if x is None else struct.unpack("f", struct.pack("f", x))[0]
+
+    assert got == [f32(py_price(t)) for t in texts]
