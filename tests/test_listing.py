@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import html
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -192,3 +193,46 @@ def test_pages_without_a_trades_table_give_one_error_each(spark, sf01):
     out = extract_listing_rows(pages)
     assert out.count() == pages.count()
     assert out.where(F.col("row_idx").isNotNull() | F.col("error").isNull()).count() == 0
+
+
+def _regex_read(page_html: str):
+    """A second reader, by regular expressions, for the layout of the stored listing pages."""
+    p = re.sub(r"<!--.*?-->", "", page_html, flags=re.S)
+    p = re.sub(r"<script\b.*?</script>", "", p, flags=re.S | re.I)
+    m = re.search(r'<table class="q-table trades-table">(.*?)</table>', p, flags=re.S)
+    if not m:
+        return "no table"
+    b = re.search(r"<tbody>(.*?)</tbody>", m.group(1), flags=re.S)
+    if not b:
+        return "no tbody"
+
+    def text(s):
+        return html.unescape(re.sub(r"<[^>]+>", "", s))
+
+    out = []
+    for tr in re.findall(r"<tr\b[^>]*>(.*?)</tr>", b.group(1), flags=re.S):
+        tds = re.findall(r"<td\b[^>]*>(.*?)</td>", tr, flags=re.S)
+        row = {"cells": [text(t) for t in tds]}
+        if len(tds) >= 9:
+            fields = [text(x) for x in re.findall(r'<span class="q-field(?: [^"]*)?">(.*?)</span>', tds[0], flags=re.S)]
+            pol = re.search(r'<h3 class="q-fieldset politician-name text-\[13px\]">(.*?)</h3>', tds[0], flags=re.S)
+            iss = re.search(r'<h3 class="q-fieldset issuer-name">(.*?)</h3>', tds[1], flags=re.S)
+            tic = re.search(r'<span class="q-field issuer-ticker">(.*?)</span>', tds[1], flags=re.S)
+            if len(fields) == 3 and pol and iss and tic:
+                row.update(politician=text(pol.group(1)), party=fields[0], chamber=fields[1],
+                           state=fields[2], issuer_name=text(iss.group(1)), issuer_ticker=text(tic.group(1)))
+        out.append(row)
+    return out
+
+
+def test_reader_agrees_with_a_regex_reader_on_stored_pages(spark, sf01):
+    from stocktrail.sources.tables import listing_pages
+
+    keys = ("politician", "party", "chamber", "state", "issuer_name", "issuer_ticker")
+    for r in listing_pages(spark, sf01).select("html").collect():
+        a, b = read_page(r.html), _regex_read(r.html)
+        assert isinstance(a, str) == isinstance(b, str)
+        if isinstance(a, str):
+            continue
+        assert [x["cells"] for x in a] == [y["cells"] for y in b]
+        assert [tuple(x.get(k) for k in keys) for x in a] == [tuple(y.get(k) for k in keys) for y in b]
