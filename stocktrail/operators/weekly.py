@@ -89,3 +89,13 @@ def new_tickers_by_week(df: DataFrame) -> DataFrame:
     return first.groupBy(week_start("first_traded").alias("week_start")).agg(
         F.count(F.lit(1)).alias("new_tickers")
     )
+
+
+def late_filing_share_by_week(df: DataFrame, deadline_days: int = 45) -> DataFrame:
+    """Per publication week: filings with a known delay, late ones and their share."""
+    known = df.where(F.col("filed_after").isNotNull() & F.col("published_date").isNotNull())
+    agg = known.groupBy(week_start("published_date").alias("published_week_start")).agg(
+        F.count(F.lit(1)).alias("filings"),
+        F.count_if(F.col("filed_after") > deadline_days).alias("late_filings"),
+    )
+    return agg.withColumn("late_share", F.col("late_filings") / F.col("filings"))

@@ -461,3 +461,16 @@ SELECT politician, count(*) AS trades, count({_band_bound(1, 3)}) AS sized_trade
        CAST(sum({_band_bound(4, 6)}) AS BIGINT) AS amount_high
 FROM trades_cleaned GROUP BY politician
 """
+
+
+def late_filing_share_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per publication week: the share of filings made after the 45-day deadline."""
+    return W.late_filing_share_by_week(trades_cleaned(spark, tables_dir))
+
+
+LATE_FILING_SHARE_BY_WEEK_SQL = """
+SELECT CAST(date_trunc('week', published_date) AS DATE) AS published_week_start,
+       count(*) AS filings, count(*) FILTER (WHERE filed_after > 45) AS late_filings,
+       (count(*) FILTER (WHERE filed_after > 45))::DOUBLE / count(*) AS late_share
+FROM trades_cleaned WHERE filed_after IS NOT NULL AND published_date IS NOT NULL GROUP BY 1
+"""

@@ -41,6 +41,7 @@ PAIRS = [
     (R.politician_attribute_conflicts, R.POLITICIAN_ATTRIBUTE_CONFLICTS_SQL),
     (R.late_filings_by_politician, R.LATE_FILINGS_BY_POLITICIAN_SQL),
     (R.traded_amount_by_politician, R.TRADED_AMOUNT_BY_POLITICIAN_SQL),
+    (R.late_filing_share_by_week, R.LATE_FILING_SHARE_BY_WEEK_SQL),
 ]
 
 
