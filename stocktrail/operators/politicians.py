@@ -89,3 +89,30 @@ def traded_amount_by_politician(df: DataFrame) -> DataFrame:
         F.sum(low).alias("amount_low"),
         F.sum(high).alias("amount_high"),
     )
+
+
+def repeat_issuer_trades(df: DataFrame, within_days: int = 30) -> DataFrame:
+    """Per politician and issuer: dated trades and those within ``within_days`` of an earlier one.
+
+    A trade repeats when the same politician traded the same issuer on the same day or on an
+    earlier day at most ``within_days`` before. Rows are first folded to one row per trading
+    day, so the window orders days, not trades. Only pairs with a repeat are returned.
+    """
+    days = (
+        df.where(
+            F.col("politician").isNotNull()
+            & F.col("issuer_name").isNotNull()
+            & F.col("traded_date").isNotNull()
+        )
+        .groupBy("politician", "issuer_name", "traded_date")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    previous = F.lag("traded_date").over(
+        Window.partitionBy("politician", "issuer_name").orderBy("traded_date")
+    )
+    near = previous.isNotNull() & (F.datediff("traded_date", previous) <= within_days)
+    repeats = F.when(near, F.col("n")).otherwise(F.col("n") - 1)
+    per_pair = days.withColumn("repeats", repeats).groupBy("politician", "issuer_name").agg(
+        F.sum("n").alias("trades"), F.sum("repeats").alias("repeat_trades")
+    )
+    return per_pair.where(F.col("repeat_trades") > 0)

@@ -474,3 +474,24 @@ SELECT CAST(date_trunc('week', published_date) AS DATE) AS published_week_start,
        (count(*) FILTER (WHERE filed_after > 45))::DOUBLE / count(*) AS late_share
 FROM trades_cleaned WHERE filed_after IS NOT NULL AND published_date IS NOT NULL GROUP BY 1
 """
+
+
+def repeat_issuer_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per politician and issuer: trades repeated within 30 days of an earlier one."""
+    return P.repeat_issuer_trades(trades_cleaned(spark, tables_dir))
+
+
+REPEAT_ISSUER_TRADES_SQL = """
+WITH t AS (SELECT politician, issuer_name, traded_date FROM trades_cleaned
+           WHERE politician IS NOT NULL AND issuer_name IS NOT NULL AND traded_date IS NOT NULL),
+     r AS (SELECT a.politician, a.issuer_name,
+                  EXISTS (SELECT 1 FROM t b WHERE b.politician = a.politician
+                          AND b.issuer_name = a.issuer_name AND b.traded_date < a.traded_date
+                          AND a.traded_date - b.traded_date <= 30) AS near_earlier,
+                  row_number() OVER (PARTITION BY a.politician, a.issuer_name, a.traded_date) AS k
+           FROM t a)
+SELECT politician, issuer_name, count(*) AS trades,
+       CAST(sum(CASE WHEN near_earlier OR k > 1 THEN 1 ELSE 0 END) AS BIGINT) AS repeat_trades
+FROM r GROUP BY 1, 2
+HAVING sum(CASE WHEN near_earlier OR k > 1 THEN 1 ELSE 0 END) > 0
+"""

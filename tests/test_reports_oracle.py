@@ -42,6 +42,7 @@ PAIRS = [
     (R.late_filings_by_politician, R.LATE_FILINGS_BY_POLITICIAN_SQL),
     (R.traded_amount_by_politician, R.TRADED_AMOUNT_BY_POLITICIAN_SQL),
     (R.late_filing_share_by_week, R.LATE_FILING_SHARE_BY_WEEK_SQL),
+    (R.repeat_issuer_trades, R.REPEAT_ISSUER_TRADES_SQL),
 ]
 
 
