@@ -68,7 +68,8 @@ def test_ordered_stop_is_a_subset_of_the_date_filter(spark, sf01):
 def test_reports_run_without_python_and_windows_are_keyed(spark, sf01):
     for job in (R.activity_by_state, R.weekly_buy_sell, R.top_issuers_by_state,
                 R.politician_rank_by_state, R.rolling_four_week_activity, R.chamber_party_shares,
-                R.ticker_histogram, R.issuer_ticker_conflicts):
+                R.ticker_histogram, R.issuer_ticker_conflicts, R.repeat_issuer_trades,
+                R.late_filing_share_by_week):
         plan = _plan(job(spark, sf01))
         assert not re.search(r"Python|MapInArrow|ArrowEval", plan), job.__name__
         for m in re.finditer(r"Window \[.*?\], \[(.*?)\], \[", plan):
