@@ -94,14 +94,21 @@ def recover_partitions(spark: SparkSession, name: str) -> None:
 
 
 def publish_table(
-    spark: SparkSession, df: DataFrame, name: str, path: str, by: str = "state"
+    spark: SparkSession,
+    df: DataFrame,
+    name: str,
+    path: str,
+    by: str = "state",
+    schema: T.StructType = CLEANED_SCHEMA,
+    comments: dict[str, str] = CLEANED_COMMENTS,
 ) -> DataFrame:
     """Overwrite ``path`` with ``df`` partitioned by ``by``, declare ``name``, sync partitions.
 
-    Returns the published table read back by its name.
+    ``schema`` declares the table's columns (the cleaned table by default). Returns the
+    published table read back by its name.
     """
     write_partitioned(df, path, by)
-    register_table(spark, name, path)
+    register_table(spark, name, path, schema=schema, partition_by=by, comments=comments)
     recover_partitions(spark, name)
     return spark.table(name)
 

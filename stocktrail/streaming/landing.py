@@ -225,3 +225,22 @@ def landing_monitor_from_partials(partials: DataFrame) -> DataFrame:
         F.sum("lines").alias("lines"),
         F.sum("malformed_lines").alias("malformed_lines"),
     )
+
+
+def publish_current(spark: SparkSession, out_root: str, table: str, path: str) -> DataFrame:
+    """Publish the current rows of the incremental clean as a table partitioned by state.
+
+    The stream's own output only grows; this writes a new dataset at ``path`` holding just the
+    rows of each file's latest landing (with their file and line number), declares ``table``
+    over it and syncs its partitions, so readers of the table never see replaced rows.
+    """
+    from stocktrail.sources.lake import publish_table
+    from stocktrail.schemas import CLEANED_COMMENTS
+
+    current = current_cleaned(spark, out_root)
+    schema = T.StructType(
+        [T.StructField("file", T.StringType()), T.StructField("line_no", T.IntegerType())]
+        + CLEANED_SCHEMA.fields
+    )
+    comments = {**CLEANED_COMMENTS, "file": "landed batch file", "line_no": "line in that file"}
+    return publish_table(spark, current, table, path, schema=schema, comments=comments)

@@ -44,3 +44,18 @@ def test_relandings_replace_earlier_rows(spark, tmp_path):
     # A restart with nothing new changes nothing.
     assert _run(spark, source, out).count() == 0
     assert SL.quarantined_lines(spark, out).count() == 1
+
+
+def test_published_current_rows_hold_only_the_latest_landing(spark, tmp_path):
+    source, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    t0 = dt.datetime(2024, 6, 12, 6, 0)
+    _land(spark, source, t0, [json.dumps(TRADE), json.dumps({**TRADE, "state": "TX"})], 0)
+    _run(spark, source, out)
+    _land(spark, source, t0 + dt.timedelta(hours=3), [json.dumps({**TRADE, "type": "sell"})], 10)
+    _run(spark, source, out)
+    table = SL.publish_current(spark, out, "disclosures.incremental_check", str(tmp_path / "pub"))
+    rows = table.collect()
+    assert [(r.type, r.state) for r in rows] == [("sell", "CA")]
+    assert table.columns[:2] == ["file", "line_no"] and table.columns[-1] == "state"
+    parts = [r[0] for r in spark.sql("SHOW PARTITIONS disclosures.incremental_check").collect()]
+    assert parts == ["state=CA"]
