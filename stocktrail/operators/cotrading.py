@@ -63,11 +63,11 @@ def connected_components(spark: SparkSession, edges: DataFrame, work: str,
             .groupBy(F.col("src").alias("node"))
             .agg(F.min("label").alias("nbr"))
         )
-        spread = labels.join(neighbour, "node", "left").select(
+        lowered = labels.join(neighbour, "node", "left").select(
             "node", F.least("label", F.coalesce("nbr", "label")).alias("label")
         )
-        jumped = spread.join(
-            spread.select(F.col("node").alias("label"), F.col("label").alias("up")),
+        jumped = lowered.join(
+            lowered.select(F.col("node").alias("label"), F.col("label").alias("up")),
             "label",
             "left",
         ).select("node", F.least("label", F.coalesce("up", "label")).alias("label"))
