@@ -141,14 +141,15 @@ def list_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         starts = ends - np.array([len(r[0]) for r in rows])
         span = pack(first - starts[text], tag, offset, run)
         key = key.view(np.int64)
-        order = np.lexsort((doc, key))
-        key, doc, span = key[order], doc[order], span[order]
         if not len(key):
             continue
-        a, b = runs(key)
-        shared = np.repeat(doc[a] != doc[b], b - a + 1)
-        state = np.where(shared, PASSED, ALONE).astype(np.int8)
-        state[a[doc[a] != doc[b]]] = SETTLED
+        order = np.lexsort((doc, key))
+        a, b = runs(key[order])
+        shared = doc[order[a]] != doc[order[b]]
+        # The rows stay in document order, in which they compress best on their way.
+        state = np.empty(len(key), np.int8)
+        state[order] = np.repeat(np.where(shared, PASSED, ALONE), b - a + 1)
+        state[order[a[shared]]] = SETTLED
         key = np.where(state == PASSED, span * 31 + doc, key)
         yield _batch(key=key, state=state, doc_id=doc, span=span)
 
@@ -160,17 +161,16 @@ def repeated_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         return
     key, state, doc, span = map(np.concatenate, zip(*parts))
     del parts
-    done = state == PASSED
-    yield _batch(doc_id=doc[done], span=span[done])
-    key, state, doc, span = key[~done], state[~done], doc[~done], span[~done]
-    if not len(key):
-        return
-    order = np.lexsort((doc, key))
-    key, state, doc, span = key[order], state[order], doc[order], span[order]
-    a, b = runs(key)
-    shared = (doc[a] != doc[b]) | (np.maximum.reduceat(state, a) == SETTLED)
-    keep = np.repeat(shared, b - a + 1)
-    yield _batch(doc_id=doc[keep], span=span[keep])
+    keep = state == PASSED
+    speaking = np.flatnonzero(~keep)
+    if len(speaking):
+        order = speaking[np.lexsort((doc[speaking], key[speaking]))]
+        a, b = runs(key[order])
+        shared = (doc[order[a]] != doc[order[b]]) | (np.maximum.reduceat(state[order], a) == SETTLED)
+        keep[order] = np.repeat(shared, b - a + 1)
+    found = np.flatnonzero(keep)
+    found = found[np.argsort(doc[found], kind="stable")]
+    yield _batch(doc_id=doc[found], span=span[found])
 
 
 def cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
