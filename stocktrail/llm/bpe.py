@@ -19,8 +19,10 @@ from tokenizers import Tokenizer
 from stocktrail.llm.common import map_texts
 
 # Pieces between white space repeat; this many are remembered per task.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 SPACES = re.compile(r"[ \t\n\r]+")
+# Punctuation behind a letter is always a word of its own.
+MARKS = ".,;:!?"
 
 
 def sufficient_lookahead(merges: Iterable[tuple[str, str]]) -> int:
@@ -63,20 +65,19 @@ class Encoder:
 
     def merge(self, parts: list[str]) -> list[str]:
         """Apply the merges to ``parts``, lowest rank first, from left to right."""
-        ranks = self.ranks
-        while len(parts) > 1:
-            best = min(zip(parts, parts[1:]), key=lambda pair: ranks.get(pair, len(ranks)))
-            if best not in ranks:
+        rank_of, none = self.ranks.get, len(self.ranks)
+        ranks = [rank_of(pair, none) for pair in zip(parts, parts[1:])]
+        while ranks:
+            best = min(ranks)
+            if best == none:
                 break
-            merged, i, last = [], 0, len(parts) - 1
-            while i <= last:
-                if i < last and parts[i] == best[0] and parts[i + 1] == best[1]:
-                    merged.append(best[0] + best[1])
-                    i += 2
-                else:
-                    merged.append(parts[i])
-                    i += 1
-            parts = merged
+            at = ranks.index(best)
+            parts[at] += parts.pop(at + 1)
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank_of((parts[at - 1], parts[at]), none)
+            if at < len(ranks):
+                ranks[at] = rank_of((parts[at], parts[at + 1]), none)
         return parts
 
     def tokens(self, symbols: Iterable[str]) -> Iterator[str]:
@@ -85,9 +86,11 @@ class Encoder:
         Holds at most three lookaheads of symbols, however long the word.
         """
         room, held = 3 * self.lookahead, []
+        if isinstance(symbols, str) and len(symbols) <= room:
+            held, symbols = list(symbols), ""
         for symbol in symbols:
             if len(held) >= room:
-                parts, size = self.merge(held), 0
+                parts, size = self.merge(held[:]), 0
                 for n, part in enumerate(parts):
                     size += len(part)
                     if size > len(held) - self.lookahead:
@@ -154,28 +157,68 @@ class ByteText:
         return self.state.decode(data)
 
 
+def split_marks(piece: str) -> list[str]:
+    """A piece cut into parts that can be encoded alone and recur more often than it does."""
+    word = piece.rstrip(MARKS)
+    if not word or not word[-1].isalpha():
+        return [piece]
+    parts = [word.lower() if word.isascii() and word.isalpha() else word, piece[len(word):]]
+    return parts if parts[1] else parts[:1]
+
+
+def remembering(encode):
+    """``encode`` for the pieces of a text, which remembers what recurs and adds up parts."""
+    seen: dict = {}
+
+    def find(piece: str):
+        parts = split_marks(piece)
+        found = encode(piece) if parts == [piece] else [seen.get(p) or find(p) for p in parts]
+        if parts != [piece]:
+            found = encode.add(found)
+        if len(seen) >= REMEMBERED:
+            seen.clear()
+        if len(piece) <= 64:
+            seen[piece] = found
+        return found
+
+    return lambda text: [seen.get(p) or find(p) for p in SPACES.split(text or "") if p]
+
+
+class PieceIds:
+    """Ids of a piece as a list."""
+
+    def __init__(self, encoder: Encoder):
+        self.encoder = encoder
+
+    def __call__(self, piece: str) -> list[int]:
+        return self.encoder.piece(piece)
+
+    def add(self, parts: list[list[int]]) -> list[int]:
+        return [i for part in parts for i in part]
+
+
+class PieceTexts(PieceIds):
+    """Ids of a piece as text, and the text they decode to, each with their number."""
+
+    def __call__(self, piece: str) -> tuple[int, str, str]:
+        ids = self.encoder.piece(piece)
+        decoder = TokenText(self.encoder.names)
+        return len(ids), " ".join(map(str, ids)), "".join(map(decoder.feed, ids))
+
+    def add(self, parts: list[tuple[int, str, str]]) -> tuple[int, str, str]:
+        full = [p for p in parts if p[0]]
+        return sum(p[0] for p in full), " ".join(p[1] for p in full), " ".join(p[2] for p in full)
+
+
 def _start_digest(path: str):
     def start():
-        encoder = Encoder(path)
-        seen: dict[str, tuple[int, str, str]] = {}
-
-        def piece(text: str) -> tuple[int, str, str]:
-            ids = encoder.piece(text)
-            decoder = TokenText(encoder.names)
-            found = len(ids), " ".join(map(str, ids)), "".join(map(decoder.feed, ids))
-            if len(seen) >= REMEMBERED:
-                seen.clear()
-            if len(text) <= 64:
-                seen[text] = found
-            return found
+        encode = PieceTexts(Encoder(path))
+        pieces = remembering(encode)
 
         def work(texts):
             for text in texts:
-                found = (seen.get(w) or piece(w) for w in SPACES.split(text or "") if w)
-                pieces = [p for p in found if p[0]]
-                yield (sum(p[0] for p in pieces),
-                       hashlib.sha256(" ".join([p[1] for p in pieces]).encode()).hexdigest(),
-                       hashlib.sha256(" ".join([p[2] for p in pieces]).encode()).hexdigest())
+                count, ids, names = encode.add(pieces(text))
+                yield count, hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(names.encode()).hexdigest()
         return work
     return start
 
@@ -193,20 +236,9 @@ def token_report(docs: DataFrame, path: str) -> DataFrame:
 def encode_texts(docs: DataFrame, path: str) -> DataFrame:
     """``docs`` with ``token_ids``, the ids of the whole ``text``; a column of that name is replaced."""
     def start():
-        encoder = Encoder(path)
-        seen: dict[str, list[int]] = {}
+        encode = PieceIds(Encoder(path))
+        pieces = remembering(encode)
+        return lambda texts: ((encode.add(pieces(text)),) for text in texts)
 
-        def work(texts):
-            for text in texts:
-                ids = []
-                for piece in SPACES.split(text or ""):
-                    if piece:
-                        if piece not in seen:
-                            if len(seen) >= REMEMBERED:
-                                seen.clear()
-                            seen[piece] = encoder.piece(piece)
-                        ids += seen[piece]
-                yield (ids,)
-        return work
     keep = [c for c in docs.columns if c != "token_ids"]
     return map_texts(docs, "text", keep, "token_ids array<int>", start)
