@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktrail.functions.dates import FILE_DATE_LAYOUT, utc_day
@@ -76,3 +76,26 @@ def landing_delay_by_file(lines: DataFrame) -> DataFrame:
         F.datediff(utc_day("landed_at"), run).alias("delay_days"),
         "lines",
     )
+
+
+def uncollected_days(lines: DataFrame) -> DataFrame:
+    """Stretches of publication days that no crawl of a folder has fully collected.
+
+    A file named ``trades_<run>_<cutoff>.json`` covers the days strictly between the two. Looked at
+    are the days from a folder's first run to the day before its last. Sorted by their first day,
+    the covered stretches leave a gap wherever one starts later than a day after all before it ended.
+    """
+    name = r"^(?:(.*)/)?trades_([0-9]{2}-[0-9]{2}-[0-9]{4})_([0-9]{2}-[0-9]{2}-[0-9]{4})\.json\z"
+    day = [F.try_to_date(F.regexp_extract("file", name, i), "dd-MM-yyyy") for i in (2, 3)]
+    files = lines.select("file").distinct().where(F.col("file").rlike(name)).select(
+        F.regexp_extract("file", name, 1).alias("folder"), day[0].alias("run"), day[1].alias("cutoff"),
+    ).dropna()
+    ends = files.groupBy("folder").agg(F.min("run").alias("first_run"), F.max("run").alias("last_run"))
+    covered = files.select("folder", F.date_add("cutoff", 1).alias("start"), F.date_sub("run", 1).alias("stop"))
+    covered = covered.where("start <= stop").unionByName(
+        ends.select("folder", F.col("last_run").alias("start"), F.col("last_run").alias("stop")))
+    before = Window.partitionBy("folder").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = covered.withColumn("seen", F.max("stop").over(before)).join(ends, "folder").select(
+        "folder", F.greatest("first_run", F.date_add("seen", 1)).alias("first_day"),
+        F.date_sub("start", 1).alias("last_day"))
+    return gaps.where("first_day <= last_day").withColumn("days", F.datediff("last_day", "first_day") + 1)

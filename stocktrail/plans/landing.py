@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocktrail.operators import landing as L
 from stocktrail.sources import landed
-from stocktrail.session import spread
 from stocktrail.sources.tables import landed_lines
 
 
 def read_landed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw trade table formed by the latest landing of every batch file."""
-    return landed.read_landed_batches(spread(landed_lines(spark, tables_dir)))
+    return landed.read_landed_batches(landed_lines(spark, tables_dir))
 
 
 def landed_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,3 +96,8 @@ SELECT file, run_date, cutoff_date, landed_at,
        CAST(CAST(timezone('UTC', landed_at) AS DATE) - run_date AS INTEGER) AS delay_days, lines
 FROM d
 """
+
+
+def uncollected_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publication days that no crawl of a folder has fully collected, as unbroken stretches."""
+    return L.uncollected_days(landed_lines(spark, tables_dir))

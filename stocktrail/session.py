@@ -26,19 +26,3 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the checkpoint root for one run of job ``name``."""
     return f"{checkpoint_root(spark)}/stocktrail/{name}-{uuid.uuid4().hex[:12]}"
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input over the cluster when it arrives in fewer partitions than cores.
-
-    A small table stored as one large row group is read by a single task; CPU-heavy steps
-    (parsing HTML or JSON, the cleaning rules) would then use one core. A round-robin
-    repartition is added only in that case; inputs with enough splits are left as they are.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # a session without the RDD API plans partitions on its own
-        return df
-    return df if partitions >= target else df.repartition(target)

@@ -7,36 +7,38 @@ schema; a line that is not one JSON object is kept aside instead of failing the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stocktrail.schemas import RAW_COLUMNS, RAW_SCHEMA
 
-_CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType(), True)])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-
-
-def parsed_record(line: str | Column = "line") -> Column:
-    """The line parsed as a JSON object into the 13 raw string fields (and a corrupt marker).
-
-    Missing keys and JSON nulls give NULL, extra keys are ignored, keys are case-sensitive.
-    """
-    c = F.col(line) if isinstance(line, str) else line
-    return F.from_json(c, _PARSE_SCHEMA, _PARSE_OPTIONS)
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def with_parsed(lines: DataFrame) -> DataFrame:
-    """Add ``record`` (the parsed struct) and ``malformed`` (not one JSON object).
+    """Add ``record`` (the 13 raw string fields) and ``malformed`` (not one JSON object).
+
+    A line is read as the contents of a JSON array, so a second object, a trailing comma or other
+    text behind the object shows as anything but one element. Only a stray ``]`` could end that
+    array early; such a line must also read as the value of a key. Missing keys and JSON nulls give
+    NULL, extra keys are ignored, keys are case-sensitive.
 
     The parse is produced by a generator (one element per line), so later filters on
-    ``malformed`` stay above it and every line is parsed exactly once, instead of the
-    optimizer copying the parse into each filter condition.
+    ``malformed`` stay above it and every line is parsed exactly once.
     """
-    rec = parsed_record("line")
-    return lines.withColumn("record", F.explode(F.array(rec))).withColumn(
-        "malformed", F.col("record").isNull() | F.col(f"record.{_CORRUPT}").isNotNull()
+    line = F.col("line")
+    array = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(RAW_SCHEMA), _STRICT)
+    value = F.from_json(F.concat(F.lit('{"value":'), line, F.lit("}")),
+                        T.StructType([T.StructField("value", RAW_SCHEMA)]), _STRICT)
+    whole = ~line.contains("]") | value["value"].isNotNull()
+    parsed = F.explode(F.array(F.struct(array.alias("found"), whole.alias("whole"))))
+    one = (F.size("parsed.found") == 1) & F.col("parsed.whole")
+    return (
+        lines.withColumn("parsed", parsed)
+        .withColumn("record", F.when(one, F.get("parsed.found", F.lit(0))))
+        .withColumn("malformed", F.col("record").isNull())
+        .drop("parsed")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from stocktrail.schemas import RAW_COLUMNS, RAW_SCHEMA
 from stocktrail.sources.lake import json_records, scan_raw_batches, write_raw_batches
-from stocktrail.sources.landed import parsed_record
+from stocktrail.sources.landed import with_parsed
 from tests.oracle import normalized, spark_rows
 
 
@@ -14,8 +14,8 @@ def test_json_records_round_trip(spark, odd):
     from stocktrail.sources.tables import trades_raw
 
     raw = trades_raw(spark, odd)
-    back = json_records(raw).select(parsed_record("value").alias("r")).select(
-        *[F.col(f"r.{c}").alias(c) for c in RAW_COLUMNS]
+    back = with_parsed(json_records(raw).withColumnRenamed("value", "line")).select(
+        *[F.col(f"record.{c}").alias(c) for c in RAW_COLUMNS]
     )
     assert normalized(spark_rows(back)) == normalized(spark_rows(raw))
 

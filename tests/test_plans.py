@@ -57,12 +57,3 @@ def test_page_jobs_read_each_page_once(spark, sf01):
         plan = _plan(job(spark, sf01))
         assert len(re.findall(r"^\(\d+\) MapInArrow", plan, re.M)) == 1, job.__name__
 
-
-def test_spread_only_widens_narrow_inputs(spark):
-    from stocktrail.session import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores + 3)
-    assert spread(wide) is wide
