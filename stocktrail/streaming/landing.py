@@ -44,13 +44,12 @@ QUARANTINE_OUT_SCHEMA = T.StructType(
 )
 
 
-def landed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 16) -> DataFrame:
-    """Landed lines as a stream: files are taken oldest first, a few per micro-batch."""
-    return (
-        spark.readStream.schema(LANDED_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
-    )
+def landed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed lines as a stream, files oldest first; a micro-batch takes all that wait unless limited."""
+    reader = spark.readStream.schema(LANDED_SCHEMA)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source_dir)
 
 
 def clean_landed(parsed: DataFrame) -> DataFrame:
@@ -69,31 +68,33 @@ def await_done(queries: list[StreamingQuery]) -> None:
 
 
 def start_incremental_clean(spark: SparkSession, source_dir: str, out_root: str,
-                            max_files_per_trigger: int = 16) -> list[StreamingQuery]:
-    """Clean landed lines as they arrive, each landing once, into exactly-once Parquet sinks.
+                            max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+    """Clean landed lines as they arrive, reading and parsing each once.
 
-    Well-formed lines go to ``out_root/trades`` partitioned by state; lines that are not one
-    JSON object go to ``out_root/quarantine``. Progress lives in ``out_root/_checkpoints``.
+    Well-formed lines go to ``out_root/trades``, lines that are not one JSON object to
+    ``out_root/quarantine``, each micro-batch below ``batch_id=<id>`` with overwrite, so one that is
+    replayed after a stop replaces its own output. Trades are dealt out by state before they are
+    written, so the number of files follows the data. Progress lives in ``out_root/_checkpoints``.
     Runs what is available now and stops; start it again when more files have landed.
     """
-    parsed = with_parsed(landed_stream(spark, source_dir, max_files_per_trigger))
-    trades = (
-        clean_landed(parsed)
-        .writeStream.format("parquet")
-        .partitionBy("state")
-        .option("checkpointLocation", f"{out_root}/_checkpoints/trades")
-        .trigger(availableNow=True)
-        .start(f"{out_root}/trades")
-    )
-    quarantine = (
-        parsed.where(F.col("malformed"))
-        .select("file", "line_no", "landed_at", "line")
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{out_root}/_checkpoints/quarantine")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        cached = batch.persist()
+        try:
+            (clean_landed(cached).hint("rebalance", "state").write.mode("overwrite")
+             .partitionBy("state").parquet(f"{out_root}/trades/batch_id={batch_id}"))
+            (cached.where(F.col("malformed")).select("file", "line_no", "landed_at", "line")
+             .write.mode("overwrite").parquet(f"{out_root}/quarantine/batch_id={batch_id}"))
+        finally:
+            cached.unpersist()
+
+    return [
+        with_parsed(landed_stream(spark, source_dir, max_files_per_trigger))
+        .writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", f"{out_root}/_checkpoints/clean")
         .trigger(availableNow=True)
-        .start(f"{out_root}/quarantine")
-    )
-    return [trades, quarantine]
+        .start()
+    ]
 
 
 def current_cleaned(spark: SparkSession, out_root: str) -> DataFrame:
@@ -130,7 +131,7 @@ def start_landing_partials(
     source_dir: str,
     out_root: str,
     partial: Callable[[DataFrame], DataFrame],
-    max_files_per_trigger: int = 16,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep per-landing partial aggregates of each micro-batch under ``out_root``.
 

@@ -1,23 +1,17 @@
-"""Extract trades from listing pages as a stream, with the ordered stop kept across batches.
+"""Extract trades from listing pages as a stream; the ordered stop is applied when reading.
 
 Whether a row is kept depends on the rows shown before it in its crawl, and the pages of a
-crawl may arrive in different micro-batches. The stop is therefore a small per-crawl state:
-the next page expected, whether the crawl has reached its cutoff, and any pages that arrived
-ahead of a missing one. Pages are handled strictly in page order, so the result does not
-depend on how pages are split into micro-batches or in which order they arrive.
+crawl may arrive in any order and in different micro-batches. The stream therefore keeps no state:
+it writes every extracted row with a flag that says whether the row is old, and a reader drops what
+comes at or after the first old row of each crawl, as the batch job does.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from stocktrail.functions.dates import PUBLISHED_LAYOUT
 from stocktrail.functions.text import strip_text
@@ -26,50 +20,33 @@ from stocktrail.schemas import LISTING_SCHEMA, RAW_COLUMNS
 from stocktrail.sources.listing import extract_listing_rows
 from stocktrail.sources.listing_html import CLASS_FIELDS
 
-# Columns of a kept trade, keyed by crawl, page and row.
-KEPT_SCHEMA = T.StructType(
+# What the stream writes: extracted trades and quarantined rows or pages, told apart by ``kind``.
+OUTPUT_SCHEMA = T.StructType(
     [
         T.StructField("crawl_id", T.LongType()),
+        T.StructField("page_id", T.LongType()),
         T.StructField("page", T.IntegerType()),
         T.StructField("row_idx", T.IntegerType()),
-    ]
-    + [T.StructField(c, T.StringType()) for c in RAW_COLUMNS]
-)
-# What the stream writes: kept trades and quarantined rows or pages, told apart by ``kind``.
-OUTPUT_SCHEMA = T.StructType(
-    KEPT_SCHEMA.fields
-    + [
-        T.StructField("page_id", T.LongType()),
         T.StructField("error", T.StringType()),
-        T.StructField("kind", T.StringType()),
-    ]
-)
-KEPT, QUARANTINE = "kept", "quarantine"
-# Per-crawl state: next page to handle, whether the cutoff was reached, pages held back.
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("next_page", T.IntegerType()),
-        T.StructField("stopped", T.BooleanType()),
-        T.StructField("held", T.StringType()),
+        T.StructField("old", T.BooleanType()),
     ]
+    + [T.StructField(c, T.StringType()) for c in RAW_COLUMNS]
+    + [T.StructField("kind", T.StringType())]
 )
-_ROW_FIELDS = ["page_id", "page", "row_idx", "row_error", "good", "old"] + list(RAW_COLUMNS)
+TRADE, QUARANTINE = "trade", "quarantine"
 
 
-def pages_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 8) -> DataFrame:
-    """Listing pages as a stream, files taken oldest first."""
-    return (
-        spark.readStream.schema(LISTING_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
-    )
+def pages_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Listing pages as a stream, files oldest first; a micro-batch takes all that wait unless limited."""
+    reader = spark.readStream.schema(LISTING_SCHEMA)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source_dir)
 
 
 def prepared_rows(extracted: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Every extracted row and page marker with its error, age flag and raw trade fields."""
+    """Every extracted row or page error with its reason, age flag and raw trade fields."""
     published = published_day()
-    has_row = F.col("row_idx").isNotNull()
-    error = row_error()
     fields = {
         **{c: F.col(c) for c in CLASS_FIELDS},
         "published_date": F.date_format(published, PUBLISHED_LAYOUT),
@@ -80,87 +57,23 @@ def prepared_rows(extracted: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
         "page_id",
         "page",
         "row_idx",
-        error.alias("row_error"),
-        (has_row & error.isNull()).alias("good"),
+        row_error().alias("error"),
         (published <= F.date_sub("as_of", days)).alias("old"),
         *[fields[c].alias(c) for c in RAW_COLUMNS],
-    )
-
-
-def _ordered_stop(key, batches, state):
-    import pandas as pd
-
-    crawl_id = int(key[0])
-    if state.exists:
-        next_page, stopped, held_json = state.get
-        held = json.loads(held_json)
-    else:
-        next_page, stopped, held = 1, False, []
-    rows = list(held)
-    quarantined = []
-    for pdf in batches:
-        sub = pdf[_ROW_FIELDS].astype(object).where(pdf[_ROW_FIELDS].notna(), None)
-        for r in sub.to_dict("records"):
-            if r["row_error"] is not None:
-                quarantined.append(r)
-            rows.append(r)
-    by_page: dict = {}
-    for r in rows:
-        by_page.setdefault(int(r["page"]), []).append(r)
-    kept = []
-    while next_page in by_page:
-        trades = [r for r in by_page.pop(next_page) if r["row_idx"] is not None and r["good"]]
-        for r in sorted(trades, key=lambda x: int(x["row_idx"])):
-            if stopped:
-                break
-            if r["old"]:
-                stopped = True
-                break
-            kept.append(r)
-        next_page += 1
-    # Pages ahead of a missing one wait in the state; their errors were already written.
-    held = []
-    for page_rows in by_page.values():
-        for r in page_rows:
-            held.append(
-                {
-                    **{k: r[k] for k in RAW_COLUMNS},
-                    "page_id": None if r["page_id"] is None else int(r["page_id"]),
-                    "page": int(r["page"]),
-                    "row_idx": None if r["row_idx"] is None else int(r["row_idx"]),
-                    "row_error": None,
-                    "good": None if r["good"] is None else bool(r["good"]),
-                    "old": None if r["old"] is None else bool(r["old"]),
-                }
-            )
-    state.update((next_page, stopped, json.dumps(held)))
-    out = [{**r, "error": None, "kind": KEPT} for r in kept] + [
-        {**r, "error": r["row_error"], "kind": QUARANTINE} for r in quarantined
-    ]
-    frame = pd.DataFrame(out, columns=_ROW_FIELDS + ["error", "kind"])
-    frame["crawl_id"] = crawl_id
-    frame["page"] = frame["page"].astype("int32")
-    frame["row_idx"] = frame["row_idx"].astype("Int32")
-    frame["page_id"] = frame["page_id"].astype("Int64")
-    yield frame[OUTPUT_SCHEMA.fieldNames()]
+    ).withColumn("kind", F.when(F.col("error").isNull(), TRADE).otherwise(QUARANTINE))
 
 
 def start_stream_ingest(spark: SparkSession, source_dir: str, out_root: str,
-                        days: int = LOOKBACK_DAYS, max_files_per_trigger: int = 8
+                        days: int = LOOKBACK_DAYS, max_files_per_trigger: int | None = None
                         ) -> list[StreamingQuery]:
     """Start the page stream over a pages landing folder; each page is read once.
 
-    Kept trades and the rows or pages that cannot be extracted (with a reason) go to one
-    exactly-once Parquet sink at ``out_root/rows``, partitioned by ``kind``. Progress lives in
-    ``out_root/_checkpoints``. Runs what is available now and stops.
+    All rows go to one exactly-once Parquet sink at ``out_root/rows``, partitioned by ``kind``.
+    Progress lives in ``out_root/_checkpoints``. Runs what is available now and stops.
     """
     pages = pages_stream(spark, source_dir, max_files_per_trigger)
-    rows = prepared_rows(extract_listing_rows(pages, page_markers=True), days)
     query = (
-        rows.groupBy("crawl_id")
-        .applyInPandasWithState(
-            _ordered_stop, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-        )
+        prepared_rows(extract_listing_rows(pages), days)
         .writeStream.format("parquet")
         .outputMode("append")
         .partitionBy("kind")
@@ -172,9 +85,15 @@ def start_stream_ingest(spark: SparkSession, source_dir: str, out_root: str,
 
 
 def kept_trades(spark: SparkSession, out_root: str) -> DataFrame:
-    """All kept trades written so far by the stream."""
-    rows = spark.read.schema(OUTPUT_SCHEMA).parquet(f"{out_root}/rows")
-    return rows.where(F.col("kind") == KEPT).select(*KEPT_SCHEMA.fieldNames())
+    """The trades before the first old row of their crawl, as far as pages have arrived."""
+    rows = spark.read.schema(OUTPUT_SCHEMA).parquet(f"{out_root}/rows").where(F.col("kind") == TRADE)
+    place = F.struct("page", "row_idx")
+    stops = rows.where("old").groupBy("crawl_id").agg(F.min(place).alias("stop"))
+    return (
+        rows.join(stops, "crawl_id", "left")
+        .where(F.col("stop").isNull() | (place < F.col("stop")))
+        .select("crawl_id", "page", "row_idx", *RAW_COLUMNS)
+    )
 
 
 def quarantined_rows(spark: SparkSession, out_root: str) -> DataFrame:
@@ -183,8 +102,3 @@ def quarantined_rows(spark: SparkSession, out_root: str) -> DataFrame:
     return rows.where(F.col("kind") == QUARANTINE).select(
         "page_id", "crawl_id", "page", "row_idx", "error"
     )
-
-
-# Ship the per-crawl state function with each task by value, so executors need not have the
-# package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
