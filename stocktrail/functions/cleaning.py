@@ -14,12 +14,9 @@ from pyspark.sql import functions as F
 # The token that stands for a missing value in every raw column.
 PLACEHOLDER = "N/A"
 
-# Leading and trailing characters that a numeric cast trims (ASCII control characters and space).
-_EDGE_SPACE = r"^[\x00-\x20]+|[\x00-\x20]+$"
-# An optional sign followed by digits.
-_SIGNED_INT = r"^[+-]?[0-9]+$"
-# A plain decimal number: digits with an optional fraction, or a bare fraction.
-_PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# A plain decimal number, with white space around it: digits with an optional fraction, or a
+# bare fraction.
+_PLAIN_DECIMAL = r"^[\x00-\x20]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)[\x00-\x20]*\z"
 # 'yyyy d MMM' after optional leading spaces; anything may follow the month.
 _YEAR_DAY_MONTH = r"^ *([0-9]{4}) +([0-9]{1,2}) ([A-Za-z]{3})"
 # 'd MMMyyyy' after optional leading spaces; anything may follow the year.
@@ -36,18 +33,12 @@ def null_placeholder(c: str | Column, token: str = PLACEHOLDER) -> Column:
     return F.when(c == F.lit(token), F.lit(None).cast("string")).otherwise(c)
 
 
-def trim_edges(c: str | Column) -> Column:
-    """Remove leading and trailing ASCII whitespace and control characters."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
-
-
 def filing_delay(c: str | Column) -> Column:
     """Days from trade to filing: every 'days' removed, trimmed, then a signed integer.
 
     '12 days', '12days' and 'days 12' give 12; '1 day' gives NULL (only the plural is removed).
     """
-    text = trim_edges(F.regexp_replace(_col(c), "days", ""))
-    return F.when(text.rlike(_SIGNED_INT), text.try_cast("int"))
+    return F.replace(_col(c), F.lit("days"), F.lit("")).try_cast("int")
 
 
 def repaired_filing_delay(c: str | Column) -> Column:
@@ -58,7 +49,7 @@ def repaired_filing_delay(c: str | Column) -> Column:
 
 def price(c: str | Column) -> Column:
     """A plain decimal number as a 32-bit float; '$12.50' and '1,234.50' give NULL."""
-    text = trim_edges(_col(c))
+    text = _col(c)
     return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("float"))
 
 

@@ -149,9 +149,9 @@ def batch_label(as_of: str, days: int = LOOKBACK_DAYS) -> F.Column:
     )
 
 
-def latest_crawls(extracted: DataFrame) -> DataFrame:
+def latest_crawls(pages: DataFrame) -> DataFrame:
     """Per ``as_of``, the crawl fetched last (a rerun replaces the earlier crawl's batch)."""
-    per_crawl = extracted.groupBy("as_of", "crawl_id").agg(F.max("fetched_at").alias("fetched"))
+    per_crawl = pages.groupBy("as_of", "crawl_id").agg(F.max("fetched_at").alias("fetched"))
     return per_crawl.groupBy("as_of").agg(
         F.max_by("crawl_id", F.struct("fetched", "crawl_id")).alias("crawl_id")
     )

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stocktrail.functions.dates import week_start
+
 
 def _ranked_counts(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
@@ -70,3 +72,21 @@ def issuer_net_activity(df: DataFrame) -> DataFrame:
         F.count_if(F.col("type") == "sell").alias("sells"),
     )
     return agg.withColumn("net", F.col("buys") - F.col("sells"))
+
+
+def issuer_sector_activity(df: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Trades per sector of the issuer and trade week.
+
+    A ticker's sector is that of its latest classification, ties to the largest entry id, for all
+    its trades. Trades without a ticker, an entry or a sector count under a NULL sector. Trades are
+    summed per ticker and week before they meet the sectors, so a busy ticker moves as few rows.
+    """
+    latest = sectors.groupBy("issuer_ticker").agg(
+        F.max_by(F.struct("sector"), F.struct("classified_on", "entry_id")).alias("entry"))
+    weeks = df.groupBy("issuer_ticker", week_start("traded_date").alias("trade_week_start")).agg(
+        F.count(F.lit(1)).alias("n"))
+    return (
+        weeks.join(latest, "issuer_ticker", "left")
+        .groupBy(F.col("entry.sector").alias("sector"), "trade_week_start")
+        .agg(F.sum("n").alias("count"))
+    )

@@ -33,7 +33,7 @@ def raw_value_profile(raw: DataFrame) -> DataFrame:
     for name, rule in _PARSED.items():
         unparsed = F.when(F.col("column_name") == name, rule(v).isNull()).otherwise(unparsed)
     bad = v.isNotNull() & (v != C.PLACEHOLDER) & unparsed
-    return values.groupBy("column_name").agg(
+    found = values.groupBy("column_name").agg(
         F.sum("n").alias("rows"),
         F.coalesce(F.sum(F.when(v == C.PLACEHOLDER, F.col("n"))), F.lit(0)).alias(
             "placeholder_count"
@@ -41,6 +41,10 @@ def raw_value_profile(raw: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(bad, F.col("n"))), F.lit(0)).alias("unparsed_count"),
         F.count(v).alias("distinct_values"),
     )
+    # A table without rows still has all its columns.
+    names = raw.sparkSession.range(1).select(
+        F.explode(F.array(*map(F.lit, RAW_COLUMNS))).alias("column_name"))
+    return names.join(found, "column_name", "left").na.fill(0)
 
 
 def cleaning_null_report(raw: DataFrame) -> DataFrame:

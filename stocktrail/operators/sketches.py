@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 DISTINCT_RSD = 0.01
 # Accuracy of the quantile sketch: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10_000
+# Items the frequency sketch tracks, and its largest error as a share of all rows at that size.
+TRACKED_ITEMS = 10_000
+TRACKED_ERROR = 0.0005
 
 
 def approx_politicians_by_state(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -35,16 +38,17 @@ def filing_delay_quantiles(
 
 
 def heavy_hitter_tickers(df: DataFrame, share: float = 0.01) -> DataFrame:
-    """Tickers holding at least ``share`` of all rows, with their counts.
+    """Tickers holding about ``share`` of all rows or more, with estimated counts.
 
-    One aggregation over the table: partial counts per task are merged per ticker, so memory
-    per task is bounded by the number of distinct tickers, not by rows. The total row count
-    is the sum of the same per-ticker counts (the NULL ticker included), read through a
-    scalar subquery that reuses the aggregation's shuffle.
+    One aggregation with a sketch of fixed size, which counts an item within 0.0005 of all rows.
+    Tickers are kept from that much below the share, so none that reaches it is missed.
     """
-    counts = df.groupBy("issuer_ticker").agg(F.count(F.lit(1)).alias("count"))
-    total = counts.select(F.sum("count")).scalar()
-    # One condition over the ticker and its count: it cannot be split and pushed below the
-    # aggregation, so the main query and the subquery share the same shuffle.
-    heavy = F.when(F.col("issuer_ticker").isNotNull(), F.col("count") >= F.lit(share) * total)
-    return counts.where(heavy)
+    most = min(TRACKED_ITEMS, int(1 / max(share - TRACKED_ERROR, 1 / TRACKED_ITEMS)) + 1)
+    summary = df.agg(
+        F.count(F.lit(1)).alias("total"),
+        F.expr(f"approx_top_k(issuer_ticker, {most}, {TRACKED_ITEMS}) "
+               "FILTER (WHERE issuer_ticker IS NOT NULL)").alias("top"),
+    )
+    return summary.select("total", F.inline("top")).where(
+        F.col("count") >= F.lit(share - TRACKED_ERROR) * F.col("total")
+    ).select(F.col("item").alias("issuer_ticker"), "count")

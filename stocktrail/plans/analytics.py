@@ -30,12 +30,6 @@ def heavy_hitter_tickers(spark: SparkSession, tables_dir: str, share: float = 0.
     return S.heavy_hitter_tickers(trades_cleaned(spark, tables_dir), share)
 
 
-HEAVY_HITTER_TICKERS_SQL = """
-SELECT issuer_ticker, count(*) AS count FROM trades_cleaned WHERE issuer_ticker IS NOT NULL
-GROUP BY 1 HAVING count(*) >= 0.01 * (SELECT count(*) FROM trades_cleaned)
-"""
-
-
 def co_trading_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Politician pairs that traded the same issuer in the same week."""
     return CT.co_trading_pairs(trades_cleaned(spark, tables_dir))

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from stocktrail.operators import quality as Q
 from stocktrail.operators.cleaning import clean_trades as clean
 from stocktrail.schemas import conform_schema
-from stocktrail.session import fresh_dir, spread
+from stocktrail.session import fresh_dir
 from stocktrail.sources.lake import DATABASE, publish_table
-from stocktrail.sources.tables import trades_cleaned, trades_raw
+from stocktrail.sources.landed import read_landed_batches
+from stocktrail.sources.tables import landed_lines, trades_cleaned, trades_raw
 
 # Catalog name of the cleaned table.
 CLEANED_TABLE = f"{DATABASE}.trades_cleaned"
@@ -24,11 +25,13 @@ def clean_and_publish(
 ) -> DataFrame:
     """Clean ``raw``, replace the dataset at ``path`` partitioned by state and publish ``table``.
 
-    Without ``path`` a new folder below the checkpoint root is used. Returns the published
-    table read back by name.
+    Without ``path`` a new folder below the checkpoint root is used; a regular run names one
+    lasting folder, which each run overwrites. Returns the rows this run published. The rules run
+    after the shuffle that deals the rows out by state for writing.
     """
     target = path or fresh_dir(spark, "trades_cleaned")
-    return publish_table(spark, clean(spread(raw), repair=repair), table, target)
+    cleaned = clean(raw.hint("rebalance", "state"), repair=repair)
+    return publish_table(spark, cleaned, table, target, rebalance=False)
 
 
 def clean_trades(spark: SparkSession, tables_dir: str, table: str = CLEANED_TABLE,
@@ -37,6 +40,14 @@ def clean_trades(spark: SparkSession, tables_dir: str, table: str = CLEANED_TABL
     return clean_and_publish(spark, trades_raw(spark, tables_dir), False, table, path)
 
 
+def clean_landed_batches(spark: SparkSession, tables_dir: str,
+                         table: str = f"{DATABASE}.trades_landed",
+                         path: str | None = None) -> DataFrame:
+    """Every well-formed line of the current landed files, cleaned and published by state."""
+    raw = read_landed_batches(landed_lines(spark, tables_dir)).drop("file", "line_no")
+    return clean_and_publish(spark, raw, False, table, path)
+
+
 def clean_trades_repaired(spark: SparkSession, tables_dir: str,
                           table: str = f"{DATABASE}.trades_cleaned_repaired",
                           path: str | None = None) -> DataFrame:

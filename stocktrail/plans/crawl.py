@@ -9,9 +9,9 @@ from stocktrail.operators import activity as A
 from stocktrail.operators import ingest as G
 from stocktrail.operators.cleaning import clean_trades
 from stocktrail.schemas import RAW_COLUMNS
-from stocktrail.session import fresh_dir, spread
+from stocktrail.session import fresh_dir
 from stocktrail.sources import listing
-from stocktrail.sources.lake import DATABASE, publish_table, write_raw_batches
+from stocktrail.sources.lake import DATABASE, publish_table, write_empty_batch, write_raw_batches
 from stocktrail.sources.tables import listing_pages
 
 
@@ -26,19 +26,14 @@ def extracted_rows(spark: SparkSession, pages: DataFrame, work: str | None = Non
     return spark.read.parquet(path)
 
 
-def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # Reading a page costs far more than moving it, so pages are spread over every core.
-    return spread(listing_pages(spark, tables_dir))
-
-
 def listing_table_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and cell texts of each page's trades table."""
-    return listing.listing_table_cells(listing.extract_listing_rows(_pages(spark, tables_dir)))
+    return listing.listing_table_cells(listing.extract_listing_rows(listing_pages(spark, tables_dir)))
 
 
 def listing_extraction_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page and table row that cannot be extracted, with a reason."""
-    extracted = listing.extract_listing_rows(_pages(spark, tables_dir))
+    extracted = listing.extract_listing_rows(listing_pages(spark, tables_dir))
     return G.extraction_errors(extracted)
 
 
@@ -48,31 +43,29 @@ def ordered_stop_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
     The stop is a per-crawl aggregate joined back to the rows, so the extracted rows are
     written once and both sides read them.
     """
-    extracted = extracted_rows(spark, _pages(spark, tables_dir))
+    extracted = extracted_rows(spark, listing_pages(spark, tables_dir))
     return G.ordered_stop_losses(G.with_published(extracted))
 
 
 def crawl_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per crawl: pages, errors, table rows, kept trades and whether the cutoff was reached."""
     pages = listing_pages(spark, tables_dir)
-    extracted = extracted_rows(spark, spread(pages))
+    extracted = extracted_rows(spark, pages)
     return G.crawl_summary(pages.drop("html"), extracted)
 
 
-def land_batches(kept_raw: DataFrame, extracted: DataFrame, root: str,
+def land_batches(kept_raw: DataFrame, pages: DataFrame, root: str,
                  days: int = G.LOOKBACK_DAYS) -> None:
     """Write the kept rows of the latest crawl of each day as one JSON-lines batch.
 
-    Batches are named ``trades_<as_of>_<cutoff>``; writing a day again replaces its batch.
+    Batches are named ``trades_<as_of>_<cutoff>``; writing a day again replaces its batch, also
+    when its latest crawl kept nothing: the batch is then empty.
     """
-    latest = G.latest_crawls(extracted).select("crawl_id")
-    crawl_days = extracted.select("crawl_id", "as_of").distinct()
-    rows = (
-        kept_raw.join(latest, "crawl_id", "left_semi")
-        .join(crawl_days, "crawl_id")
-        .select(*RAW_COLUMNS, G.batch_label("as_of", days).alias("batch"))
-    )
-    write_raw_batches(rows, root)
+    latest = G.latest_crawls(pages).select("crawl_id", G.batch_label("as_of", days).alias("batch"))
+    write_raw_batches(kept_raw.join(latest, "crawl_id").select(*RAW_COLUMNS, "batch"), root)
+    # One short row per crawled day without a kept row.
+    for row in latest.join(kept_raw.select("crawl_id").distinct(), "crawl_id", "left_anti").collect():
+        write_empty_batch(kept_raw.sparkSession, root, row["batch"])
 
 
 def ingest_pages(spark: SparkSession, pages: DataFrame, batches_root: str,
@@ -86,7 +79,7 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, batches_root: str,
     kept = G.to_raw_trades(G.kept_rows(G.with_published(extracted, days)))
     kept.write.parquet(f"{work}/kept")
     kept = spark.read.parquet(f"{work}/kept")
-    land_batches(kept, extracted, batches_root, days)
+    land_batches(kept, pages, batches_root, days)
     return kept
 
 
@@ -95,14 +88,14 @@ def ingest_listing_pages(spark: SparkSession, tables_dir: str,
     """Stored listing pages to kept raw trades, landed as one JSON-lines batch per crawl day."""
     work = fresh_dir(spark, "ingest")
     root = batches_root or f"{work}/batches"
-    return ingest_pages(spark, _pages(spark, tables_dir), root, work=work)
+    return ingest_pages(spark, listing_pages(spark, tables_dir), root, work=work)
 
 
 def crawl_to_state_activity(spark: SparkSession, tables_dir: str,
                             table: str = f"{DATABASE}.trades_from_pages") -> DataFrame:
     """Pages to the state report: extract with the cutoff, land, clean, publish, count."""
     work = fresh_dir(spark, "crawl_to_state")
-    kept = ingest_pages(spark, _pages(spark, tables_dir), f"{work}/batches", work=work)
+    kept = ingest_pages(spark, listing_pages(spark, tables_dir), f"{work}/batches", work=work)
     published = publish_table(spark, clean_trades(kept.select(*RAW_COLUMNS)), table, f"{work}/cleaned")
     return A.activity_by_state(published)
 

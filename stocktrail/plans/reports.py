@@ -10,7 +10,7 @@ from stocktrail.operators import issuers as I
 from stocktrail.operators import politicians as P
 from stocktrail.operators import tickers as TK
 from stocktrail.operators import weekly as W
-from stocktrail.sources.tables import trades_cleaned
+from stocktrail.sources.tables import read_table, trades_cleaned
 
 
 def activity_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -495,3 +495,18 @@ SELECT politician, issuer_name, count(*) AS trades,
 FROM r GROUP BY 1, 2
 HAVING sum(CASE WHEN near_earlier OR k > 1 THEN 1 ELSE 0 END) > 0
 """
+
+
+def issuer_sector_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades per issuer sector and trade week."""
+    return I.issuer_sector_activity(trades_cleaned(spark, tables_dir),
+                                    read_table(spark, tables_dir, "issuer_sectors"))
+
+
+ISSUER_SECTOR_ACTIVITY_SQL = """
+WITH latest AS (
+  SELECT issuer_ticker, sector FROM issuer_sectors
+  QUALIFY row_number() OVER (PARTITION BY issuer_ticker ORDER BY classified_on DESC, entry_id DESC) = 1)
+SELECT sector, CAST(date_trunc('week', traded_date) AS DATE) AS trade_week_start, count(*) AS count
+FROM trades_cleaned LEFT JOIN latest USING (issuer_ticker) GROUP BY 1, 2
+"""

@@ -17,14 +17,15 @@ from stocktrail.schemas import CLEANED_COMMENTS, CLEANED_SCHEMA
 DATABASE = "disclosures"
 
 
-def write_partitioned(df: DataFrame, path: str, by: str = "state") -> None:
+def write_partitioned(df: DataFrame, path: str, by: str = "state", rebalance: bool = True) -> None:
     """Replace everything under ``path`` with ``df`` as Parquet, one folder per ``by`` value.
 
     The rebalance hint lets adaptive execution split a large state over several tasks and
     merge small ones, so file sizes stay even when one state holds a large share of rows.
+    Rows that are already dealt out that way can skip it.
     """
     (
-        df.hint("rebalance", by)
+        (df.hint("rebalance", by) if rebalance else df)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(by)
@@ -101,16 +102,18 @@ def publish_table(
     by: str = "state",
     schema: T.StructType = CLEANED_SCHEMA,
     comments: dict[str, str] = CLEANED_COMMENTS,
+    rebalance: bool = True,
 ) -> DataFrame:
     """Overwrite ``path`` with ``df`` partitioned by ``by``, declare ``name``, sync partitions.
 
-    ``schema`` declares the table's columns (the cleaned table by default). Returns the
-    published table read back by its name.
+    ``schema`` declares the table's columns (the cleaned table by default). Returns the rows
+    published at ``path``: the name serves other readers and follows later runs, which may
+    publish elsewhere.
     """
-    write_partitioned(df, path, by)
+    write_partitioned(df, path, by, rebalance)
     register_table(spark, name, path, schema=schema, partition_by=by, comments=comments)
     recover_partitions(spark, name)
-    return spark.table(name)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def write_raw_batches(raw: DataFrame, root: str, label_col: str = "batch") -> None:
@@ -129,6 +132,11 @@ def write_raw_batches(raw: DataFrame, root: str, label_col: str = "batch") -> No
     )
 
 
+def write_empty_batch(spark: SparkSession, root: str, label: str, label_col: str = "batch") -> None:
+    """Replace the batch ``label`` by one without rows, which a dynamic overwrite cannot do."""
+    spark.range(0).selectExpr("'' AS politician").write.mode("overwrite").json(f"{root}/{label_col}={label}")
+
+
 def scan_raw_batches(spark: SparkSession, root: str) -> DataFrame:
     """All raw batches under ``root`` with the fixed 13-string schema (never inferred)."""
     from stocktrail.schemas import RAW_COLUMNS, RAW_SCHEMA

@@ -48,11 +48,20 @@ def test_quantiles_within_rank_error(spark, request, folder):
             assert positions and min(abs(p - target) for p in positions) <= 0.01 * n
 
 
-def test_heavy_hitters_match_exact_counts(spark, sf01):
-    assert_same_bag(AN.heavy_hitter_tickers(spark, sf01), sf01, AN.HEAVY_HITTER_TICKERS_SQL)
+@pytest.mark.parametrize("share", [0.002, 0.01, 0.04])
+def test_heavy_hitters_stay_within_their_band(spark, sf01, share):
+    from stocktrail.sources.tables import trades_cleaned
+
+    df = trades_cleaned(spark, sf01)
+    exact = {r.issuer_ticker: r["count"] for r in df.groupBy("issuer_ticker").count().collect()}
+    total = sum(exact.values())
+    got = {r.issuer_ticker: r["count"] for r in AN.heavy_hitter_tickers(spark, sf01, share).collect()}
+    assert {t for t, n in exact.items() if t is not None and n >= share * total} <= set(got)
+    for ticker, count in got.items():
+        assert exact[ticker] >= (share - 0.001) * total
+        assert abs(exact[ticker] - count) <= 0.001 * total
 
 
-@pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_co_trading_pairs_match_sql(spark, request, folder):
     tables = request.getfixturevalue(folder)
     assert_same_bag(AN.co_trading_pairs(spark, tables), tables, AN.CO_TRADING_PAIRS_SQL)
@@ -99,14 +108,15 @@ def test_cotrading_groups_match_union_find(spark, sf01, min_shared):
 
 
 def test_connected_components_on_a_chain(spark):
-    from stocktrail.operators.cotrading import connected_components
+    from stocktrail.operators.components import connected_components
     from stocktrail.session import fresh_dir
 
-    # A long chain and a separate pair: labels must reach across the whole chain.
-    chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(40)] + [("x", "y")]
+    # A long chain whose smallest node is its last, and a separate pair.
+    names = [f"n{i:03d}" for i in range(1, 500)] + ["n000"]
+    chain = list(zip(names, names[1:])) + [("x", "y")]
     edges = spark.createDataFrame(chain, "src string, dst string")
     labels = {r.node: r.label for r in connected_components(spark, edges, fresh_dir(spark, "chain")).collect()}
-    assert all(labels[f"n{i:03d}"] == "n000" for i in range(41))
+    assert all(labels[f"n{i:03d}"] == "n000" for i in range(500))
     assert labels["x"] == labels["y"] == "x"
 
 
