@@ -7,6 +7,8 @@ where the weight of a document is its quality. Only DataFrame operations are use
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,8 +57,8 @@ def mix(docs: DataFrame, seed: int = 17) -> DataFrame:
     empty text has size 0 and is never taken. Keys depend only on the seed, id and size, so
     reruns agree; rows equal in all three are interchangeable.
 
-    No source is sorted in one task: keys fall into about ``sqrt(n)`` ranges per source, word sums
-    of ranges give every range its place in the budget, and only ranges are sorted.
+    No source is sorted in one task: keys fall into about ``sqrt(n)`` ranges, of which each source
+    has its own; word sums give every range its place in the budget, and only ranges are sorted.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     draw = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("size"))
@@ -69,11 +71,10 @@ def mix(docs: DataFrame, seed: int = 17) -> DataFrame:
         "mix-keys")
 
     sources = keyed.groupBy("source_key").agg(
-        F.first("source").alias("source"), F.sum("size").alias("source_size"),
-        F.ceil(F.sqrt(F.count(F.lit(1)))).alias("ranges"))
-    targets = source_targets(sources.select("source_key", "source", "source_size"))
-    ranged = keyed.join(sources.select("source_key", "ranges"), "source_key").withColumn(
-        "range", F.floor((1 - F.col("draw")) * F.col("ranges")))
+        F.first("source").alias("source"), F.sum("size").alias("source_size"))
+    targets = source_targets(sources)
+    ranges = math.isqrt(keyed.count()) + 1
+    ranged = keyed.withColumn("range", F.floor((1 - F.col("draw")) * ranges))
 
     order = Window.partitionBy("source_key").orderBy("range")
     starts = (
