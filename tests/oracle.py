@@ -6,7 +6,7 @@ import datetime as dt
 import math
 import os
 
-TABLES = ("trades_raw", "trades_cleaned", "landed_lines", "listing_pages")
+TABLES = ("trades_raw", "trades_cleaned", "landed_lines", "listing_pages", "issuer_sectors")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> list[tuple]:

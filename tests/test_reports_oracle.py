@@ -43,6 +43,7 @@ PAIRS = [
     (R.traded_amount_by_politician, R.TRADED_AMOUNT_BY_POLITICIAN_SQL),
     (R.late_filing_share_by_week, R.LATE_FILING_SHARE_BY_WEEK_SQL),
     (R.repeat_issuer_trades, R.REPEAT_ISSUER_TRADES_SQL),
+    (R.issuer_sector_activity, R.ISSUER_SECTOR_ACTIVITY_SQL),
 ]
 
 
