@@ -3,7 +3,7 @@
 A byte goes if it lies in a string of 50 bytes that also starts in a document with a smaller id.
 Sorting all suffixes of a corpus would move every byte fifty times, so suffixes are first sifted:
 
-1. Each 50-byte string is filed under the smallest of its 24-byte grams (by hash). Neighbouring
+1. Each 50-byte string is filed under the smallest of its 20-byte grams (by hash). Neighbouring
    strings mostly share it, so a document becomes a list of short stretches, each with one gram.
    Equal strings share their gram, so stretches whose gram no other document has are done.
 2. The other stretches travel, with their text, to where their gram is gathered. There their
@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 from stocktrail.llm.common import map_texts, stored
 
 LENGTH = 50
-GRAM = 24
+GRAM = 20
 WINDOW = LENGTH - GRAM + 1
+# Where the last 8-byte word of a gram starts.
+LAST = GRAM - 8
 # Texts are worked on together up to this many bytes.
 PIECE_BYTES = 4 << 20
 
@@ -46,11 +48,11 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
 
 
 def gram_hashes(words: np.ndarray, at: np.ndarray | slice) -> np.ndarray:
-    """Hashes of the 24-byte grams that start ``at`` these bytes."""
+    """Hashes of the 20-byte grams that start ``at`` these bytes."""
     if isinstance(at, slice):
-        count = max(0, len(words) - 16)
-        return mixed(words[:count] * FACTORS[0] + words[8:8 + count] * FACTORS[1] + words[16:] * FACTORS[2])
-    return mixed(words[at] * FACTORS[0] + words[at + 8] * FACTORS[1] + words[at + 16] * FACTORS[2])
+        count = max(0, len(words) - LAST)
+        return mixed(words[:count] * FACTORS[0] + words[8:8 + count] * FACTORS[1] + words[LAST:] * FACTORS[2])
+    return mixed(words[at] * FACTORS[0] + words[at + 8] * FACTORS[1] + words[at + LAST] * FACTORS[2])
 
 
 def stretches(data: bytes, ends: np.ndarray) -> tuple[np.ndarray, ...]:
