@@ -23,6 +23,8 @@ REMEMBERED = 400_000
 SPACES = re.compile(r"[ \t\n\r]+")
 # Punctuation behind a letter is always a word of its own.
 MARKS = ".,;:!?"
+# Letters up to U+00FF: ASCII, then the accented ones.
+LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def sufficient_lookahead(merges: Iterable[tuple[str, str]]) -> int:
@@ -62,6 +64,17 @@ class Encoder:
         self.special_pattern = re.compile(
             "(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")"
         ) if self.special else None
+        self.letters = self.letter_symbols()
+
+    def letter_symbols(self) -> dict[int, str]:
+        """The symbols of each letter, or nothing if the file's rules do not keep a row of letters whole."""
+        every = "".join(filter(LETTERS.match, map(chr, range(256))))
+        alone = {ord(c): "".join(self.words(c)) for c in every}
+        return alone if self.words(every) == [every.translate(alone)] else {}
+
+    def words(self, text: str) -> list[str]:
+        """The words, as symbols, that the file's rules make of a text."""
+        return [word for word, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(text))]
 
     def merge(self, parts: list[str]) -> list[str]:
         """Apply the merges to ``parts``, lowest rank first, from left to right."""
@@ -102,14 +115,21 @@ class Encoder:
             yield from self.merge(held[:-1] + [held[-1] + self.end])
 
     def piece(self, text: str) -> list[int]:
-        """Ids of a piece of text that begins and ends at white space."""
+        """Ids of a piece of text that begins and ends at white space.
+
+        A short row of letters is one word whose symbols are known, which spares it the general rules.
+        """
+        if self.letters and len(text) <= self.lookahead and LETTERS.fullmatch(text):
+            symbols = list(text.translate(self.letters))
+            symbols[-1] += self.end
+            return [self.vocab[t] for t in self.merge(symbols)]
         parts = self.special_pattern.split(text) if self.special_pattern else [text]
         ids = []
         for n, part in enumerate(parts):
             if n % 2:
                 ids.append(self.special[part])
             elif part:
-                for word, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(part)):
+                for word in self.words(part):
                     ids += [self.vocab[t] for t in self.tokens(word)]
         return ids
 
@@ -207,7 +227,7 @@ class PieceTexts(PieceIds):
 
     def add(self, parts: list[tuple[int, str, str]]) -> tuple[int, str, str]:
         full = [p for p in parts if p[0]]
-        return sum(p[0] for p in full), " ".join(p[1] for p in full), " ".join(p[2] for p in full)
+        return sum([p[0] for p in full]), " ".join([p[1] for p in full]), " ".join([p[2] for p in full])
 
 
 def _start_digest(path: str):
