@@ -37,9 +37,13 @@ FACTORS = (0x9E3779B97F4A7C15 * np.arange(1, 15, 2, dtype=object) % (1 << 64)).a
 LOW = np.uint64(0xFFFFFFFF)
 
 
+def words_in_place(data: bytes) -> np.ndarray:
+    """A view of the 8-byte word that starts at every byte, big-endian, so that words sort like text."""
+    return np.ndarray(max(0, len(data) - 7), ">u8", data, strides=(1,))
+
+
 def word_at_each_byte(data: bytes) -> np.ndarray:
-    """The 8-byte word that starts at every byte, big-endian, so that words sort like text."""
-    return np.ndarray(max(0, len(data) - 7), ">u8", data, strides=(1,)).astype(np.uint64)
+    return words_in_place(data).astype(np.uint64)
 
 
 def mixed(hashes: np.ndarray) -> np.ndarray:
@@ -85,12 +89,15 @@ def stretches(data: bytes, ends: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def pack(start, tag, offset, run) -> np.ndarray:
-    """One integer per stretch; ``tag`` tells apart texts that share an id."""
-    return (start << 24) | (tag << 10) | (offset << 5) | run
+    """One integer per stretch; ``tag`` tells apart texts that share an id.
+
+    What stays the same within a text comes first, so that neighbouring rows compress well.
+    """
+    return (tag << 48) | (start << 10) | (offset << 5) | run
 
 
 def unpack(spans: np.ndarray) -> tuple[np.ndarray, ...]:
-    return spans >> 24, spans >> 10 & 0x3FFF, spans >> 5 & 31, spans & 31
+    return spans >> 10 & (1 << 38) - 1, spans >> 48, spans >> 5 & 31, spans & 31
 
 
 def tag_of(text: bytes) -> int:
@@ -221,10 +228,12 @@ def first_holders(data: bytes, starts: np.ndarray, doc: np.ndarray) -> np.ndarra
     a run every longer match is a neighbour, and going back over previous smaller positions ends
     at its head.
     """
-    words = word_at_each_byte(data)
-    order = np.lexsort((doc, *(words[starts + p] for p in (42, 40, 32, 24, 16, 8, 0))))
-    ranked = starts[order]
-    a, b = runs(*(words[ranked + p] for p in (0, 8, 16, 24, 32, 40, 42)))
+    # Only the words at the suffixes are copied; the text itself may be much longer.
+    words = words_in_place(data)
+    keys = [words[starts + p].astype(np.uint64) for p in (42, 40, 32, 24, 16, 8, 0)]
+    order = np.lexsort((doc, *keys))
+    # One key at a time is put in order and let go.
+    a, b = runs(*(keys.pop()[order] for _ in range(len(keys))))
     holder = np.empty(len(order), np.int64)
     holder[order] = np.repeat(doc[order][a], b - a + 1)
     return holder
