@@ -28,12 +28,60 @@ def politician_activity_summary(df: DataFrame) -> DataFrame:
 def politician_rank_by_state(df: DataFrame) -> DataFrame:
     """Every (state, politician) pair with its trades and its rank within the state.
 
-    Ties share a rank and the next rank is skipped. Counting comes first, so the window sees
-    one row per pair, not per trade.
+    Ties share a rank and the next rank is skipped. The window sees one row per state and number
+    of trades, not every politician of a state; the ranks are then joined back to the pairs.
     """
     counts = df.groupBy("state", "politician").agg(F.count(F.lit(1)).alias("trades"))
-    order = Window.partitionBy("state").orderBy(F.desc("trades"))
-    return counts.withColumn("rank", F.rank().over(order).cast("int"))
+    ahead = Window.partitionBy("place").orderBy(F.desc("n_trades"))
+    ranks = (
+        counts.groupBy(F.col("state").alias("place"), F.col("trades").alias("n_trades"))
+        .agg(F.count(F.lit(1)).alias("pairs"))
+        .withColumn("rank", (F.sum("pairs").over(ahead) - F.col("pairs") + 1).cast("int"))
+    )
+    same = F.col("state").eqNullSafe(F.col("place")) & (F.col("trades") == F.col("n_trades"))
+    return counts.join(ranks, same).select("state", "politician", "trades", "rank")
+
+
+def holding_periods(df: DataFrame) -> DataFrame:
+    """One row per buy with the later sell that closed it, if any, and how long it was held.
+
+    Trades of a politician in an issuer are taken by day, on one day buys before sells and lower
+    prices first (NULL last). Each sell closes the oldest open buy; a sell that finds none has no
+    effect. Let the balance be buys less sells up to a trade. Sells without effect are those that
+    take the balance to a new low below zero, so a running minimum counts them, and the n-th sell
+    with effect closes the n-th buy: an equi-join on that number, without a loop over trades.
+    """
+    pair = ["politician", "issuer_name"]
+    sells = F.col("type") == "sell"
+    trades = (
+        df.where(F.col("type").isin("buy", "sell") & F.col("traded_date").isNotNull())
+        .dropna(subset=pair)
+        .select(*pair, "traded_date", "price", sells.alias("sells"))
+    )
+    # Trades that tie in this order are equal, so either may come first.
+    so_far = (
+        Window.partitionBy(*pair)
+        .orderBy("traded_date", "sells", F.asc_nulls_last("price"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    step = F.when(F.col("sells"), -1).otherwise(1)
+    counted = (
+        trades.withColumn("balance", F.sum(step).over(so_far))
+        .withColumn("unmatched", F.greatest(F.lit(0), -F.min("balance").over(so_far)))
+        .withColumn("before", F.coalesce(F.lag("unmatched").over(
+            Window.partitionBy(*pair).orderBy("traded_date", "sells", F.asc_nulls_last("price"))), F.lit(0)))
+        .withColumn("nth", F.count_if(F.col("sells") == F.lit(False)).over(so_far))
+        .withColumn("nth", F.when(F.col("sells"), F.col("nth") - F.col("balance") - F.col("unmatched"))
+                    .otherwise(F.col("nth")))
+    )
+    bought = counted.where(~F.col("sells")).select(
+        *pair, "nth", F.col("traded_date").alias("bought_on"), F.col("price").alias("buy_price"))
+    sold = counted.where(F.col("sells") & (F.col("unmatched") == F.col("before"))).select(
+        *pair, "nth", F.col("traded_date").alias("sold_on"), F.col("price").alias("sell_price"))
+    ratio = F.col("sell_price").cast("double") / F.nullif(F.col("buy_price").cast("double"), F.lit(0.0))
+    return bought.join(sold, [*pair, "nth"], "left").select(
+        *pair, "bought_on", "buy_price", "sold_on", "sell_price",
+        F.datediff("sold_on", "bought_on").alias("days_held"), ratio.alias("price_ratio"))
 
 
 def politician_attribute_conflicts(df: DataFrame) -> DataFrame:

@@ -497,6 +497,11 @@ HAVING sum(CASE WHEN near_earlier OR k > 1 THEN 1 ELSE 0 END) > 0
 """
 
 
+def holding_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every buy with the sell that closed it, the days held and the price change."""
+    return P.holding_periods(trades_cleaned(spark, tables_dir))
+
+
 def issuer_sector_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trades per issuer sector and trade week."""
     return I.issuer_sector_activity(trades_cleaned(spark, tables_dir),

@@ -3,9 +3,10 @@
 A small per-page helper for the Spark extraction in :mod:`stocktrail.sources.listing`. It uses
 the standard library's ``html.parser`` and these selector rules:
 
-* a wanted class with spaces matches an element whose class list, split on white space, is
-  exactly that list; a single-word class matches any element carrying that class token
-  ('q-field' does not match 'q-fieldset');
+* the wanted table is the first whose class attribute is exactly the wanted text;
+* inside it, a wanted class with spaces matches an element whose class list, split on white
+  space, is exactly that list; a single-word class matches any element carrying that class
+  token ('q-field' does not match 'q-fieldset');
 * tags inside ``<script>``, ``<style>`` and comments are not elements;
 * void tags such as ``<br>`` never open a nesting level, and an end tag closes the most recent
   open element of its name (an unmatched end tag is ignored);
@@ -112,7 +113,7 @@ class _TableParser(HTMLParser):
     def handle_starttag(self, tag, attrs):
         classes = _class_tokens(attrs)
         if self.table is None:
-            if tag == "table" and class_matches(classes, self.table_class):
+            if tag == "table" and dict(attrs).get("class") == self.table_class:
                 self.table = Element(tag, classes)
                 self.table_level = len(self.stack)
                 self.stack.append((tag, self.table))

@@ -50,9 +50,9 @@ def test_reads_the_fields_of_a_row():
         page(before='<table class="q-table stats-table"><tbody><tr><td>x</td></tr></tbody></table>'),
         page(before="<script>var t='<table class=\"q-table trades-table\"><tbody><tr><td>a</td></tr></tbody></table>';</script>"),
         page(before='<!-- <table class="q-table trades-table"><tbody><tr><td>a</td></tr></tbody></table> -->'),
-        page(table='<table class="q-table   trades-table">{rows}</table>'.replace("{rows}", "<tbody>{rows}</tbody>")),
+        page(before='<table class="q-table   trades-table"><tbody><tr><td>x</td></tr></tbody></table>'),
     ],
-    ids=["tenth-cell", "other-table-first", "table-in-script", "table-in-comment", "spaced-class"],
+    ids=["tenth-cell", "other-table-first", "table-in-script", "table-in-comment", "spaced-class-first"],
 )
 def test_variants_give_the_same_record(html):
     (row,) = read_page(html)
