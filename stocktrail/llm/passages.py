@@ -178,7 +178,7 @@ def repeated_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         shared = (doc[order[a]] != doc[order[b]]) | (np.maximum.reduceat(state[order], a) == SETTLED)
         keep[order] = np.repeat(shared, b - a + 1)
     found = np.flatnonzero(keep)
-    found = found[np.argsort(doc[found], kind="stable")]
+    found = found[np.lexsort((span[found], doc[found]))]
     yield _batch(doc_id=doc[found], span=span[found])
 
 
@@ -266,7 +266,10 @@ def copied_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     own = np.zeros(len(size), np.int64)
     np.bitwise_or.at(own, segment[copied], np.int64(1) << inner[copied])
     mask = np.where((size[which] == 0) | (doc != earliest[which]), full, own[which])
-    yield _batch(doc_id=doc[mask != 0], span=span[mask != 0], mask=mask[mask != 0])
+    # In document order the rows take less room.
+    found = np.flatnonzero(mask)
+    found = found[np.lexsort((span[found], doc[found]))]
+    yield _batch(doc_id=doc[found], span=span[found], mask=mask[found])
 
 
 def _remove():
