@@ -11,7 +11,8 @@ import codecs
 import hashlib
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import repeat
 
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -20,13 +21,17 @@ from stocktrail.llm.common import map_texts
 
 # Pieces between white space repeat; this many are remembered per task.
 REMEMBERED = 400_000
-SPACES = re.compile(r"[ \t\n\r]+")
 # Punctuation behind a letter is always a word of its own.
 MARKS = ".,;:!?"
 # Letters up to U+00FF: ASCII, then the accented ones.
 LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
+def between_spaces(text: str | None) -> list[str]:
+    """The pieces of a text (null: none) between white space, some of them empty."""
+    return (text or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+
+
 def sufficient_lookahead(merges: Iterable[tuple[str, str]]) -> int:
     """How many symbols behind the end of the input a later symbol can still change a token.
 
@@ -79,7 +84,7 @@ class Encoder:
     def merge(self, parts: list[str]) -> list[str]:
         """Apply the merges to ``parts``, lowest rank first, from left to right."""
         rank_of, none = self.ranks.get, len(self.ranks)
-        ranks = [rank_of(pair, none) for pair in zip(parts, parts[1:])]
+        ranks = list(map(rank_of, zip(parts, parts[1:]), repeat(none)))
         while ranks:
             best = min(ranks)
             if best == none:
@@ -135,7 +140,7 @@ class Encoder:
 
     def encode(self, text: str | None) -> Iterator[int]:
         """Ids of a whole text (null: none), piece by piece."""
-        for piece in SPACES.split(text or ""):
+        for piece in between_spaces(text):
             if piece:
                 yield from self.piece(piece)
 
@@ -150,7 +155,13 @@ class TokenText:
         self.names, self.gap = names, ""
 
     def feed(self, token: int) -> str:
-        text, self.gap = self.gap + self.names[token], " "
+        return self.feed_all((token,))
+
+    def feed_all(self, tokens: Sequence[int]) -> str:
+        """The text of several ids at once."""
+        if not tokens:
+            return ""
+        text, self.gap = self.gap + " ".join([self.names[t] for t in tokens]), " "
         return text
 
 
@@ -192,16 +203,19 @@ def remembering(encode):
 
     def find(piece: str):
         parts = split_marks(piece)
-        found = encode(piece) if parts == [piece] else [seen.get(p) or find(p) for p in parts]
-        if parts != [piece]:
-            found = encode.add(found)
+        if parts == [piece]:
+            found = encode(piece)
+        elif len(parts) == 1:
+            found = seen.get(parts[0]) or find(parts[0])
+        else:
+            found = encode.add([seen.get(p) or find(p) for p in parts])
         if len(seen) >= REMEMBERED:
             seen.clear()
         if len(piece) <= 64:
             seen[piece] = found
         return found
 
-    return lambda text: [seen.get(p) or find(p) for p in SPACES.split(text or "") if p]
+    return lambda text: [seen.get(p) or find(p) for p in between_spaces(text) if p]
 
 
 class PieceIds:
@@ -222,8 +236,7 @@ class PieceTexts(PieceIds):
 
     def __call__(self, piece: str) -> tuple[int, str, str]:
         ids = self.encoder.piece(piece)
-        decoder = TokenText(self.encoder.names)
-        return len(ids), " ".join(map(str, ids)), "".join(map(decoder.feed, ids))
+        return len(ids), " ".join(map(str, ids)), TokenText(self.encoder.names).feed_all(ids)
 
     def add(self, parts: list[tuple[int, str, str]]) -> tuple[int, str, str]:
         full = [p for p in parts if p[0]]
