@@ -13,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from stocktrail.plans import analytics, cleaning, crawl, landing, reports
+from stocktrail.plans import analytics, cleaning, crawl, dashboard, landing, reports
 
-_MODULES = (reports, analytics, cleaning, landing, crawl)
+_MODULES = (reports, analytics, cleaning, landing, crawl, dashboard)
 
 
 def jobs() -> dict:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocktrail.operators import quality as Q
 from stocktrail.operators.cleaning import clean_trades as clean
+from stocktrail.operators.reconcile import reconciled_trades as reconcile
 from stocktrail.schemas import conform_schema
 from stocktrail.session import fresh_dir
 from stocktrail.sources.lake import DATABASE, publish_table
@@ -63,6 +64,11 @@ def publish_cleaned_table(spark: SparkSession, tables_dir: str,
     return publish_table(spark, df, table, path or fresh_dir(spark, "trades_published"))
 
 
+def reconciled_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned table with one spelling for each politician and issuer."""
+    return reconcile(trades_cleaned(spark, tables_dir))
+
+
 def cleaning_null_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per state, the NULLs that cleaning leaves in each derived column."""
     return Q.cleaning_null_report(trades_raw(spark, tables_dir))
@@ -210,6 +216,24 @@ PUBLISH_CLEANED_TABLE_SQL = """
 SELECT * REPLACE (CASE WHEN state = '' THEN NULL ELSE state END AS state) FROM trades_cleaned
 """
 
+RECONCILED_TRADES_SQL = r"""
+WITH spaced AS (
+    SELECT *, nullif(trim(regexp_replace(politician,
+        '[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+', ' ', 'g')), '') AS name
+    FROM trades_cleaned),
+spellings AS (
+    SELECT issuer_ticker, issuer_name, row_number() OVER (
+        PARTITION BY issuer_ticker ORDER BY count(*) DESC, issuer_name) AS place
+    FROM trades_cleaned WHERE issuer_ticker IS NOT NULL AND issuer_name IS NOT NULL
+    GROUP BY issuer_ticker, issuer_name)
+SELECT name AS politician, party, chamber,
+       CASE WHEN s.issuer_ticker IS NULL THEN s.issuer_name ELSE p.issuer_name END AS issuer_name,
+       s.issuer_ticker, published_date, traded_date, filed_after, owner, type, size, price,
+       string_split(name, ' ')[1] AS politician_first_name,
+       string_split(name, ' ')[2] AS politician_last_name, state
+FROM spaced s LEFT JOIN spellings p ON s.issuer_ticker = p.issuer_ticker AND p.place = 1
+"""
+
 
 def cleaned_sql_over(source_sql: str, keep: tuple[str, ...] = ()) -> str:
     """The cleaning rules in DuckDB SQL over any source with the 13 raw columns."""

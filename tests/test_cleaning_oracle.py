@@ -11,6 +11,7 @@ PAIRS = [
     (C.clean_trades, C.CLEAN_TRADES_SQL),
     (C.clean_trades_repaired, C.CLEAN_TRADES_REPAIRED_SQL),
     (C.publish_cleaned_table, C.PUBLISH_CLEANED_TABLE_SQL),
+    (C.reconciled_trades, C.RECONCILED_TRADES_SQL),
     (C.cleaning_null_report, C.CLEANING_NULL_REPORT_SQL),
     (C.raw_value_profile, C.RAW_VALUE_PROFILE_SQL),
     (C.duplicate_trade_rows, C.DUPLICATE_TRADE_ROWS_SQL),
