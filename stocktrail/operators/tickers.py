@@ -69,13 +69,13 @@ def ticker_histogram(df: DataFrame, ticker=DEFAULT_TICKER, bin_days: int = 7) ->
     )
 
 
-def busiest_ticker(df: DataFrame) -> Column:
-    """The non-NULL ticker with the most rows (ties by name), as a scalar subquery."""
+def default_ticker(df: DataFrame) -> Column:
+    """:data:`DEFAULT_TICKER` if the table has it, else the ticker with the most rows, ties by name."""
     return (
         df.where(F.col("issuer_ticker").isNotNull())
         .groupBy("issuer_ticker")
         .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.desc("n"), F.asc("issuer_ticker"))
+        .orderBy(F.col("issuer_ticker") != DEFAULT_TICKER, F.desc("n"), "issuer_ticker")
         .limit(1)
         .select("issuer_ticker")
         .scalar()

@@ -228,27 +228,27 @@ DISTINCT_TICKERS_SQL = """
 SELECT DISTINCT issuer_ticker AS ticker FROM trades_cleaned ORDER BY ticker NULLS FIRST
 """
 
-# The ticker that the per-ticker jobs show when none is given: the busiest non-NULL ticker.
-_BUSIEST_TICKER_SQL = """(SELECT issuer_ticker FROM trades_cleaned WHERE issuer_ticker IS NOT NULL
-  GROUP BY issuer_ticker ORDER BY count(*) DESC, issuer_ticker LIMIT 1)"""
+# The ticker that the per-ticker jobs show when none is given.
+_DEFAULT_TICKER_SQL = """(SELECT issuer_ticker FROM trades_cleaned WHERE issuer_ticker IS NOT NULL
+  GROUP BY issuer_ticker ORDER BY issuer_ticker <> 'AAPL:US', count(*) DESC, issuer_ticker LIMIT 1)"""
 
 
-def _ticker_or_busiest(df: DataFrame, ticker):
-    return TK.busiest_ticker(df) if ticker is None else ticker
+def _ticker_or_default(df: DataFrame, ticker):
+    return TK.default_ticker(df) if ticker is None else ticker
 
 
 def ticker_daily_activity(spark: SparkSession, tables_dir: str, ticker=None) -> DataFrame:
     """One ticker's trades per trade day and type, newest day first.
 
-    Without ``ticker`` the busiest ticker of the table is shown.
+    Without ``ticker`` the dashboard's default is shown, or the busiest ticker if the table lacks it.
     """
     df = trades_cleaned(spark, tables_dir)
-    return TK.ticker_daily_activity(df, _ticker_or_busiest(df, ticker))
+    return TK.ticker_daily_activity(df, _ticker_or_default(df, ticker))
 
 
 TICKER_DAILY_ACTIVITY_SQL = f"""
 SELECT traded_date, type, count(*) AS count FROM trades_cleaned
-WHERE issuer_ticker = {_BUSIEST_TICKER_SQL}
+WHERE issuer_ticker = {_DEFAULT_TICKER_SQL}
 GROUP BY 1, 2 ORDER BY 1 DESC NULLS LAST
 """
 
@@ -265,16 +265,16 @@ WHERE issuer_ticker IS NOT NULL GROUP BY 1, 2, 3
 
 
 def ticker_daily_buy_sell_series(spark: SparkSession, tables_dir: str, ticker=None) -> DataFrame:
-    """One ticker's daily buy and sell counts as two series (busiest ticker by default)."""
+    """One ticker's daily buy and sell counts as two series."""
     df = trades_cleaned(spark, tables_dir)
-    return TK.ticker_daily_buy_sell_series(df, _ticker_or_busiest(df, ticker))
+    return TK.ticker_daily_buy_sell_series(df, _ticker_or_default(df, ticker))
 
 
 TICKER_DAILY_BUY_SELL_SERIES_SQL = f"""
 SELECT traded_date, CAST(sum(CASE WHEN type = 'buy' THEN 1 END) AS BIGINT) AS buy,
        CAST(sum(CASE WHEN type = 'sell' THEN 1 END) AS BIGINT) AS sell
 FROM trades_cleaned
-WHERE issuer_ticker = {_BUSIEST_TICKER_SQL} AND type IN ('buy', 'sell')
+WHERE issuer_ticker = {_DEFAULT_TICKER_SQL} AND type IN ('buy', 'sell')
 GROUP BY 1
 """
 
@@ -282,9 +282,9 @@ GROUP BY 1
 def ticker_histogram(
     spark: SparkSession, tables_dir: str, ticker=None, bin_days: int = 7
 ) -> DataFrame:
-    """One ticker's dated buys and sells in fixed-width day bins (busiest ticker by default)."""
+    """One ticker's dated buys and sells in fixed-width day bins."""
     df = trades_cleaned(spark, tables_dir)
-    return TK.ticker_histogram(df, _ticker_or_busiest(df, ticker), bin_days)
+    return TK.ticker_histogram(df, _ticker_or_default(df, ticker), bin_days)
 
 
 TICKER_HISTOGRAM_SQL = f"""
@@ -292,7 +292,7 @@ SELECT CAST(traded_date - CAST((((traded_date - DATE '1970-01-05') % 7) + 7) % 7
          AS bin_start,
        type, count(DISTINCT traded_date) AS active_days, count(*) AS trade_count
 FROM trades_cleaned
-WHERE issuer_ticker = {_BUSIEST_TICKER_SQL} AND type IN ('buy', 'sell') AND traded_date IS NOT NULL
+WHERE issuer_ticker = {_DEFAULT_TICKER_SQL} AND type IN ('buy', 'sell') AND traded_date IS NOT NULL
 GROUP BY 1, 2
 """
 

@@ -70,3 +70,10 @@ def test_top_issuers_with_a_null_name(cleaned):
     assert rows(I.top_issuer_breakdown(cleaned, 2)) == [("Acme Corp", "buy", 3), ("Acme Corp", "sell", 1)]
     repaired = [tuple(r) for r in I.top_issuers(cleaned, 2, repair=True).collect()]
     assert repaired == [("Acme Corp", 4), ("Birch & Co", 1)]
+
+
+def test_default_ticker_gives_way_only_where_it_is_missing(spark):
+    # Made-up tickers: the default is rarer than another one, then absent.
+    trades = spark.createDataFrame([("B:US",), ("B:US",), ("A:US",), ("A:US",), (None,), ("AAPL:US",)], "issuer_ticker string")
+    for table, ticker in ((trades, "AAPL:US"), (trades.where("issuer_ticker <> 'AAPL:US'"), "A:US")):
+        assert {r[0] for r in TK.filter_ticker(table, TK.default_ticker(table)).collect()} == {ticker}
