@@ -205,6 +205,17 @@ def test_main_text(spark):
     assert got[2] == got[3] == "" and 4 in got
 
 
+def test_icons_and_custom_elements_do_not_cut_a_page(spark):
+    # Made-up page; each of these stands above its article.
+    above = ["<svg-icon name='x'></svg-icon>", "<title-bar></title-bar>", "<select-menu></select-menu>",
+             "<svg class='a>b' />", "<svg/>", "<svg viewBox='0 0 1 1'><title>Icon</title><path d='M0'/></svg>"]
+    body = "<article><h1>The headline</h1><p>This paragraph is the text that readers came for.</p></article>"
+    pages = [(i, f"<html><body>{top}{body}<svg><text>Icon</text></svg></body></html>") for i, top in enumerate(above)]
+    got = main_text.extract_texts(spark.createDataFrame(pages, "page_id int, html string"), ["page_id"]).collect()
+    assert {r.page_id: r.text for r in got} == dict.fromkeys(
+        range(len(above)), "The headline This paragraph is the text that readers came for.")
+
+
 def test_languages_and_switches(spark, none):
     parts = {"en": "the then there with other water weather".split(), "de": "der schule schön nicht über straße".split()}
     rng = random.Random(1)
