@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,29 @@ EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?"
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+IBAN_START = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}(?= ?[A-Z0-9]{4})")
 LOCAL_PHONE = re.compile(r"(?<![\w+.,/-])\(?0[0-9][0-9() ./-]{5,14}[0-9](?![\w.,/-]?[0-9])")
 
+# Characters of an account number without spaces, and the countries that have them so long.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_shape(length: int) -> re.Pattern:
+    groups, rest = divmod(length - 4, 4)
+    tail = f" ?[A-Z0-9]{{{rest}}}" if rest else ""
+    return re.compile(rf"[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{groups}}}{tail}(?![A-Za-z0-9])")
+
+
+IBAN_SHAPES = {code: _iban_shape(n) for n, codes in IBAN_COUNTRIES.items() for code in codes.split()}
+# For codes without a known length.
+ANY_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = BASE_KINDS + ("iban", "local_phone")
 
@@ -43,6 +64,20 @@ def mod97_valid(iban: str) -> bool:
     return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
+def account_numbers(text: str) -> Iterator[re.Match]:
+    """Valid account numbers, each as long as its country has them, whatever follows.
+
+    The search goes on behind a valid number, and behind the first four characters of any other.
+    """
+    behind = 0
+    for start in IBAN_START.finditer(text):
+        if start.start() >= behind:
+            found = IBAN_SHAPES.get(start[1], ANY_IBAN).match(text, start.start())
+            if found and mod97_valid(found[0]):
+                behind = found.end()
+                yield found
+
+
 def context_score(text: str, start: int, end: int, prior: float) -> float:
     """The prior, raised by words that name such data nearby and lowered by others."""
     near = text[max(0, start - CONTEXT_CHARS):start] + " " + text[end:end + CONTEXT_CHARS]
@@ -74,9 +109,9 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
             if 8 <= sum(c.isdigit() for c in m[0]) <= 15:
                 spans.append(("phone", *m.span()))
     taken = [(s, e) for _, s, e in spans]
-    for kind, pattern, valid in (("iban", IBAN, mod97_valid), ("local_phone", LOCAL_PHONE, None)):
-        for m in pattern.finditer(text):
-            if valid and not valid(m[0]) or any(s < m.end() and m.start() < e for s, e in taken):
+    for kind, matches in (("iban", account_numbers(text)), ("local_phone", LOCAL_PHONE.finditer(text))):
+        for m in matches:
+            if any(s < m.end() and m.start() < e for s, e in taken):
                 continue
             if context_score(text, *m.span(), PRIOR[kind]) >= THRESHOLD:
                 spans.append((kind, *m.span()))

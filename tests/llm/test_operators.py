@@ -150,6 +150,20 @@ def test_personal_data(docs, none, spark):
     assert personal_data.personal_data_report(none).count() == 0
 
 
+def test_account_numbers_end_where_their_country_says():
+    # Account numbers from public format examples, in made-up surroundings.
+    numbers = ["ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "AT611904300234573201", "DE89 3704 0044 0532 0130 00",
+               "SE45 5000 0000 0583 9825 7466", "PL61 1090 1014 0000 0712 1981 2874", "NO93 8601 1117 947"]
+    for number in numbers:
+        for after in ("", " BIC", " EUR 50", " 2024", " BANK AG", ", thanks", " " + numbers[0]):
+            for before in ("IBAN ", "NR12 3456 7890 "):
+                text = before + number + after
+                found = [text[a:b] for kind, a, b in personal_data.find_spans(text) if kind == "iban"]
+                assert found == [number] + [numbers[0]] * after.endswith(numbers[0]), text
+    wrong = personal_data.find_spans("IBAN ES91 2100 0418 4502 0005 1333 BIC")
+    assert "iban" not in [kind for kind, *_ in wrong]
+
+
 def test_mix_meets_its_targets(docs, none, rows):
     got = mixing.mix(docs).collect()
     assert sorted(got) == sorted(mixing.mix(docs.repartition(5)).collect()) and len(got) == len(rows)
