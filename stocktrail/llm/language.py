@@ -7,8 +7,10 @@ described by their affixes, letter trigrams and the word itself, with learned tr
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
+from collections import defaultdict
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -123,8 +125,21 @@ def fit(snippets: list[tuple[list[str], int]], labels: int, steps: int = 40) ->
     return weights, transition
 
 
+def even_shares(sizes: dict[str, int], limit: int) -> dict[str, int]:
+    """``limit`` rows dealt evenly to languages, as far as each has them, and at least one to each."""
+    shares: dict[str, int] = {}
+    for lang in sorted(sizes, key=lambda name: (sizes[name], name)):
+        even = (limit - sum(shares.values())) // (len(sizes) - len(shares))
+        shares[lang] = max(1, min(sizes[lang], even))
+    return shares
+
+
 def train(known: DataFrame, limit: int = TRAINING_ROWS) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Languages, weights and transitions from at most ``limit`` rows of ``doc_id, text, lang``."""
+    """Languages, weights and transitions from about ``limit`` rows of ``doc_id, text, lang``.
+
+    Every language with a row is learned, however rare it is: see :func:`even_shares`. Rows are
+    drawn by a hash, with a few to spare so that no share falls short; equal rows count once.
+    """
     def start():
         def work(texts):
             for text in texts:
@@ -133,10 +148,23 @@ def train(known: DataFrame, limit: int = TRAINING_ROWS) -> tuple[list[str], np.n
                 yield (words[at:at + SNIPPET_WORDS],)
         return work
 
-    chosen = known.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(limit).distinct()
-    sample = known.join(F.broadcast(chosen), "doc_id", "left_semi")
-    rows = map_texts(sample, "text", ["doc_id", "lang"], "words array<string>", start).orderBy("doc_id", "lang").collect()
-    languages = sorted({r["lang"] for r in rows})
+    drawn = known.withColumn("draw", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11))
+    found = drawn.groupBy("lang").agg(F.count("*").alias("size"), F.min("draw").alias("first")).collect()
+    shares = even_shares({r["lang"]: r["size"] for r in found}, limit)
+    bounds = []
+    for r in found:
+        spare = shares[r["lang"]] + 6 * math.sqrt(shares[r["lang"]]) + 12
+        bounds.append((r["lang"], max(r["first"], int(2 ** 53 * min(1.0, spare / r["size"])))))
+    bounds = known.sparkSession.createDataFrame(bounds, "lang string, bound bigint")
+    sample = drawn.join(F.broadcast(bounds), "lang").where("draw <= bound")
+    rows = (map_texts(sample, "text", ["doc_id", "lang", "draw"], "words array<string>", start)
+            .dropDuplicates(["lang", "draw"]).orderBy("doc_id", "lang", "draw").collect())
+    draws = defaultdict(list)
+    for r in rows:
+        draws[r["lang"]].append(r["draw"])
+    last = {lang: sorted(values)[:shares[lang]][-1] for lang, values in draws.items()}
+    rows = [r for r in rows if r["draw"] <= last[r["lang"]]]
+    languages = sorted(last)
     order = {lang: i for i, lang in enumerate(languages)}
     return languages, *fit([(r["words"], order[r["lang"]]) for r in rows], len(languages))
 

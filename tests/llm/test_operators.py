@@ -241,6 +241,14 @@ def test_languages_and_switches(spark, none):
     assert language.language_report(none).count() == 0
 
 
+def test_rare_languages_are_learned(spark, monkeypatch):
+    rows = [(i, f"word{i} again", "en" if i % 2 else "de") for i in range(3000)] + [(None, "sana", "fi"), (9000, "ord", "sv")]
+    learned = []
+    monkeypatch.setattr(language, "fit", lambda snippets, labels: learned.extend(k for _, k in snippets) or (None, None))
+    languages, *_ = language.train(spark.createDataFrame(rows, "doc_id int, text string, lang string"), limit=42)
+    assert languages == ["de", "en", "fi", "sv"] and Counter(learned) == {0: 20, 1: 20, 2: 1, 3: 1}
+
+
 def test_marginals_equal_a_plain_forward_backward():
     rng = np.random.default_rng(0)
     emission, transition = rng.normal(size=(150, 3)), rng.normal(size=(3, 3))
