@@ -41,11 +41,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document as often as the mix takes it, in whole copies; some not at all."""
-    copies = mixing.mix(docs).groupBy(F.col("doc_id").alias("__id__")).agg(F.max("copies").alias("__copies__"))
     return (
-        docs.join(copies.where("__copies__ > 0"), F.col("doc_id").eqNullSafe(F.col("__id__")))
-        .withColumn("__copy__", F.explode(F.sequence(F.lit(1), F.col("__copies__"))))
-        .select(*docs.columns)
+        mixing.mix(docs, with_rows=True).where("copies > 0")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+        .select("document.*")
     )
 
 

@@ -48,14 +48,15 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     )
 
 
-def mix(docs: DataFrame, seed: int = 17) -> DataFrame:
+def mix(docs: DataFrame, seed: int = 17, with_rows: bool = False) -> DataFrame:
     """How many words the mix takes of each document.
 
     Reads ``doc_id``, ``text`` and ``source``; returns ``doc_id, size, source_size, target, taken,
     copies``, one row per input row. The last document of a budget is taken in part, so each
     source meets its budget to the word; ``copies`` rounds that to whole documents. A null or
     empty text has size 0 and is never taken. Keys depend only on the seed, id and size, so
-    reruns agree; rows equal in all three are interchangeable.
+    reruns agree; rows equal in all three are interchangeable. ``with_rows`` adds the input row as
+    the struct ``document``, and orders such rows by its hash.
 
     No source is sorted in one task: keys fall into about ``sqrt(n)`` ranges, of which each source
     has its own; word sums give every range its place in the budget, and only ranges are sorted.
@@ -63,10 +64,12 @@ def mix(docs: DataFrame, seed: int = 17) -> DataFrame:
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     draw = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("size"))
     uniform = (F.shiftrightunsigned(draw, 11) + 1) / F.lit(float(2 ** 53))
+    carried = ["document"] if with_rows else []
+    rows = docs.select("*", F.struct(*docs.columns).alias("document")) if with_rows else docs
     keyed = stored(
-        docs.select("doc_id", "source", size.alias("size"),
+        rows.select("doc_id", "source", *carried, size.alias("size"),
                     F.coalesce(quality_weight(F.col("text"), size), F.lit(1.0)).alias("quality"))
-        .select("doc_id", "source", "size", F.pow(uniform, 1 / F.col("quality")).alias("draw"),
+        .select("doc_id", "source", *carried, "size", F.pow(uniform, 1 / F.col("quality")).alias("draw"),
                 F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key")),
         "mix-keys")
 
@@ -82,7 +85,8 @@ def mix(docs: DataFrame, seed: int = 17) -> DataFrame:
         .withColumn("start", F.sum("words").over(order) - F.col("words"))
         .join(targets, "source_key")
     )
-    inside = Window.partitionBy("source_key", "range").orderBy(F.desc("draw"), "doc_id", "size")
+    inside = Window.partitionBy("source_key", "range").orderBy(
+        F.desc("draw"), "doc_id", "size", *map(F.xxhash64, carried)).rowsBetween(Window.unboundedPreceding, 0)
     place = F.col("start") + F.sum("size").over(inside) - F.col("size")
     epochs = F.coalesce(F.floor(F.col("target") / F.nullif("source_size", F.lit(0))), F.lit(0))
     left = F.round("target").cast("long") - epochs * F.col("source_size")
@@ -91,7 +95,7 @@ def mix(docs: DataFrame, seed: int = 17) -> DataFrame:
     return (
         ranged.join(starts, ["source_key", "range"])
         .withColumn("place", place)
-        .select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+        .select("doc_id", "size", "source_size", "target", taken.alias("taken"), *carried)
         .withColumn("copies", F.coalesce(
             F.round(F.col("taken") / F.nullif("size", F.lit(0))), F.lit(0)).cast("int"))
     )

@@ -284,6 +284,17 @@ def test_toxicity_learns_words_and_spares_groups(spark, none):
     assert toxicity.toxicity_report(none, none.selectExpr("doc_id", "1 AS toxic")).count() == 0
 
 
+def test_rows_without_an_id_keep_their_own_copies(spark):
+    import corpus_pipeline
+
+    rows = [(None, f"{source}{i} " * 10, source) for source in "abc" for i in range(60)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    words = Counter()
+    for r in corpus_pipeline.mix_sources(spark, frame, "").collect():
+        words[r.source] += 10
+    assert words == {"a": 300, "b": 600, "c": 900}
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs):
     import corpus_pipeline
 
