@@ -8,7 +8,7 @@ Sorting all suffixes of a corpus would move every byte fifty times, so suffixes
    Equal strings share their gram, so stretches whose gram no other document has are done.
 2. The other stretches travel, with their text, to where their gram is gathered. There their
    suffixes are put in order. Suffixes that agree on 50 bytes are neighbours, ordered by document,
-   so the nearest previous suffix from a smaller position reaches back to the first copy.
+   so the first of each such run is the earliest copy.
 """
 
 from __future__ import annotations
@@ -224,9 +224,8 @@ def cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def first_holders(data: bytes, starts: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """For suffixes of ``data``, the smallest document among those that share 50 bytes with each.
 
-    The suffix array is cut at 50 bytes: suffixes are sorted by them, then by document. Within such
-    a run every longer match is a neighbour, and going back over previous smaller positions ends
-    at its head.
+    Suffixes are sorted by their first 50 bytes, then by document, so the head of each run of equal
+    ones is from the smallest document.
     """
     # Only the words at the suffixes are copied; the text itself may be much longer.
     words = words_in_place(data)
