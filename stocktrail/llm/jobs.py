@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktrail.llm import (
-    bpe, language, main_text, mixing, passages, personal_data, quality, simhash, toxicity, vector_search,
+    alignment, bpe, clustering, language, main_text, mixing, packing, passages, personal_data, quality, simhash,
+    toxicity, vector_search,
 )
 from stocktrail.sources.tables import read_table
 
@@ -66,3 +67,21 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document holds e-mail addresses, IP addresses, cards and phone numbers."""
     return personal_data.personal_data_report(read_table(spark, tables_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the tokens of every document lie in training windows of 2048."""
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), word_tokenizer())
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every vector after three rounds of k-means with 16 centroids."""
+    return clustering.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """How byte-level and SentencePiece tokens line up in every document, and how common their pairs are."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    return alignment.alignment_report(read_table(spark, tables_dir, "documents"),
+                                      os.path.join(folder, "byte_bpe_50k.json"),
+                                      os.path.join(folder, "piece_bpe_32k.model"))
