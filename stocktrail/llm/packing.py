@@ -9,6 +9,7 @@ shuffled and no task sees more than its share.
 from __future__ import annotations
 
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -28,7 +29,7 @@ END_ID = 1
 # Beyond this many partly filled windows (8 KB each) a task closes them all and starts anew.
 MOST_OPEN = 4096
 # Pieces of text whose ids are remembered per task.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 # Latin letters: every one is a letter for the tokenizer too.
 LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
@@ -53,13 +54,15 @@ class TokenBytes(dict):
 
     def __missing__(self, piece: str) -> bytes:
         word = piece.rstrip(MARKS)
-        letters = self.normal(word)
-        if not LETTERS.fullmatch(letters):
+        plain = word.isascii() and word.isalpha()
+        letters = word.lower() if plain else self.normal(word)
+        if not plain and not LETTERS.fullmatch(letters):
             found = self.packed(self.tokenizer.encode(piece, add_special_tokens=False).ids)
-        elif word != letters or word != piece:
+        elif letters != piece:
             found = self[letters] + (self[piece[len(word):]] if word != piece else b"")
         else:
-            found = self.packed(t.id for t in self.merge("".join(map(self.symbols.get, word.encode()))))
+            symbols = word if plain else "".join(map(self.symbols.get, word.encode()))
+            found = self.packed([t.id for t in self.merge(symbols)])
         if len(self) >= REMEMBERED:
             self.clear()
             self[""] = b""
@@ -68,8 +71,8 @@ class TokenBytes(dict):
         return found
 
     @staticmethod
-    def packed(ids) -> bytes:
-        return np.fromiter(ids, "<u4").tobytes()
+    def packed(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def text(self, text: str | None) -> bytes:
         """The ids of a whole text; a null text has none."""
