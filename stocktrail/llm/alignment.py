@@ -1,25 +1,23 @@
 """How the tokens of two tokenizers line up, and how often each pair of them meets.
 
-A first pass over the texts finds the distinct pairs of linked tokens with the number of documents
-of each task that hold them. A minimal perfect hash gives every distinct pair a place of its own, so
-the counts of a task become a dense vector, and vectors are summed in a tree. A second pass aligns
-the texts again and looks the corpus-wide counts up. A pair's own key is stored at its place, which
-tells apart pairs that were never counted.
-
-Texts are cut where no token of either tokenizer can reach across, mostly into words. These recur,
-so a task tokenizes and aligns each distinct one once.
+Every text is tokenized once by either side and its ids are stored. A first pass aligns them and
+finds the distinct pairs of linked tokens with the number of documents of each task that hold them.
+A minimal perfect hash gives every distinct pair a place of its own, so the counts of a task become
+a dense vector, and vectors are summed in a tree. A second pass aligns the documents again and looks
+the corpus-wide counts up. A pair's own key is stored at its place, which tells apart pairs that
+were never counted.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-import re
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark import TaskContext
@@ -33,14 +31,9 @@ from stocktrail.llm.common import stored
 
 # How the byte-level tokenizer splits a text.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Parts of a text that can be tokenized alone: ASCII letters up to a mark or a blank, else everything
-# up to a blank, each with the blanks before it.
-PARTS = re.compile(r"[\x20\t-\f]*(?:[A-Za-z]+(?=[.,;:!?\x20\t-\f]|\Z)|[^\x20\t-\f]+)|[\x20\t-\f]+")
-# Other white space can join the blanks around it, and a carriage return the mark before it: a text
-# with such characters stays whole.
-WIDE_SPACE = re.compile(r"[^\S\x20\t-\f]")
-# Parts remembered, and pairs counted before they are written out, per task.
-REMEMBERED = 400_000
+# Tokens aligned at once; a longer document is aligned alone.
+TOKENS_AT_ONCE = 1_000_000
+# Distinct pairs that a task counts before it writes them out.
 COUNTED = 1_000_000
 # Pairs whose counts every task holds at once: 16 bytes each. More are looked up in several passes.
 PAIRS_AT_ONCE = 2_000_000
@@ -51,82 +44,86 @@ REPORT_FIELDS = """n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_be
     count_sum bigint, groups_sha256 string"""
 
 
-class Aligned:
-    """One part of a text: numbers of tokens and groups, its links as packed pairs, its groups as text."""
-
-    __slots__ = ("n_a", "n_b", "n_groups", "links", "groups")
-
-    def __init__(self, a: Sequence[tuple[int, int]], b: Sequence[tuple[int, int]]):
-        """Align tokens given as ``(id, bytes)``; both sides cover the same bytes."""
-        self.n_a, self.n_b, self.links = len(a), len(b), []
-        groups, left, right = [], [], []
-        i = j = at_a = at_b = 0
-        while i < len(a):
-            (id_a, size_a), (id_b, size_b) = a[i], b[j]
-            self.links.append(id_a << 32 | id_b)
-            end_a, end_b = at_a + size_a, at_b + size_b
-            if end_a <= end_b:
-                left.append(str(id_a))
-                i, at_a = i + 1, end_a
-            if end_b <= end_a:
-                right.append(str(id_b))
-                j, at_b = j + 1, end_b
-            if end_a == end_b:
-                groups.append(f"{','.join(left)}|{','.join(right)}")
-                left, right = [], []
-        self.n_groups, self.groups = len(groups), ";".join(groups)
-
-
-class Aligner:
-    """Both tokenizers; aligns the parts of texts."""
+class Tokenizers:
+    """A byte-level BPE file and a SentencePiece model, with the length in bytes of every token."""
 
     def __init__(self, byte_path: str, piece_path: str):
-        """``byte_path`` is a byte-level BPE file, ``piece_path`` a SentencePiece model."""
         with open(byte_path, encoding="utf-8") as f:
             spec = json.load(f)
         special, symbols = {t["content"] for t in spec["added_tokens"]}, byte_symbols()
         ranks = {bytes(symbols[c] for c in token): i
                  for token, i in spec["model"]["vocab"].items() if token not in special}
         self.bytes = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.byte_sizes = {i: len(token) for token, i in ranks.items()}
+        self.byte_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.byte_sizes[list(ranks.values())] = [len(token) for token in ranks]
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=piece_path)
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
         self.piece_bytes = [bytes([int(name[3:5], 16)]) if self.pieces.is_byte(i)
                             else name.replace("▁", " ").encode() for i, name in enumerate(names)]
-        if any(re.search(r"\S[▁\x20\t-\f]|[A-Za-z][.,;:!?]|\n", name.lstrip("▁")) for name in names):
-            raise ValueError(f"{piece_path} holds pieces that reach across words")
-
-    def align(self, part: str) -> Aligned | None:
-        """The alignment of one part, or None if the tokens do not spell it."""
-        a = self.bytes.encode_ordinary(part)
-        # The line break takes the blank that the model puts before every text, and joins nothing.
-        b = self.pieces.encode("\n" + part)[2:]
-        if b"".join(map(self.piece_bytes.__getitem__, b)) != part.encode():
-            return None
-        return Aligned([(i, self.byte_sizes[i]) for i in a], [(i, len(self.piece_bytes[i])) for i in b])
-
-
-def parts_of(text: str | None) -> list[str]:
-    """The parts of a text, after the blank that both tokenizers see before it; none if it is empty."""
-    if not text:
-        return []
-    return [" " + text] if WIDE_SPACE.search(text) else PARTS.findall(" " + text)
-
-
-class Known(dict):
-    """Alignments of parts, each worked out when it is first asked for."""
-
-    def __init__(self, aligner: Aligner):
-        super().__init__()
-        self.aligner = aligner
-
-    def __missing__(self, part: str) -> Aligned | None:
-        found = self.aligner.align(part)
-        if len(self) >= REMEMBERED:
-            self.clear()
-        if len(part) <= 64:
-            self[part] = found
-        return found
+        self.piece_sizes = np.array([len(piece) for piece in self.piece_bytes])
+
+    def encode(self, text: str | None) -> tuple[list[int], list[int]]:
+        """Ids of a text by both, after one blank; none if it is empty or the pieces do not spell it."""
+        pieces = self.pieces.encode(text or "")
+        spelled = b"".join(map(self.piece_bytes.__getitem__, pieces))
+        if not text or spelled != b" " + text.encode():
+            return [], []
+        return self.bytes.encode_ordinary(" " + text), pieces
+
+
+class Aligned:
+    """Some documents aligned together, as arrays over all their tokens, links and groups.
+
+    Both sides of a document cover the same bytes, so the documents can be laid end to end. A link
+    lies between any two neighbouring token ends of either side, a group between two common ones.
+    """
+
+    def __init__(self, a: pa.ListArray, b: pa.ListArray, byte_sizes: np.ndarray, piece_sizes: np.ndarray):
+        self.a, self.b = (side.flatten().to_numpy().astype(np.int64) for side in (a, b))
+        self.ends_a, self.ends_b = np.cumsum(byte_sizes[self.a]), np.cumsum(piece_sizes[self.b])
+        self.sizes_a, self.sizes_b = (side.value_lengths().to_numpy() for side in (a, b))
+        ends = np.append(0, self.ends_a)[np.cumsum(self.sizes_a)]
+        is_end = np.zeros((2, int(ends[-1]) + 1), bool)
+        is_end[0, self.ends_a], is_end[1, self.ends_b] = True, True
+        links, self.common = np.flatnonzero(is_end.any(0)), np.flatnonzero(is_end.all(0))
+        self.links = (self.a[np.searchsorted(self.ends_a, links)] << 32
+                      | self.b[np.searchsorted(self.ends_b, links)])
+        self.link_ends = np.searchsorted(links, ends, "right")
+        self.group_ends = np.searchsorted(self.common, ends, "right")
+
+    def pair_counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs and how many of the documents hold each."""
+        owners = np.repeat(np.arange(len(self.link_ends)), np.diff(self.link_ends, prepend=0))
+        order = np.argsort(self.links, kind="stable")
+        links, owners = self.links[order], owners[order]
+        first = np.append(True, (links[1:] != links[:-1]) | (owners[1:] != owners[:-1]))[: len(links)]
+        return np.unique(links[first], return_counts=True)
+
+    def group_texts(self) -> list[str]:
+        """Per document its groups, ``a1,a2|b1;a3|b2``, with a ``;`` behind each."""
+        group_a, group_b = np.searchsorted(self.common, self.ends_a), np.searchsorted(self.common, self.ends_b)
+        ids, marks = np.empty((2, len(self.a) + len(self.b)), np.int64)
+        for tokens, own, other, side, mark in ((self.a, group_a, group_b, "left", 1),
+                                               (self.b, group_b, group_a, "right", 2)):
+            at = np.arange(len(tokens)) + np.searchsorted(other, own, side)
+            ids[at] = tokens
+            marks[at] = np.where(np.append(own[1:] != own[:-1], True)[: len(own)], mark, 0)
+        words = pc.binary_join_element_wise(pa.array(ids).cast(pa.string()),
+                                            pa.array([",", "|", ";"]).take(pa.array(marks)), "")
+        ends = np.append(0, np.cumsum(self.sizes_a + self.sizes_b)).astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), words), "").to_pylist()
+
+
+def aligned_parts(batch: pa.RecordBatch, tokenizers: Tokenizers) -> Iterator[tuple[pa.RecordBatch, Aligned]]:
+    """The rows of a batch with columns ``a`` and ``b``, some at a time, and their alignment."""
+    ends = np.cumsum(batch.column("a").value_lengths().to_numpy().astype(np.int64))
+    start = 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + TOKENS_AT_ONCE, "right")))
+        part = batch.slice(start, end - start)
+        yield part, Aligned(part.column("a"), part.column("b"), tokenizers.byte_sizes, tokenizers.piece_sizes)
+        start = end
 
 
 class PairPlaces:
@@ -198,36 +195,51 @@ class PairCounts:
 
 
 def _map_batches(df: DataFrame, schema: T.StructType, start: Callable[[], Callable]) -> DataFrame:
-    """``df`` through ``start()``, called once per task, which turns batches into lists of rows."""
+    """``df`` through ``start()``, called once per task, which turns batches into lists of columns."""
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in start()(batches):
-            columns = list(zip(*rows)) or [[]] * len(arrow)
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
+        for columns in start()(batches):
+            arrays = [c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, arrow)]
+            yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
 
     return df.mapInArrow(run, schema)
 
 
-def found_pairs(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
+def both_tokens(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
+    """``doc_id`` and the ids ``a`` and ``b`` that the two tokenizers give the whole text."""
+    schema = T.StructType([docs.schema["doc_id"]] + T.StructType.fromDDL("a array<int>, b array<int>").fields)
+
+    def start():
+        tokenizers = Tokenizers(byte_path, piece_path)
+
+        def work(batches):
+            for batch in batches:
+                both = [tokenizers.encode(text) for text in batch.column(1).to_pylist()]
+                yield batch.column(0), [a for a, _ in both], [b for _, b in both]
+        return work
+
+    return _map_batches(docs.select("doc_id", "text"), schema, start)
+
+
+def found_pairs(tokens: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
     """Distinct linked pairs of each task with the number of its documents that hold them."""
     def start():
-        known = Known(Aligner(byte_path, piece_path))
+        tokenizers = Tokenizers(byte_path, piece_path)
 
         def work(batches):
             counts: Counter = Counter()
             for batch in batches:
-                for text in batch.column(0).to_pylist():
-                    aligned = [known[part] for part in set(parts_of(text))]
-                    if None not in aligned:
-                        counts.update(set().union(*(part.links for part in aligned)))
+                for _, aligned in aligned_parts(batch, tokenizers):
+                    pairs, documents = aligned.pair_counts()
+                    counts.update(dict(zip(pairs.tolist(), documents.tolist())))
                     if len(counts) >= COUNTED:
-                        yield list(counts.items())
+                        yield list(counts), list(counts.values())
                         counts.clear()
-            yield list(counts.items())
+            yield list(counts), list(counts.values())
         return work
 
-    return _map_batches(docs.select("text"), T.StructType.fromDDL("pair bigint, documents bigint"), start)
+    return _map_batches(tokens.select("a", "b"), T.StructType.fromDDL("pair bigint, documents bigint"), start)
 
 
 def summed_counts(found: DataFrame, places: PairPlaces) -> np.ndarray:
@@ -247,7 +259,8 @@ def summed_counts(found: DataFrame, places: PairPlaces) -> np.ndarray:
                 np.add.at(counts, places.find(pairs), documents)
             branch = TaskContext.get().partitionId() // 256
             stretches = [counts[at: at + STRETCH] for at in range(0, len(counts), STRETCH)]
-            yield [(branch, n, part.tobytes()) for n, part in enumerate(stretches) if part.any()]
+            full = [(branch, n, part.tobytes()) for n, part in enumerate(stretches) if part.any()]
+            yield list(zip(*full)) or [[], [], []]
         return work
 
     def add(table: pa.Table) -> pa.Table:
@@ -265,82 +278,33 @@ def summed_counts(found: DataFrame, places: PairPlaces) -> np.ndarray:
     return whole
 
 
-class Scored:
-    """Per part of a text its counts as a table row and its groups; parts are added as they turn up."""
-
-    def __init__(self, aligner: Aligner, counts: PairCounts):
-        self.aligner, self.counts = aligner, counts
-        self.forget()
-
-    def forget(self) -> None:
-        self.rows: dict[str, int] = {}
-        self.groups: list[str] = []
-        self.table = np.zeros((0, 7), np.int64)
-
-    def learn(self, parts: set[str]) -> None:
-        """Align the parts not seen before and look all their links up at once."""
-        new = [part for part in parts if part not in self.rows]
-        aligned = [self.aligner.align(part) for part in new]
-        good = [n for n, part in enumerate(aligned) if part]
-        table = np.zeros((len(new), 7), np.int64)
-        table[:, 6] = 1
-        if good:
-            counts, best = self.counts.look_up(np.array([p for n in good for p in aligned[n].links], np.int64))
-            sizes = [len(aligned[n].links) for n in good]
-            starts = np.cumsum([0] + sizes[:-1])
-            table[good] = np.column_stack([
-                [[aligned[n].n_a, aligned[n].n_b, aligned[n].n_groups] for n in good], sizes,
-                np.add.reduceat(best.astype(np.int64), starts), np.add.reduceat(counts, starts),
-                np.zeros(len(good), np.int64)])
-        self.rows.update(zip(new, range(len(self.groups), len(self.groups) + len(new))))
-        self.groups += [part.groups if part else "" for part in aligned]
-        self.table = np.concatenate([self.table, table])
-
-    def document(self, parts: list[str]) -> tuple:
-        """The sums of a document's parts and the digest of its groups; zeros if a part is not spelled."""
-        rows = list(map(self.rows.__getitem__, parts))
-        *sums, misspelled = self.table[rows].sum(0).tolist()
-        if not rows or misspelled:
-            return 0, 0, 0, 0, 0, 0, ""
-        groups = ";".join(map(self.groups.__getitem__, rows))
-        return *sums, hashlib.sha256(groups.encode()).hexdigest()
-
-
-def _some_at_once(texts: list) -> Iterator[list]:
-    """The texts in order, in lists of about a million characters."""
-    some, size = [], 0
-    for text in texts:
-        some.append(text)
-        size += len(text or "")
-        if size >= 1_000_000:
-            yield some
-            some, size = [], 0
-    yield some
-
-
-def _look_up(docs: DataFrame, byte_path: str, piece_path: str, counts: PairCounts, keep_text: bool) -> DataFrame:
-    """Align every text again and add what its links have in ``counts`` to ``n_best`` and ``count_sum``."""
-    kept = ["doc_id"] + ["text"] * keep_text
-    schema = T.StructType([docs.schema[c] for c in kept] + T.StructType.fromDDL(REPORT_FIELDS).fields)
+def _look_up(tokens: DataFrame, byte_path: str, piece_path: str, counts: PairCounts, keep: list[str]) -> DataFrame:
+    """Align every document again and add what its links have in ``counts`` to ``n_best`` and ``count_sum``.
+
+    The columns ``keep`` pass through.
+    """
+    fields = [tokens.schema[c] for c in keep]
+    schema = T.StructType(fields + T.StructType.fromDDL(REPORT_FIELDS).fields)
 
     def start():
-        scored = Scored(Aligner(byte_path, piece_path), counts)
+        tokenizers = Tokenizers(byte_path, piece_path)
+
+        def per_document(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            return np.diff(np.append(0, np.cumsum(values))[ends], prepend=0)
 
         def work(batches):
             for batch in batches:
-                ids, texts, best, sums = (column.to_pylist() for column in batch.columns)
-                rows = []
-                for some in _some_at_once(texts):
-                    parts = [parts_of(text) for text in some]
-                    if len(scored.rows) >= REMEMBERED:
-                        scored.forget()
-                    scored.learn(set().union(*parts))
-                    rows += map(scored.document, parts)
-                yield [(id_, *[text] * keep_text, *row[:4], row[4] + b, row[5] + s, row[6])
-                       for id_, text, b, s, row in zip(ids, texts, best, sums, rows)]
+                for part, aligned in aligned_parts(batch, tokenizers):
+                    found, best = counts.look_up(aligned.links)
+                    digests = [hashlib.sha256(text[:-1].encode()).hexdigest() if text else ""
+                               for text in aligned.group_texts()]
+                    yield [*[part.column(f.name) for f in fields], aligned.sizes_a, aligned.sizes_b,
+                           np.diff(aligned.group_ends, prepend=0), np.diff(aligned.link_ends, prepend=0),
+                           per_document(best, aligned.link_ends) + part.column("n_best").to_numpy(),
+                           per_document(found, aligned.link_ends) + part.column("count_sum").to_numpy(), digests]
         return work
 
-    return _map_batches(docs.select("doc_id", "text", "n_best", "count_sum"), schema, start)
+    return _map_batches(tokens, schema, start)
 
 
 def alignment_report(docs: DataFrame, byte_path: str, piece_path: str,
@@ -354,15 +318,15 @@ def alignment_report(docs: DataFrame, byte_path: str, piece_path: str,
     tokens: zeros and an empty digest. Repeated rows count as documents of their own; other columns
     are ignored; an empty table gives no row.
     """
-    found = stored(found_pairs(docs, byte_path, piece_path), "pairs")
+    tokens = stored(both_tokens(docs, byte_path, piece_path), "tokens")
+    found = stored(found_pairs(tokens, byte_path, piece_path), "pairs")
     slices = 1 + found.select("pair").distinct().count() * 3 // 2 // at_once
-    report = docs.select("doc_id", "text", *[F.lit(0).cast("bigint").alias(c) for c in ("n_best", "count_sum")])
+    report = tokens.withColumns({c: F.lit(0).cast("bigint") for c in ("n_best", "count_sum")})
     for n in range(slices):
-        # All pairs of one first token lie in one slice, which holds what every task can.
+        # All pairs of one first token lie in one slice, which holds no more than a task can.
         part = found.where(F.pmod(F.xxhash64(F.shiftright("pair", 32)), F.lit(slices)) == n)
-        keys = part.select("pair").distinct().toArrow().column(0).to_numpy()
-        places = PairPlaces(keys)
-        last = n == slices - 1
-        report = _look_up(report, byte_path, piece_path, PairCounts(places, summed_counts(part, places)), not last)
+        places = PairPlaces(part.select("pair").distinct().toArrow().column(0).to_numpy())
+        counts, last = PairCounts(places, summed_counts(part, places)), n == slices - 1
+        report = _look_up(report, byte_path, piece_path, counts, ["doc_id"] if last else ["doc_id", "a", "b"])
         report = report if last else stored(report, "counted")
     return report
