@@ -31,7 +31,8 @@ def clean_trades(raw: DataFrame, repair: bool = False, keep: tuple[str, ...] = (
 
     Default rules: 'N/A' is NULL everywhere; ``filed_after`` drops every 'days' and must then be
     a signed integer; ``price`` must be a plain decimal; both dates must read 'yyyy d MMM'; first
-    and last name are tokens 0 and 1 of the name split at single spaces.
+    and last name are tokens 0 and 1 of the name split at single spaces; an empty state is NULL, as
+    it is in a table partitioned by state.
 
     ``repair=True`` also reads 'd MMMyyyy' dates, takes the first digits of ``filed_after``,
     drops '$' and ',' from prices and takes the last of two or more non-empty name tokens.
@@ -52,5 +53,6 @@ def clean_trades(raw: DataFrame, repair: bool = False, keep: tuple[str, ...] = (
         "price": amount("price"),
         "politician_first_name": C.name_token("politician", 0),
         "politician_last_name": last_name,
+        "state": F.nullif("state", F.lit("")),
     }
     return base.select(*keep, *[derived.get(c, F.col(c)).alias(c) for c in CLEANED_COLUMNS])

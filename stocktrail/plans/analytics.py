@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from stocktrail.operators import activity as A
 from stocktrail.operators import cotrading as CT
 from stocktrail.operators import issuers as I
 from stocktrail.operators import sketches as S
+from stocktrail.operators import summary as SU
 from stocktrail.operators import tickers as TK
 from stocktrail.operators import weekly as W
 from stocktrail.session import fresh_dir
@@ -52,7 +55,7 @@ def cotrading_groups(spark: SparkSession, tables_dir: str, min_shared: int = 3)
     return CT.cotrading_groups(spark, trades_cleaned(spark, tables_dir), work, min_shared)
 
 
-# The seven stored dashboard reports, each built from the whole cleaned table.
+# The seven stored dashboard reports, each as the query over the whole cleaned table that it equals.
 STORED_REPORTS = {
     "activity_by_state": A.activity_by_state,
     "activity_by_chamber_and_party": A.activity_by_chamber_and_party,
@@ -68,14 +71,21 @@ def materialize_reports(spark: SparkSession, cleaned: DataFrame, root: str,
                         database: str = "dashboard") -> DataFrame:
     """Rebuild every stored report from ``cleaned`` and replace its earlier contents.
 
-    Each report reads only the columns it needs from the cleaned table (a columnar scan per
-    report costs less than caching the whole table), is written under ``root/<name>`` and is
-    declared as ``<database>.<name>``. Returns one row per report with its row count.
+    The trades are scanned once, into a stored summary from which all reports follow. Returns one row
+    per report with its row count.
     """
+    path = f"{root}/summary"
+    summary = SU.trade_summary(cleaned)
+    summary.write.mode("overwrite").partitionBy("kind").parquet(path)
+    return store_reports(spark, spark.read.schema(summary.schema).parquet(path), root, database)
+
+
+def store_reports(spark: SparkSession, summary: DataFrame, root: str, database: str = "dashboard") -> DataFrame:
+    """Write every report of a summary under ``root/<name>`` and declare it as ``<database>.<name>``."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for name, build in STORED_REPORTS.items():
+    for name, build in SU.REPORTS.items():
         (
-            build(cleaned)
+            build(summary)
             .write.mode("overwrite")
             .option("path", f"{root}/{name}")
             .saveAsTable(f"{database}.{name}")
@@ -84,12 +94,9 @@ def materialize_reports(spark: SparkSession, cleaned: DataFrame, root: str,
         spark.table(f"{database}.{name}").select(
             F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows")
         )
-        for name in STORED_REPORTS
+        for name in SU.REPORTS
     ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return reduce(DataFrame.unionByName, counts)
 
 
 def materialize_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:

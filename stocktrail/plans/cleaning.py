@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stocktrail.operators import quality as Q
 from stocktrail.operators.cleaning import clean_trades as clean
+from stocktrail.operators.issuers import top_by_count
+from stocktrail.operators.merge import merged_trades
 from stocktrail.operators.reconcile import reconciled_trades as reconcile
-from stocktrail.schemas import conform_schema
-from stocktrail.session import fresh_dir
+from stocktrail.schemas import CLEANED_COLUMNS, conform_schema
 from stocktrail.sources.lake import DATABASE, publish_table
-from stocktrail.sources.landed import read_landed_batches
+from stocktrail.sources.landed import landed_line_quarantine, read_landed_batches
 from stocktrail.sources.tables import landed_lines, trades_cleaned, trades_raw
 
 # Catalog name of the cleaned table.
 CLEANED_TABLE = f"{DATABASE}.trades_cleaned"
+# Catalog name under which an already cleaned table is published, for ad hoc queries.
+PUBLISHED_TABLE = f"{DATABASE}.trades_published"
 
 
 def clean_and_publish(
@@ -24,15 +28,12 @@ def clean_and_publish(
     table: str = CLEANED_TABLE,
     path: str | None = None,
 ) -> DataFrame:
-    """Clean ``raw``, replace the dataset at ``path`` partitioned by state and publish ``table``.
+    """Clean ``raw`` and publish it as ``table``, partitioned by state; returns it read back by name.
 
-    Without ``path`` a new folder below the checkpoint root is used; a regular run names one
-    lasting folder, which each run overwrites. Returns the rows this run published. The rules run
-    after the shuffle that deals the rows out by state for writing.
+    The rules run after the shuffle that deals the rows out by state for writing.
     """
-    target = path or fresh_dir(spark, "trades_cleaned")
     cleaned = clean(raw.hint("rebalance", "state"), repair=repair)
-    return publish_table(spark, cleaned, table, target, rebalance=False)
+    return publish_table(spark, cleaned, table, path, rebalance=False)
 
 
 def clean_trades(spark: SparkSession, tables_dir: str, table: str = CLEANED_TABLE,
@@ -44,9 +45,14 @@ def clean_trades(spark: SparkSession, tables_dir: str, table: str = CLEANED_TABL
 def clean_landed_batches(spark: SparkSession, tables_dir: str,
                          table: str = f"{DATABASE}.trades_landed",
                          path: str | None = None) -> DataFrame:
-    """Every well-formed line of the current landed files, cleaned and published by state."""
-    raw = read_landed_batches(landed_lines(spark, tables_dir)).drop("file", "line_no")
-    return clean_and_publish(spark, raw, False, table, path)
+    """Every well-formed line of the current landed files, cleaned and published by state.
+
+    Lines that are not one JSON object are published as ``<table>_quarantine``, by file.
+    """
+    lines = landed_lines(spark, tables_dir)
+    bad = landed_line_quarantine(lines).select("line_no", "landed_at", "line", "file")
+    publish_table(spark, bad, f"{table}_quarantine", path and f"{path}_quarantine", "file", bad.schema, {})
+    return clean_and_publish(spark, read_landed_batches(lines).drop("file", "line_no"), False, table, path)
 
 
 def clean_trades_repaired(spark: SparkSession, tables_dir: str,
@@ -57,11 +63,52 @@ def clean_trades_repaired(spark: SparkSession, tables_dir: str,
 
 
 def publish_cleaned_table(spark: SparkSession, tables_dir: str,
-                          table: str = f"{DATABASE}.trades_published",
+                          table: str = PUBLISHED_TABLE,
                           path: str | None = None) -> DataFrame:
     """Publish an already cleaned table by state under a catalog name and read it back."""
     df = conform_schema(trades_cleaned(spark, tables_dir))
-    return publish_table(spark, df, table, path or fresh_dir(spark, "trades_published"))
+    return publish_table(spark, df, table, path)
+
+
+ROWS_OF_ISSUER = f"SELECT {', '.join(CLEANED_COLUMNS)} FROM {PUBLISHED_TABLE} WHERE issuer_name = :issuer"
+
+
+def query_published_table(spark: SparkSession, tables_dir: str, statement: str = ROWS_OF_ISSUER,
+                          values: dict | None = None) -> DataFrame:
+    """Publish the cleaned table and run one SQL query on it by its name.
+
+    ``statement`` names its values as ``:name``; ``values`` holds them. They are bound as literals and
+    never become part of the text, whatever characters they contain. By default the rows of the busiest
+    issuer whose name has an apostrophe are shown.
+    """
+    published = publish_cleaned_table(spark, tables_dir, PUBLISHED_TABLE)
+    if values is None and statement == ROWS_OF_ISSUER:
+        top = top_by_count(published.where(F.col("issuer_name").contains("'")), "issuer_name", 1).first()
+        values = {"issuer": top and top["issuer_name"]}
+    return spark.sql(statement, args=values or {})
+
+
+QUERY_PUBLISHED_TABLE_SQL = """
+SELECT * REPLACE (nullif(state, '') AS state) FROM trades_cleaned
+WHERE issuer_name = (SELECT issuer_name FROM trades_cleaned WHERE contains(issuer_name, chr(39))
+                     GROUP BY issuer_name ORDER BY count(*) DESC, issuer_name LIMIT 1)
+"""
+
+
+def merge_into_published(spark: SparkSession, tables_dir: str, table: str = f"{DATABASE}.trades_merged",
+                         path: str | None = None) -> DataFrame:
+    """Add the newly extracted trades to the table published earlier and publish the result."""
+    return merge_and_publish(spark, trades_raw(spark, tables_dir), table, trades_cleaned(spark, tables_dir), path)
+
+
+def merge_and_publish(spark: SparkSession, raw: DataFrame, table: str, earlier: DataFrame | None = None,
+                      path: str | None = None) -> DataFrame:
+    """Clean ``raw`` and merge it into ``earlier``, by default what ``table`` holds now.
+
+    The earlier contents stay readable until the merged ones are complete.
+    """
+    earlier = spark.table(table) if earlier is None else earlier
+    return publish_table(spark, merged_trades(earlier, clean(raw)), table, path)
 
 
 def reconciled_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,13 +175,20 @@ SELECT {_NA.format(c='politician')} AS politician, {_NA.format(c='party')} AS pa
        {_NA.format(c='type')} AS type, {_NA.format(c='size')} AS size,
        {_sql_price('price')} AS price,
        {_sql_token(0)} AS politician_first_name, {_sql_token(1)} AS politician_last_name,
-       {_NA.format(c='state')} AS state
+       CASE WHEN state NOT IN ('N/A', '') THEN state END AS state
 FROM trades_raw
 """
 
-# Published read-back: an empty state lands in the NULL partition.
-CLEAN_TRADES_SQL = f"""
-SELECT * REPLACE (CASE WHEN state = '' THEN NULL ELSE state END AS state) FROM ({_CLEANED_SELECT})
+CLEAN_TRADES_SQL = _CLEANED_SELECT
+
+MERGE_INTO_PUBLISHED_SQL = f"""
+WITH both_tables AS (
+    SELECT 1 AS old, 0 AS new, * REPLACE (nullif(state, '') AS state) FROM trades_cleaned
+    UNION ALL BY NAME SELECT 0 AS old, 1 AS new, * FROM ({CLEAN_TRADES_SQL}))
+SELECT * EXCLUDE (n, copy) FROM (
+    SELECT *, unnest(range(n)) AS copy FROM (
+        SELECT * EXCLUDE (old, new), CAST(greatest(sum(old), sum(new)) AS BIGINT) AS n
+        FROM both_tables GROUP BY ALL))
 """
 
 CLEANING_NULL_REPORT_SQL = f"""

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktrail.operators import ingest as G
-from stocktrail.plans.analytics import STORED_REPORTS, materialize_reports
+from stocktrail.plans.analytics import STORED_REPORTS, materialize_reports, store_reports
 from stocktrail.plans.cleaning import clean_and_publish
 from stocktrail.plans.crawl import ingest_pages
 from stocktrail.session import fresh_dir
 from stocktrail.sources.lake import DATABASE, scan_raw_batches
 from stocktrail.sources.tables import listing_pages
+from stocktrail.streaming import landing
 
 # Per stored report, which of its columns fill the common ones.
 MEMBER = {
@@ -58,17 +60,28 @@ def pages_to_dashboard(spark: SparkSession, tables_dir: str, root: str | None =
     """
     work = fresh_dir(spark, "dashboard")
     root = root or work
-    ingest_pages(spark, listing_pages(spark, tables_dir), f"{root}/batches", work=work)
-    errors = G.extraction_errors(spark.read.parquet(f"{work}/extracted"))
-    errors.write.mode("overwrite").parquet(f"{root}/quarantine")
+    ingest_pages(spark, listing_pages(spark, tables_dir), root, work=work)
 
     landed = scan_raw_batches(spark, f"{root}/batches").drop("batch")
     clean_and_publish(spark, landed, table=table, path=f"{root}/cleaned")
     materialize_reports(spark, spark.table(table), f"{root}/reports", database)
 
-    # The stored files are this run's own; the tables' names follow later runs.
-    stored = [common_rows(name, spark.read.parquet(f"{root}/reports/{name}")) for name in STORED_REPORTS]
-    result = stored[0]
-    for rows in stored[1:]:
-        result = result.unionByName(rows)
-    return result
+    return stacked_reports(spark, f"{root}/reports")
+
+
+def stacked_reports(spark: SparkSession, root: str) -> DataFrame:
+    """All reports stored below ``root`` as one table; the files are read, whatever the tables' names show."""
+    stored = [common_rows(name, spark.read.parquet(f"{root}/{name}")) for name in STORED_REPORTS]
+    return reduce(DataFrame.unionByName, stored)
+
+
+def refresh_dashboard(spark: SparkSession, source_dir: str, out_root: str, reports_root: str,
+                      database: str = "dashboard") -> DataFrame:
+    """Take in the batch files that landed since the last run and store all reports anew.
+
+    A stream keeps a summary of each landing below ``out_root``, with its progress; only new files are
+    read. The reports follow from the summaries of every file's latest landing, so a file that lands
+    again takes its earlier trades out of every report. Returns one row per report with its row count.
+    """
+    landing.await_done([landing.start_landing_partials(spark, source_dir, out_root, landing.summary_partial)])
+    return store_reports(spark, landing.current_partials(spark, out_root), reports_root, database)

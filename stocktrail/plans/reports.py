@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stocktrail.operators import activity as A
 from stocktrail.operators import issuers as I
+from stocktrail.operators import outlook as O
 from stocktrail.operators import politicians as P
 from stocktrail.operators import tickers as TK
 from stocktrail.operators import weekly as W
@@ -515,3 +516,46 @@ WITH latest AS (
 SELECT sector, CAST(date_trunc('week', traded_date) AS DATE) AS trade_week_start, count(*) AS count
 FROM trades_cleaned LEFT JOIN latest USING (issuer_ticker) GROUP BY 1, 2
 """
+
+
+def expected_weekly_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades per week as reported, and as expected once late filings are in."""
+    return O.expected_weekly_trades(trades_cleaned(spark, tables_dir))
+
+
+EXPECTED_WEEKLY_TRADES_SQL = """
+WITH t AS (SELECT CAST(date_trunc('week', traded_date) AS DATE) AS week,
+                  CAST(date_trunc('week', published_date) AS DATE) AS published
+           FROM trades_cleaned WHERE traded_date IS NOT NULL AND published_date IS NOT NULL),
+     span AS (SELECT min(published) AS first, max(published) AS last FROM t),
+     c AS (SELECT week, (last - week) // 7 AS age, greatest((published - week) // 7, 0) AS delay
+           FROM t, span WHERE week BETWEEN first AND last),
+     steps AS (SELECT unnest(range(0, (SELECT max(age) + 1 FROM c))) AS step),
+     growth AS (SELECT step, count(*) FILTER (WHERE delay <= step + 1) AS grown,
+                       count(*) FILTER (WHERE delay <= step) AS base
+                FROM steps JOIN c ON age > step GROUP BY step)
+SELECT week AS trade_week_start, count(*) AS reported,
+       count(*) * coalesce((SELECT product(CASE WHEN base = 0 THEN 1 ELSE grown / base END)
+                            FROM growth WHERE step >= c.age), 1) AS expected
+FROM c GROUP BY week, age
+"""
+
+
+def price_move_before_publication(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far a ticker's price moved between each trade and its publication."""
+    return O.price_move_before_publication(trades_cleaned(spark, tables_dir))
+
+
+PRICE_MOVE_BEFORE_PUBLICATION_SQL = """
+WITH t AS (SELECT * FROM trades_cleaned WHERE issuer_ticker IS NOT NULL AND traded_date IS NOT NULL
+                                          AND isfinite(price) AND price > 0),
+     p AS (SELECT issuer_ticker, traded_date AS priced_on, avg(CAST(price AS DOUBLE)) AS later_price
+           FROM t GROUP BY ALL),
+     j AS (SELECT t.*, CASE WHEN p.priced_on > t.traded_date THEN p.priced_on END AS priced_on,
+                  CASE WHEN p.priced_on > t.traded_date THEN p.later_price END AS later_price
+           FROM t ASOF LEFT JOIN p ON t.issuer_ticker = p.issuer_ticker AND t.published_date >= p.priced_on
+           WHERE t.published_date IS NOT NULL)
+SELECT politician, issuer_ticker, type, traded_date, published_date, price, priced_on, later_price,
+       later_price / CAST(price AS DOUBLE) - 1 AS price_change
+FROM j
+"""

@@ -1,8 +1,9 @@
 """The published lake: raw JSON-lines batches and the cleaned table partitioned by state.
 
-Publishing replaces the whole dataset (static overwrite), declares the table in the session
-catalog if it is missing and then syncs the catalog's partitions with the folders on disk, so
-that a state that vanished from the data also vanishes from the catalog.
+A published name is a view on one of two tables, each with a folder of its own. Publishing
+overwrites the table that the view does not read, declares it if it is missing, syncs its partitions
+with the folders on disk and then points the view at it. Readers thus see the old contents until the
+new ones are complete, a stopped run changes nothing for them, and two copies at most are kept.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stocktrail.schemas import CLEANED_COMMENTS, CLEANED_SCHEMA
+from stocktrail.schemas import CLEANED_COMMENTS, CLEANED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from stocktrail.session import checkpoint_root
 
 # Catalog database of the published tables (the session catalog rejects hyphens in names).
 DATABASE = "disclosures"
@@ -94,59 +96,76 @@ def recover_partitions(spark: SparkSession, name: str) -> None:
     spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
 
 
+def current_table(spark: SparkSession, name: str) -> str | None:
+    """The partitioned table that the published ``name`` reads now; None if it is not published."""
+    if not spark.catalog.tableExists(name):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'View Text'").collect()
+    return rows[0]["data_type"].split(" FROM ")[-1] if rows else None
+
+
 def publish_table(
     spark: SparkSession,
     df: DataFrame,
     name: str,
-    path: str,
+    path: str | None = None,
     by: str = "state",
     schema: T.StructType = CLEANED_SCHEMA,
     comments: dict[str, str] = CLEANED_COMMENTS,
     rebalance: bool = True,
 ) -> DataFrame:
-    """Overwrite ``path`` with ``df`` partitioned by ``by``, declare ``name``, sync partitions.
+    """Replace what the catalog name ``name`` reads by ``df``, partitioned by ``by``.
 
-    ``schema`` declares the table's columns (the cleaned table by default). Returns the rows
-    published at ``path``: the name serves other readers and follows later runs, which may
-    publish elsewhere.
+    Data lies below ``path``, by default a lasting folder of that name under the shared checkpoint
+    folder. ``df`` may read ``name`` itself. ``schema`` declares the columns (the cleaned table's by
+    default). Returns the table as read back by its name; that result keeps its rows through the next
+    run, which writes the other copy.
     """
-    write_partitioned(df, path, by, rebalance)
-    register_table(spark, name, path, schema=schema, partition_by=by, comments=comments)
-    recover_partitions(spark, name)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
-def write_raw_batches(raw: DataFrame, root: str, label_col: str = "batch") -> None:
-    """Write raw rows as JSON lines, one folder ``<label_col>=<label>`` per batch label.
-
-    A batch label that is written again replaces that batch only (dynamic overwrite); other
-    batches under ``root`` stay as they are. Rows are rebalanced by label, so a large batch is
-    written by several tasks into its one folder instead of by a single task.
+    path = path or f"{checkpoint_root(spark)}/stocktrail/published/{name}"
+    before = current_table(spark, name)
+    copy = "b" if before == f"{name}_a" else "a"
+    write_partitioned(df, f"{path}/{copy}", by, rebalance)
+    register_table(spark, f"{name}_{copy}", f"{path}/{copy}", schema, by, comments)
+    recover_partitions(spark, f"{name}_{copy}")
+    if before is None and spark.catalog.tableExists(name):
+        raise ValueError(f"{name} is a table that was not published here; drop it or publish under another name")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {name}_{copy}")
+    return spark.table(name)
+
+
+def write_batches(rows: DataFrame, root: str, labels: DataFrame | None = None, label_col: str = "batch") -> None:
+    """Write rows as JSON lines, one folder ``<label_col>=<label>`` per batch label.
+
+    A label that is written again replaces that batch only (dynamic overwrite); other batches under
+    ``root`` stay as they are. Each of ``labels`` (a table with that column) is replaced even if it has
+    no row: its file then holds one empty line, which JSON readers skip. Rows are rebalanced by
+    label, so a large batch is written by several tasks.
     """
+    fields = [c for c in rows.columns if c != label_col]
+    lines = rows.select(F.to_json(F.struct(*fields)).alias("value"), label_col)
+    if labels is not None:
+        empty = labels.join(rows.select(label_col).distinct(), label_col, "left_anti")
+        lines = lines.unionByName(empty.select(F.lit("").alias("value"), label_col))
     (
-        raw.hint("rebalance", label_col)
+        lines.hint("rebalance", label_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(label_col)
-        .json(root)
+        .text(root)
     )
 
 
-def write_empty_batch(spark: SparkSession, root: str, label: str, label_col: str = "batch") -> None:
-    """Replace the batch ``label`` by one without rows, which a dynamic overwrite cannot do."""
-    spark.range(0).selectExpr("'' AS politician").write.mode("overwrite").json(f"{root}/{label_col}={label}")
+def write_raw_batches(raw: DataFrame, root: str, label_col: str = "batch") -> None:
+    """Write raw trades as JSON-lines batches; see :func:`write_batches`."""
+    write_batches(raw.select(*RAW_COLUMNS, label_col), root, label_col=label_col)
 
 
 def scan_raw_batches(spark: SparkSession, root: str) -> DataFrame:
     """All raw batches under ``root`` with the fixed 13-string schema (never inferred)."""
-    from stocktrail.schemas import RAW_COLUMNS, RAW_SCHEMA
-
     schema = T.StructType(RAW_SCHEMA.fields + [T.StructField("batch", T.StringType())])
     return spark.read.schema(schema).json(root).select(*RAW_COLUMNS, "batch")
 
 
 def json_records(raw: DataFrame) -> DataFrame:
     """Each raw row as one JSON object in a ``value`` column, the form of a batch file line."""
-    from stocktrail.schemas import RAW_COLUMNS
-
     return raw.select(F.to_json(F.struct(*RAW_COLUMNS)).alias("value"))

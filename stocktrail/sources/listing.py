@@ -48,8 +48,11 @@ def extract_listing_rows(pages: DataFrame, table_class: str = TRADES_TABLE_CLASS
 
     With ``page_markers`` a page with an empty table also yields one row with ``row_idx``
     and ``error`` NULL. Works on batch and streaming DataFrames alike.
+
+    Pages are dealt out by id first: moving one costs far less than parsing it, and a small table
+    is one file that a single task would read.
     """
-    cols = pages.select(*PAGE_COLUMNS, "html")
+    cols = pages.select(*PAGE_COLUMNS, "html").repartition("page_id")
     fn = partial(
         extract_batches,
         table_class=table_class,

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stocktrail.functions.dates import utc_day, week_start
 from stocktrail.functions.ratios import per_member_ratio
 from stocktrail.operators.cleaning import clean_trades
+from stocktrail.operators.summary import trade_summary
 from stocktrail.operators.weekly import filter_types
 from stocktrail.schemas import CLEANED_COLUMNS, CLEANED_SCHEMA, LANDED_SCHEMA, RAW_COLUMNS
 from stocktrail.sources.landed import with_parsed
@@ -138,7 +139,8 @@ def start_landing_partials(
     ``partial`` maps the parsed lines of a micro-batch to rows that carry ``file`` and
     ``landed_at``. Each micro-batch writes ``partials/batch_id=<id>`` and the landings it saw
     to ``landings/batch_id=<id>`` with overwrite, so a micro-batch replayed after a restart
-    replaces its own output instead of adding to it.
+    replaces its own output instead of adding to it. Lines that are not one JSON object go to
+    ``quarantine/batch_id=<id>``.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -150,6 +152,8 @@ def start_landing_partials(
             cached.select("file", "landed_at").distinct().write.mode("overwrite").parquet(
                 f"{out_root}/landings/batch_id={batch_id}"
             )
+            (cached.where("malformed").select("file", "line_no", "landed_at", "line")
+             .write.mode("overwrite").parquet(f"{out_root}/quarantine/batch_id={batch_id}"))
         finally:
             cached.unpersist()
 
@@ -209,6 +213,11 @@ def state_activity_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
+def summary_partial(parsed: DataFrame) -> DataFrame:
+    """The trade summary of each landing, from which all dashboard reports follow."""
+    return trade_summary(clean_landed(parsed), keep=("file", "landed_at"))
+
+
 def monitor_partial(parsed: DataFrame) -> DataFrame:
     """Lines and malformed lines per landing."""
     return parsed.groupBy("file", "landed_at").agg(

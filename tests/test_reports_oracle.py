@@ -44,6 +44,8 @@ PAIRS = [
     (R.late_filing_share_by_week, R.LATE_FILING_SHARE_BY_WEEK_SQL),
     (R.repeat_issuer_trades, R.REPEAT_ISSUER_TRADES_SQL),
     (R.issuer_sector_activity, R.ISSUER_SECTOR_ACTIVITY_SQL),
+    (R.expected_weekly_trades, R.EXPECTED_WEEKLY_TRADES_SQL),
+    (R.price_move_before_publication, R.PRICE_MOVE_BEFORE_PUBLICATION_SQL),
 ]
 
 

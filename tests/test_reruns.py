@@ -28,15 +28,15 @@ def test_a_later_crawl_without_rows_empties_the_batch(spark, sf001):
     pages = listing_pages(spark, sf001)
     day = pages.agg(F.max("as_of")).first()[0]
     pages = pages.where(F.col("as_of") == F.lit(day))
-    root = f"{fresh_dir(spark, 'rerun')}/batches"
+    root = fresh_dir(spark, "rerun")
     crawl.ingest_pages(spark, pages, root)
-    assert scan_raw_batches(spark, root).count() > 0
+    assert scan_raw_batches(spark, f"{root}/batches").count() > 0
     # A made-up rerun of the day whose only page has an empty table.
     rerun = pages.limit(1).withColumns({
         "crawl_id": F.lit(10 ** 9).cast("long"), "fetched_at": F.expr("fetched_at + INTERVAL 1 DAY"),
         "html": F.lit('<table class="q-table trades-table"><tbody></tbody></table>')})
     crawl.ingest_pages(spark, rerun, root)
-    assert scan_raw_batches(spark, root).count() == 0
+    assert scan_raw_batches(spark, f"{root}/batches").count() == 0
 
 
 def test_page_stream_equals_batch_with_a_missing_page(spark, sf001):
@@ -46,6 +46,6 @@ def test_page_stream_equals_batch_with_a_missing_page(spark, sf001):
     work = fresh_dir(spark, "missing-page")
     pages.write.parquet(f"{work}/landing")
     landing.await_done(listing.start_stream_ingest(spark, f"{work}/landing", f"{work}/out"))
-    want = crawl.ingest_pages(spark, pages, f"{work}/batches")
+    want = crawl.ingest_pages(spark, pages, work)
     got = normalized(spark_rows(listing.kept_trades(spark, f"{work}/out")))
     assert got == normalized(spark_rows(want)) and got

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 from stocktrail.schemas import LANDED_SCHEMA, RAW_COLUMNS
+from stocktrail.sources.lake import current_table
 from stocktrail.streaming import landing as SL
 
 # Made-up trade fields for landed lines.
@@ -57,5 +58,6 @@ def test_published_current_rows_hold_only_the_latest_landing(spark, tmp_path):
     rows = table.collect()
     assert [(r.type, r.state) for r in rows] == [("sell", "CA")]
     assert table.columns[:2] == ["file", "line_no"] and table.columns[-1] == "state"
-    parts = [r[0] for r in spark.sql("SHOW PARTITIONS disclosures.incremental_check").collect()]
+    published = current_table(spark, "disclosures.incremental_check")
+    parts = [r[0] for r in spark.sql(f"SHOW PARTITIONS {published}").collect()]
     assert parts == ["state=CA"]
