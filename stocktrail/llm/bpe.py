@@ -11,6 +11,7 @@ import codecs
 import hashlib
 import json
 import re
+import unicodedata
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import repeat
 
@@ -21,6 +22,8 @@ from stocktrail.llm.common import map_texts
 
 # Pieces between white space repeat; this many are remembered per task.
 REMEMBERED = 400_000
+# Pieces whose ids and names are put together before they go into the digests.
+AT_ONCE = 4096
 # Punctuation behind a letter is always a word of its own.
 MARKS = ".,;:!?"
 # Letters up to U+00FF: ASCII, then the accented ones.
@@ -189,9 +192,13 @@ class ByteText:
 
 
 def split_marks(piece: str) -> list[str]:
-    """A piece cut into parts that can be encoded alone and recur more often than it does."""
+    """A piece cut into parts that can be encoded alone and recur more often than it does.
+
+    A mark is a word of its own only behind a letter, and some letters end in an accent once they are
+    in lower case and composed.
+    """
     word = piece.rstrip(MARKS)
-    if not word or not word[-1].isalpha():
+    if not word or not unicodedata.normalize("NFC", word[-1]).lower()[-1].isalpha():
         return [piece]
     parts = [word.lower() if word.isascii() and word.isalpha() else word, piece[len(word):]]
     return parts if parts[1] else parts[:1]
@@ -250,8 +257,15 @@ def _start_digest(path: str):
 
         def work(texts):
             for text in texts:
-                count, ids, names = encode.add(pieces(text))
-                yield count, hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(names.encode()).hexdigest()
+                total, gap, ids, names = 0, "", hashlib.sha256(), hashlib.sha256()
+                found = pieces(text)
+                for at in range(0, len(found), AT_ONCE):
+                    count, some_ids, some_names = encode.add(found[at: at + AT_ONCE])
+                    if count:
+                        ids.update((gap + some_ids).encode())
+                        names.update((gap + some_names).encode())
+                        total, gap = total + count, " "
+                yield total, ids.hexdigest(), names.hexdigest()
         return work
     return start
 

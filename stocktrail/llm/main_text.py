@@ -18,8 +18,8 @@ from stocktrail.llm.common import map_texts
 
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<svg(?=[\s/>])(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
-    r"|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|title)(?=[\s/>])[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<code>script|style)(?=[\s/>])[^>]*+>.*?(?:</(?P=code)\s*>|\Z)"
+    r"|<(?P<raw>noscript|template|textarea|iframe|title)(?=[\s/>])[^>]*+>.*?</(?P=raw)\s*>"
     r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<attrs>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-zA-Z!?][^>]*+>", re.S | re.I)
 NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -32,6 +32,13 @@ INLINE = set("a abbr acronym b bdi bdo big button cite code data del dfn em font
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
         "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
+# Elements whose text is not part of the page. One that is never closed ends at the next block.
+SILENT = {"svg", "select"}
+BLOCKS = set("address article aside blockquote body center dd div dl dt fieldset figure footer form h1 h2 h3 h4 h5 "
+             "h6 header hr main nav ol p pre section table ul".split())
+# A class name with one of these words describes a state of its element, not what the element is.
+STATES = set("has no not with without is open opened closed fixed sticky enabled disabled active visible".split())
+
 # Tag and attribute names, by what they usually mark.
 GROUPS = {
     "main": "article main content post story entry body text page blog paragraph",
@@ -51,15 +58,17 @@ N_GROUPS = len(GROUPS)
 
 
 class Node:
-    __slots__ = ("name", "parent", "groups", "path", "depth", "place", "children", "text", "chars", "linked", "tags", "wanted")
+    __slots__ = ("name", "parent", "groups", "hints", "depth", "place", "children", "text", "chars", "plain", "tags",
+                 "title", "wanted")
 
     def __init__(self, name: str, parent: Node | None, groups: int):
         self.name, self.parent, self.groups = name, parent, groups
-        self.path = groups | (parent.path if parent else 0)
+        self.hints: list[float] = []
         self.depth = parent.depth + 1 if parent else 0
         self.place = len(parent.children) if parent else 0
         self.children, self.text = [], []
-        self.chars = self.linked = self.tags = self.wanted = 0
+        self.chars = self.plain = self.tags = self.wanted = 0
+        self.title = name == "h1"
         if parent:
             parent.children.append(self)
 
@@ -69,9 +78,12 @@ def groups_of(name: str, attrs: str) -> int:
     bits = 1 << GROUP_OF[name] if name in GROUP_OF else 0
     if "=" in attrs:
         for found in NAMED.finditer(attrs):
-            for token in TOKEN.findall((found[1] or found[2] or found[3] or "").lower()):
-                if token in GROUP_OF:
-                    bits |= 1 << GROUP_OF[token]
+            for label in (found[1] or found[2] or found[3] or "").lower().split():
+                tokens = TOKEN.findall(label)
+                if STATES.isdisjoint(tokens):
+                    for token in tokens:
+                        if token in GROUP_OF:
+                            bits |= 1 << GROUP_OF[token]
     return bits
 
 
@@ -79,17 +91,20 @@ def parse(page: str) -> list[Node]:
     """The nodes of a page in page order; text hangs in leaves named ``#text``."""
     root = Node("#page", None, 0)
     nodes, node, leaf, links, at = [root], root, None, 0, 0
+    silent, nested = "", 0
 
     def add_text(piece: str) -> None:
         nonlocal leaf
+        if silent:
+            return
         if leaf is None:
             if not piece.strip():
                 return
             leaf = Node("#text", node, 0)
             nodes.append(leaf)
         leaf.text.append(piece)
-        if links:
-            leaf.linked += len(piece)
+        if not links:
+            leaf.plain += len(piece.strip())
 
     for m in TAG.finditer(page):
         if m.start() > at:
@@ -99,6 +114,13 @@ def parse(page: str) -> list[Node]:
         if not name:
             continue
         name, end = name.lower(), bool(m["end"])
+        if name in SILENT and (not silent or name == silent):
+            nested += -1 if end else not m["attrs"].endswith("/")
+            silent, nested = (name, nested) if nested > 0 else ("", 0)
+            continue
+        if silent and (end or name not in BLOCKS):
+            continue
+        silent, nested = "", 0
         node.tags += 1
         if name in INLINE:
             if name == "a":
@@ -124,7 +146,8 @@ def parse(page: str) -> list[Node]:
             node = node.parent
             if name == "tr" and node.name == "tr":
                 node = node.parent
-        node = Node(name, node, groups_of(name, m["attrs"]))
+        # What the whole page is called says nothing about its parts.
+        node = Node(name, node, groups_of(name, "" if name in ("html", "body") else m["attrs"]))
         nodes.append(node)
     if at < len(page):
         add_text(page[at:])
@@ -132,7 +155,11 @@ def parse(page: str) -> list[Node]:
 
 
 def node_features(nodes: list[Node]) -> list[tuple]:
-    """Sizes and densities of every subtree, its place among its siblings, and its groups."""
+    """Sizes and densities of every subtree, its place among its siblings, its groups and those above it.
+
+    What an element is called counts less for its inside the more of the page it holds: a wrapper that
+    is called after a menu or a footer is neither. Nor is one that holds the title.
+    """
     for n in nodes:
         if n.name == "#text":
             n.text = " ".join(entities.unescape("".join(n.text)).split())
@@ -140,17 +167,22 @@ def node_features(nodes: list[Node]) -> list[tuple]:
     for n in reversed(nodes):
         if n.parent:
             n.parent.chars += n.chars
-            n.parent.linked += n.linked
+            n.parent.plain += n.plain
             n.parent.tags += n.tags
+            n.parent.title |= n.title
             n.parent.wanted = n.parent.wanted or n.wanted
     whole = nodes[0].chars or 1
     rows = []
     for n in nodes:
         up = n.parent or n
+        n.hints = up.hints or [0.0] * N_GROUPS
+        if n.groups and not n.title:
+            outside = 1 - n.chars / whole
+            n.hints = [max(hint, outside * (n.groups >> g & 1)) for g, hint in enumerate(n.hints)]
         rows.append((
-            n.chars, n.chars / whole, n.linked / (n.chars or 1), n.tags / (n.chars or 1), n.depth,
-            n.place, len(up.children), up.chars / whole, up.linked / (up.chars or 1), n.name == "#text",
-            *[n.groups >> g & 1 for g in range(N_GROUPS)], *[n.path >> g & 1 for g in range(N_GROUPS)]))
+            n.chars, n.chars / whole, n.plain / (n.chars or 1), n.tags / (n.chars or 1), n.depth,
+            n.place, len(up.children), up.chars / whole, up.plain / (up.chars or 1), n.name == "#text", n.title,
+            *[n.groups >> g & 1 for g in range(N_GROUPS)], *n.hints))
     return rows
 
 
@@ -215,8 +247,8 @@ def decode(nodes: list[Node], score: np.ndarray) -> list[str]:
     return [n.text for i, n in enumerate(nodes) if chosen[i] and n.name == "#text"]
 
 
-# Marks main text in the layouts below; a private-use character that no page should hold.
-MARK = "\ue000"
+# Marks main text in the layouts below; counts as white space, so it leaves no trace in the features.
+MARK = "\x1d"
 
 
 def layouts(count: int, seed: int = 5) -> list[str]:
@@ -227,10 +259,15 @@ def layouts(count: int, seed: int = 5) -> list[str]:
         return " ".join("".join(rng.choice("etaoinsrhl") for _ in range(rng.randint(2, 9)))
                         for _ in range(rng.randint(low, high)))
 
+    def outer_class() -> str:
+        """Classes as wrappers carry them: of any group, or of no known one."""
+        named = [rng.choice(GROUPS[rng.choice(outside)].split()), words(1, 1), "page-" + words(1, 1)]
+        return f' class="{" ".join(rng.sample(named, rng.randint(1, 2)))}"' if rng.random() < 0.6 else ""
+
     def box(kind: str, inner: str, tags: dict[str, str]) -> str:
         if kind in tags and rng.random() < 0.5:
             return f"<{tags[kind]}>{inner}</{tags[kind]}>"
-        name = rng.choice(GROUPS[kind].split())
+        name = rng.choice(GROUPS[kind].split()) if kind != "menu" or rng.random() < 0.8 else words(1, 1)
         return f'<div {rng.choice(["class", "id"])}="{rng.choice(["", "site-", "x "])}{name}">{inner}</div>'
 
     semantic = {"menu": "nav", "header": "header", "footer": "footer", "side": "aside", "form": "form"}
@@ -240,7 +277,11 @@ def layouts(count: int, seed: int = 5) -> list[str]:
         inner = rng.choice([words(2, 25), f"<p>{words(3, 60)}</p>", f"<ul>{links}</ul>",
                             f"<h3>{words(1, 4)}</h3><p>{words(3, 30)}</p><p>{words(3, 30)}</p>"])
         if kind == "menu":
-            inner = f"<ul>{links}</ul>"
+            inner = rng.choice([f"<ul>{links}</ul>", re.sub("</?li>", " ", links)])
+        if kind == "header" and rng.random() < 0.2:
+            inner = f"<h1>{words(1, 3)}</h1>"
+        if kind == "comments" and rng.random() < 0.5:
+            inner = "".join(f"<div><p>{words(3, 60)}</p></div>" for _ in range(rng.randint(2, 12)))
         return box(kind, inner, semantic)
 
     outside = ["menu", "header", "footer", "side", "notice", "advert", "comments", "form"]
@@ -256,11 +297,16 @@ def layouts(count: int, seed: int = 5) -> list[str]:
         if rng.random() < 0.3:
             parts.insert(rng.randrange(len(parts) + 1), around(rng.choice(["advert", "side", "form", "notice"])))
         body = f"<h1>{MARK}{words(1, 12)}</h1>" * (rng.random() < 0.8) + "".join(parts)
-        body = rng.choice([f"<article>{body}</article>", f"<article>{body}</article>", f"<main>{body}</main>",
-                           box("main", body, {}), f"<main><article>{body}</article></main>", f"<div>{body}</div>"])
+        own = outer_class()
+        body = rng.choice([f"<article{own}>{body}</article>", f"<article{own}>{body}</article>",
+                           f"<main{own}>{body}</main>", box("main", body, {}),
+                           f"<main><article{own}>{body}</article></main>", f"<div{own}>{body}</div>"])
         before = [around(rng.choice(outside[:-2])) for _ in range(rng.randint(0, 4))]
         after = [around(rng.choice(outside[2:])) for _ in range(rng.randint(0, 4))]
-        pages.append("<html><body>" + "".join([*before, body, *after]) + "</body></html>")
+        whole = "".join([*before, body, *after])
+        for _ in range(rng.choice([0, 0, 1, 2])):
+            whole = f"<div{outer_class()}>{whole}</div>"
+        pages.append(f"<html><body>{whole}</body></html>")
     return pages
 
 
@@ -272,7 +318,6 @@ def train(count: int = 600) -> BoostedTrees:
         for n in nodes:
             if n.name == "#text":
                 n.wanted = int(any(MARK in piece for piece in n.text))
-                n.text = [piece.replace(MARK, "") for piece in n.text]
         rows += node_features(nodes)
         wanted += [n.wanted for n in nodes]
     return BoostedTrees().fit(np.array(rows, float), np.array(wanted, float))

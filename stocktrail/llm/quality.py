@@ -15,12 +15,17 @@ from stocktrail.llm.common import WORD, words_of
 
 SYMBOLS = "[#*$%&|<>]"
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of languages written mostly in plain ASCII letters: English, German, French,
+# Spanish, Italian and Portuguese, Dutch, Indonesian, Swahili.
 STOP_WORDS = (
     "the of and to in a is that for it as with was on be by at this from are "
     "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als "
     "de la le et les des en un du une que est pour qui dans par sur au plus pas avec "
-    "de la que el en y a los se del las un por con no una su para es al"
+    "de la que el en y a los se del las un por con no una su para es al "
+    "di che il per non sono si della o do da em os "
+    "het een van dat niet te op "
+    "yang dan untuk dengan ini itu "
+    "ya na wa kwa ni za katika"
 ).split()
 
 # (ratio name, smallest value, largest value, fewest words of a text that the rule judges).
@@ -29,7 +34,7 @@ RULES = (
     ("symbols_per_word", None, 0.15, 20),
     ("duplicate_line_share", None, 0.5, 20),
     ("shouted_word_share", None, 0.5, 20),
-    ("stop_word_share", 0.01, None, 100),
+    ("stop_words_or_accents", 0.01, None, 20),
 )
 
 MIN_WORDS = 20
@@ -72,7 +77,7 @@ def _let(value: Column, body) -> Column:
 
 def measures(text: Column) -> Column:
     """Counts over the whole text (null: none) as one struct."""
-    stop = sorted({s for word in STOP_WORDS for s in (word, word.capitalize())})
+    stop = sorted(set(STOP_WORDS))
     body = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(body, "\n", -1), lambda line: line.rlike(WORD))
     return _let(F.struct(words_of(body).alias("w"), lines.alias("l")), lambda parts: F.struct(
@@ -82,7 +87,8 @@ def measures(text: Column) -> Column:
         F.size(parts["l"]).cast("long").alias("n_lines"),
         (F.size(parts["l"]) - F.size(F.array_distinct(parts["l"]))).cast("long").alias("n_dup_lines"),
         repeated_window_words(parts["w"]).alias("n_repeat_words"),
-        F.size(F.filter(parts["w"], lambda x: x.isin(stop))).cast("long").alias("n_stop_words"),
+        F.size(F.filter(parts["w"], lambda x: F.lower(x).isin(stop))).cast("long").alias("n_stop_words"),
+        F.regexp_count(body, F.lit(r"[^\x00-\x7F]+")).cast("long").alias("n_accented"),
         F.regexp_count(body, F.lit("!!")).cast("long").alias("n_shouts"),
     ))
 
@@ -95,7 +101,8 @@ def rule_verdict(m: Column, rules=RULES) -> Column:
         "symbols_per_word": m["n_symbols"] / some,
         "duplicate_line_share": m["n_dup_lines"] / F.greatest(m["n_lines"], F.lit(1)),
         "shouted_word_share": m["n_shouts"] / some,
-        "stop_word_share": m["n_stop_words"] / some,
+        # Where a tenth of the words hold other letters, the list may not know the language.
+        "stop_words_or_accents": F.greatest(m["n_stop_words"], m["n_accented"] / 10) / some,
     }
     checks = []
     for name, low, high, least in rules:
