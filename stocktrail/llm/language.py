@@ -20,27 +20,27 @@ from stocktrail.llm.common import map_texts
 
 LETTERS = re.compile(r"[^\W\d_]+")
 BUCKETS = 1 << 16
-# Documents the model is fitted on, and the words taken from the middle of each.
-TRAINING_ROWS = 3_000
-SNIPPET_WORDS = 40
+# Documents that the model is fitted on; each is used whole.
+TRAINING_ROWS = 400
+# A longer row of letters, as in scripts without spaces, counts as several words of half this length.
+LONGEST_WORD = 40
 REMEMBERED = 200_000
 BLOCK = 64
 UNKNOWN = "und"
 
 
 def letter_words(text: str | None) -> list[str]:
-    """Lower-case words with at least one letter."""
-    found = LETTERS.findall((text or "").lower())
-    return [w for w in found if w.isalpha() or any(map(str.isalpha, w))]
+    """Lower-case words with at least one letter, long rows of letters cut into several."""
+    found = [w for w in LETTERS.findall((text or "").lower()) if w.isalpha() or any(map(str.isalpha, w))]
+    if max(map(len, found), default=0) <= LONGEST_WORD:
+        return found
+    step = LONGEST_WORD // 2
+    return [part for w in found for part in (
+        [w] if len(w) <= LONGEST_WORD else [w[at:at + step] for at in range(0, len(w), step)])]
 
 
 def features(word: str) -> list[int]:
-    """Columns of a word: lexicon entry, prefixes and suffixes up to 3 letters, trigrams.
-
-    Long words are described by their first and last 20 letters.
-    """
-    if len(word) > 40:
-        word = word[:20] + word[-20:]
+    """Columns of a word: lexicon entry, prefixes and suffixes up to 3 letters, trigrams."""
     edged = f"<{word}>"
     names = {"=" + word, *(edged[i:i + 3] for i in range(len(edged) - 2))}
     names.update("^" + word[:n] for n in (1, 2, 3))
@@ -48,8 +48,9 @@ def features(word: str) -> list[int]:
     return [zlib.crc32(n.encode("utf-8", "replace")) % BUCKETS for n in names]
 
 
-def marginals(emission: np.ndarray, starts: np.ndarray, transition: np.ndarray) -> np.ndarray:
-    """Probability of each label at each word, by forward-backward.
+def passes(emission: np.ndarray, starts: np.ndarray, transition: np.ndarray
+           ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The forward and backward passes over all words, up to a factor per word, and the step into each word.
 
     All texts form one chain: ``starts`` marks their first words, where the step forgets what came
     before. The chain is cut into blocks whose step matrices are multiplied side by side; the
@@ -81,8 +82,26 @@ def marginals(emission: np.ndarray, starts: np.ndarray, transition: np.ndarray)
         backward[:, -1 - t] = b
         b = (steps[:, -1 - t] @ b[:, :, None])[:, :, 0]
         b = b / b.sum(axis=1, keepdims=True)
-    both = (forward * backward).reshape(-1, labels)[:n]
-    return both / both.sum(axis=1, keepdims=True)
+    return (forward.reshape(-1, labels)[:n], backward.reshape(-1, labels)[:n],
+            steps.reshape(-1, labels, labels)[:n])
+
+
+def marginals(emission: np.ndarray, starts: np.ndarray, transition: np.ndarray) -> np.ndarray:
+    """Probability of each label at each word, by forward-backward."""
+    forward, backward, _ = passes(emission, starts, transition)
+    return _shares(forward * backward)
+
+
+def _shares(weights: np.ndarray) -> np.ndarray:
+    return weights / weights.sum(axis=tuple(range(1, weights.ndim)), keepdims=True)
+
+
+def expected_transitions(forward: np.ndarray, backward: np.ndarray, steps: np.ndarray,
+                         starts: np.ndarray) -> np.ndarray:
+    """How often each label is expected to follow each other one within a text."""
+    inner = np.flatnonzero(~starts)
+    inner = inner[inner > 0]
+    return _shares(forward[inner - 1, :, None] * steps[inner] * backward[inner, None, :]).sum(axis=0)
 
 
 def code_switched(snippets: list[tuple[list[str], int]]) -> list[list[tuple[str, int]]]:
@@ -110,9 +129,9 @@ def fit(snippets: list[tuple[list[str], int]], labels: int, steps: int = 40) ->
     size, squares, moves = len(word), np.full((BUCKETS, labels), 1e-8), np.full((labels, labels), 1e-8)
     for _ in range(steps):
         table = np.stack([np.bincount(owner, weights[flat, k], minlength=len(index)) for k in range(labels)], 1)
-        error = marginals(table[word], starts, transition)
-        # Expected transitions, with the labels of neighbours taken as independent given the text.
-        expected = error[inner - 1].T @ error[inner]
+        forward, backward, moved = passes(table[word], starts, transition)
+        expected = expected_transitions(forward, backward, moved, starts)
+        error = _shares(forward * backward)
         error[np.arange(size), truth] -= 1
         by_word = np.stack([np.bincount(word, error[:, k], minlength=len(index)) for k in range(labels)], 1)
         slope = np.stack([np.bincount(flat, by_word[owner, k], minlength=BUCKETS) for k in range(labels)], 1)
@@ -143,9 +162,7 @@ def train(known: DataFrame, limit: int = TRAINING_ROWS) -> tuple[list[str], np.n
     def start():
         def work(texts):
             for text in texts:
-                words = letter_words(text)
-                at = max(0, (len(words) - SNIPPET_WORDS) // 2)
-                yield (words[at:at + SNIPPET_WORDS],)
+                yield (letter_words(text),)
         return work
 
     drawn = known.withColumn("draw", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11))

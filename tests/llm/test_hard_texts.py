@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from stocktrail.llm import bpe, jobs, main_text, quality
+from stocktrail.llm import bpe, jobs, language, main_text, quality
 
 TEXT = ("<h1>The headline</h1><p>This paragraph is the text that readers came for, and it goes on for a while.</p>"
         "<p>A second one.</p>")
@@ -61,3 +63,26 @@ def test_stop_words_are_judged_alike_at_every_length(spark, n):
     shouted = " ".join(words[:-6] + ["the", "end", "of", "the", "of", "and"]).upper()
     df = spark.createDataFrame([(1, greek), (2, shouted), (3, " ".join(words))], "doc_id int, text string")
     assert {r.doc_id: r.kept for r in quality.quality_report(df).collect()} == {1: True, 2: True, 3: False}
+
+
+def test_every_letter_of_a_long_row_counts():
+    rows = ["".join(chr(0x4E00 + (i * k) % 900) for i in range(200)) for k in (7, 11)]
+    same_ends = [rows[0][:60] + middle + rows[0][-60:] for middle in (rows[0][60:140], rows[1][60:140])]
+    assert "".join(language.letter_words(same_ends[0])) == same_ends[0]
+    found = [[language.features(w) for w in language.letter_words(text)] for text in same_ends]
+    assert found[0] != found[1]
+
+
+def test_expected_transitions_equal_a_sum_over_all_labellings():
+    rng = np.random.default_rng(1)
+    emission, transition, starts = rng.normal(size=(6, 3)), rng.normal(size=(3, 3)), np.zeros(6, bool)
+    starts[[0, 4]] = True
+    want, total = np.zeros((3, 3)), 0.0
+    for labels in itertools.product(range(3), repeat=6):
+        moves = [(a, b) for n, (a, b) in enumerate(zip(labels, labels[1:]), 1) if not starts[n]]
+        weight = np.exp(sum(emission[n, k] for n, k in enumerate(labels)) + sum(transition[m] for m in moves))
+        total += weight
+        for move in moves:
+            want[move] += weight
+    got = language.expected_transitions(*language.passes(emission, starts, transition), starts)
+    assert np.allclose(got, want / total)
