@@ -32,7 +32,7 @@ from stocktrail.llm.common import stored
 # How the byte-level tokenizer splits a text.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Tokens aligned at once; a longer document is aligned alone.
-TOKENS_AT_ONCE = 1_000_000
+TOKENS_AT_ONCE = 200_000
 # Distinct pairs that a task counts before it writes them out.
 COUNTED = 1_000_000
 # Pairs whose counts every task holds at once: 16 bytes each. More are looked up in several passes.
@@ -206,6 +206,12 @@ def _map_batches(df: DataFrame, schema: T.StructType, start: Callable[[], Callab
     return df.mapInArrow(run, schema)
 
 
+def _lists(rows: list[np.ndarray]) -> pa.ListArray:
+    """One list of ids per row; arrays hold a ninth of what lists of Python numbers would."""
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))
+
+
 def both_tokens(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
     """``doc_id`` and the ids ``a`` and ``b`` that the two tokenizers give the whole text."""
     schema = T.StructType([docs.schema["doc_id"]] + T.StructType.fromDDL("a array<int>, b array<int>").fields)
@@ -215,8 +221,11 @@ def both_tokens(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
 
         def work(batches):
             for batch in batches:
-                both = [tokenizers.encode(text) for text in batch.column(1).to_pylist()]
-                yield batch.column(0), [a for a, _ in both], [b for _, b in both]
+                sides: tuple[list, list] = ([], [])
+                for text in batch.column(1):
+                    for side, ids in zip(sides, tokenizers.encode(text.as_py())):
+                        side.append(np.array(ids, np.int32))
+                yield batch.column(0), *map(_lists, sides)
         return work
 
     return _map_batches(docs.select("doc_id", "text"), schema, start)
