@@ -31,8 +31,8 @@ from stocktrail.llm.common import stored
 
 # How the byte-level tokenizer splits a text.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Tokens aligned at once; a longer document is aligned alone.
-TOKENS_AT_ONCE = 200_000
+# Packed ids aligned at once; a longer document is aligned alone.
+BYTES_AT_ONCE = 400_000
 # Distinct pairs that a task counts before it writes them out.
 COUNTED = 1_000_000
 # Pairs whose counts every task holds at once: 16 bytes each. More are looked up in several passes.
@@ -54,13 +54,13 @@ class Tokenizers:
         ranks = {bytes(symbols[c] for c in token): i
                  for token, i in spec["model"]["vocab"].items() if token not in special}
         self.bytes = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.byte_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
-        self.byte_sizes[list(ranks.values())] = [len(token) for token in ranks]
+        byte_lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+        byte_lengths[list(ranks.values())] = [len(token) for token in ranks]
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=piece_path)
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
         self.piece_bytes = [bytes([int(name[3:5], 16)]) if self.pieces.is_byte(i)
                             else name.replace("▁", " ").encode() for i, name in enumerate(names)]
-        self.piece_sizes = np.array([len(piece) for piece in self.piece_bytes])
+        self.lengths = byte_lengths, np.array([len(piece) for piece in self.piece_bytes])
 
     def encode(self, text: str | None) -> tuple[list[int], list[int]]:
         """Ids of a text by both, after one blank; none if it is empty or the pieces do not spell it."""
@@ -78,10 +78,10 @@ class Aligned:
     lies between any two neighbouring token ends of either side, a group between two common ones.
     """
 
-    def __init__(self, a: pa.ListArray, b: pa.ListArray, byte_sizes: np.ndarray, piece_sizes: np.ndarray):
-        self.a, self.b = (side.flatten().to_numpy().astype(np.int64) for side in (a, b))
-        self.ends_a, self.ends_b = np.cumsum(byte_sizes[self.a]), np.cumsum(piece_sizes[self.b])
-        self.sizes_a, self.sizes_b = (side.value_lengths().to_numpy() for side in (a, b))
+    def __init__(self, a: list[bytes], b: list[bytes], lengths: tuple[np.ndarray, np.ndarray]):
+        """``a`` and ``b`` hold the packed ids of each document, ``lengths`` the bytes of every token."""
+        (self.a, self.sizes_a), (self.b, self.sizes_b) = map(unpacked, (a, b), lengths)
+        self.ends_a, self.ends_b = np.cumsum(lengths[0][self.a]), np.cumsum(lengths[1][self.b])
         ends = np.append(0, self.ends_a)[np.cumsum(self.sizes_a)]
         is_end = np.zeros((2, int(ends[-1]) + 1), bool)
         is_end[0, self.ends_a], is_end[1, self.ends_b] = True, True
@@ -114,15 +114,28 @@ class Aligned:
         return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), words), "").to_pylist()
 
 
-def aligned_parts(batch: pa.RecordBatch, tokenizers: Tokenizers) -> Iterator[tuple[pa.RecordBatch, Aligned]]:
+def packed(ids: list[int], lengths: np.ndarray) -> bytes:
+    """Ids as numbers just wide enough for the vocabulary that ``lengths`` describes."""
+    return np.array(ids, np.min_scalar_type(len(lengths))).tobytes()
+
+
+def unpacked(rows: list[bytes], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all rows, one after the other, and how many each row has."""
+    kind = np.min_scalar_type(len(lengths))
+    return (np.frombuffer(b"".join(rows), kind).astype(np.int64),
+            np.array([len(row) for row in rows], np.int64) // kind.itemsize)
+
+
+def aligned_parts(batch: pa.RecordBatch, lengths: tuple[np.ndarray, np.ndarray]
+                  ) -> Iterator[tuple[pa.RecordBatch, Aligned]]:
     """The rows of a batch with columns ``a`` and ``b``, some at a time, and their alignment."""
-    ends = np.cumsum(batch.column("a").value_lengths().to_numpy().astype(np.int64))
+    ends = np.cumsum(pc.binary_length(batch.column("a")).to_numpy().astype(np.int64))
     start = 0
     while start < len(ends):
         before = ends[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(ends, before + TOKENS_AT_ONCE, "right")))
+        end = max(start + 1, int(np.searchsorted(ends, before + BYTES_AT_ONCE, "right")))
         part = batch.slice(start, end - start)
-        yield part, Aligned(part.column("a"), part.column("b"), tokenizers.byte_sizes, tokenizers.piece_sizes)
+        yield part, Aligned(part.column("a").to_pylist(), part.column("b").to_pylist(), lengths)
         start = end
 
 
@@ -206,40 +219,30 @@ def _map_batches(df: DataFrame, schema: T.StructType, start: Callable[[], Callab
     return df.mapInArrow(run, schema)
 
 
-def _lists(rows: list[np.ndarray]) -> pa.ListArray:
-    """One list of ids per row; arrays hold a ninth of what lists of Python numbers would."""
-    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))
-
-
 def both_tokens(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
-    """``doc_id`` and the ids ``a`` and ``b`` that the two tokenizers give the whole text."""
-    schema = T.StructType([docs.schema["doc_id"]] + T.StructType.fromDDL("a array<int>, b array<int>").fields)
+    """``doc_id`` and the packed ids ``a`` and ``b`` that the two tokenizers give the whole text."""
+    schema = T.StructType([docs.schema["doc_id"]] + T.StructType.fromDDL("a binary, b binary").fields)
 
     def start():
         tokenizers = Tokenizers(byte_path, piece_path)
 
         def work(batches):
             for batch in batches:
-                sides: tuple[list, list] = ([], [])
-                for text in batch.column(1):
-                    for side, ids in zip(sides, tokenizers.encode(text.as_py())):
-                        side.append(np.array(ids, np.int32))
-                yield batch.column(0), *map(_lists, sides)
+                both = [tuple(map(packed, tokenizers.encode(text.as_py()), tokenizers.lengths))
+                        for text in batch.column(1)]
+                yield batch.column(0), [a for a, _ in both], [b for _, b in both]
         return work
 
     return _map_batches(docs.select("doc_id", "text"), schema, start)
 
 
-def found_pairs(tokens: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
+def found_pairs(tokens: DataFrame, lengths: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """Distinct linked pairs of each task with the number of its documents that hold them."""
     def start():
-        tokenizers = Tokenizers(byte_path, piece_path)
-
         def work(batches):
             counts: Counter = Counter()
             for batch in batches:
-                for _, aligned in aligned_parts(batch, tokenizers):
+                for _, aligned in aligned_parts(batch, lengths):
                     pairs, documents = aligned.pair_counts()
                     counts.update(dict(zip(pairs.tolist(), documents.tolist())))
                     if len(counts) >= COUNTED:
@@ -287,7 +290,8 @@ def summed_counts(found: DataFrame, places: PairPlaces) -> np.ndarray:
     return whole
 
 
-def _look_up(tokens: DataFrame, byte_path: str, piece_path: str, counts: PairCounts, keep: list[str]) -> DataFrame:
+def _look_up(tokens: DataFrame, lengths: tuple[np.ndarray, np.ndarray], counts: PairCounts,
+             keep: list[str]) -> DataFrame:
     """Align every document again and add what its links have in ``counts`` to ``n_best`` and ``count_sum``.
 
     The columns ``keep`` pass through.
@@ -296,14 +300,12 @@ def _look_up(tokens: DataFrame, byte_path: str, piece_path: str, counts: PairCou
     schema = T.StructType(fields + T.StructType.fromDDL(REPORT_FIELDS).fields)
 
     def start():
-        tokenizers = Tokenizers(byte_path, piece_path)
-
         def per_document(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
             return np.diff(np.append(0, np.cumsum(values))[ends], prepend=0)
 
         def work(batches):
             for batch in batches:
-                for part, aligned in aligned_parts(batch, tokenizers):
+                for part, aligned in aligned_parts(batch, lengths):
                     found, best = counts.look_up(aligned.links)
                     digests = [hashlib.sha256(text[:-1].encode()).hexdigest() if text else ""
                                for text in aligned.group_texts()]
@@ -328,7 +330,8 @@ def alignment_report(docs: DataFrame, byte_path: str, piece_path: str,
     are ignored; an empty table gives no row.
     """
     tokens = stored(both_tokens(docs, byte_path, piece_path), "tokens")
-    found = stored(found_pairs(tokens, byte_path, piece_path), "pairs")
+    lengths = Tokenizers(byte_path, piece_path).lengths
+    found = stored(found_pairs(tokens, lengths), "pairs")
     slices = 1 + found.select("pair").distinct().count() * 3 // 2 // at_once
     report = tokens.withColumns({c: F.lit(0).cast("bigint") for c in ("n_best", "count_sum")})
     for n in range(slices):
@@ -336,6 +339,6 @@ def alignment_report(docs: DataFrame, byte_path: str, piece_path: str,
         part = found.where(F.pmod(F.xxhash64(F.shiftright("pair", 32)), F.lit(slices)) == n)
         places = PairPlaces(part.select("pair").distinct().toArrow().column(0).to_numpy())
         counts, last = PairCounts(places, summed_counts(part, places)), n == slices - 1
-        report = _look_up(report, byte_path, piece_path, counts, ["doc_id"] if last else ["doc_id", "a", "b"])
+        report = _look_up(report, lengths, counts, ["doc_id"] if last else ["doc_id", "a", "b"])
         report = report if last else stored(report, "counted")
     return report
