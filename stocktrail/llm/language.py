@@ -11,6 +11,7 @@ import math
 import re
 import zlib
 from collections import defaultdict
+from itertools import chain, repeat
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,25 +19,33 @@ from pyspark.sql import functions as F
 
 from stocktrail.llm.common import map_texts
 
-LETTERS = re.compile(r"[^\W\d_]+")
+# A word is a row of letters. One of over 40, as in scripts without spaces, counts as several words.
+LETTERS = re.compile(r"[^\W\d_]{1,40}")
 BUCKETS = 1 << 16
 # Documents that the model is fitted on; each is used whole.
 TRAINING_ROWS = 400
-# A longer row of letters, as in scripts without spaces, counts as several words of half this length.
-LONGEST_WORD = 40
 REMEMBERED = 200_000
 BLOCK = 64
 UNKNOWN = "und"
 
 
 def letter_words(text: str | None) -> list[str]:
-    """Lower-case words with at least one letter, long rows of letters cut into several."""
-    found = [w for w in LETTERS.findall((text or "").lower()) if w.isalpha() or any(map(str.isalpha, w))]
-    if max(map(len, found), default=0) <= LONGEST_WORD:
-        return found
-    step = LONGEST_WORD // 2
-    return [part for w in found for part in (
-        [w] if len(w) <= LONGEST_WORD else [w[at:at + step] for at in range(0, len(w), step)])]
+    """Lower-case words with at least one letter."""
+    found = LETTERS.findall((text or "").lower())
+    return [w for w in found if w.isalpha() or any(map(str.isalpha, w))]
+
+
+class Columns(dict):
+    """The column of every feature name; short names recur in many words and are remembered."""
+
+    def __missing__(self, name: str) -> int:
+        column = zlib.crc32(name.encode("utf-8", "replace")) % BUCKETS
+        if len(name) <= 4 and len(self) < REMEMBERED:
+            self[name] = column
+        return column
+
+
+COLUMNS = Columns()
 
 
 def features(word: str) -> list[int]:
@@ -45,7 +54,7 @@ def features(word: str) -> list[int]:
     names = {"=" + word, *(edged[i:i + 3] for i in range(len(edged) - 2))}
     names.update("^" + word[:n] for n in (1, 2, 3))
     names.update("$" + word[-n:] for n in (1, 2, 3))
-    return [zlib.crc32(n.encode("utf-8", "replace")) % BUCKETS for n in names]
+    return list(map(COLUMNS.__getitem__, names))
 
 
 def passes(emission: np.ndarray, starts: np.ndarray, transition: np.ndarray
@@ -196,25 +205,22 @@ def label_texts(docs: DataFrame, keep: list[str], languages: list[str], weights:
         table = np.zeros((REMEMBERED, max(1, len(languages))))
 
         def look_up(words: list[str]) -> np.ndarray:
-            found = np.empty((len(words), table.shape[1]))
-            places = [rows.get(w, -1) for w in words]
-            for i, w in enumerate(words):
-                if places[i] < 0:
-                    at = rows.get(w)
-                    if at is None:
-                        if len(rows) >= REMEMBERED:
-                            known = [j for j in range(i) if places[j] >= 0]
-                            found[known] = table[[places[j] for j in known]]
-                            for j in known:
-                                places[j] = -2
-                            rows.clear()
-                        at = rows[w] = len(rows)
-                        table[at] = light[features(w)].sum(axis=0)
-                    places[i] = at
-            where = np.array(places)
-            live = where >= 0
-            found[live] = table[where[live]]
-            return found
+            """The summed weights of every word; each distinct word is worked out once while remembered."""
+            places = np.fromiter(map(rows.get, words, repeat(-1)), np.int64, len(words))
+            new = np.flatnonzero(places < 0).tolist()
+            if len(rows) + len(new) > REMEMBERED:
+                rows.clear()
+                half = len(words) // 2 if len(words) > REMEMBERED else 0
+                return np.concatenate([look_up(words[:half]), look_up(words[half:])]) if half else look_up(words)
+            distinct = dict.fromkeys(words[i] for i in new)
+            if distinct:
+                first = len(rows)
+                rows.update(zip(distinct, range(first, first + len(distinct))))
+                columns = [features(word) for word in distinct]
+                begins = np.cumsum([0, *map(len, columns[:-1])])
+                table[first: len(rows)] = np.add.reduceat(light[np.fromiter(chain(*columns), np.int64)], begins)
+                places[new] = [rows[words[i]] for i in new]
+            return table[places]
 
         def work(texts):
             pending, size = [], 0
