@@ -83,7 +83,7 @@ def test_kept_fields_and_landed_batches(spark, sf01, walk, tmp_path):
     from stocktrail.sources.lake import scan_raw_batches
 
     root = str(tmp_path / "batches")
-    kept = crawl.ingest_listing_pages(spark, sf01, batches_root=root).collect()
+    kept = crawl.ingest_listing_pages(spark, sf01, root=str(tmp_path)).collect()
     assert {(r.crawl_id, r.page, r.row_idx) for r in kept} == set(walk["kept"])
     for r in kept:
         found = walk["kept"][(r.crawl_id, r.page, r.row_idx)]
