@@ -22,12 +22,17 @@ def words_of(text: Column | str) -> Column:
     return F.coalesce(found, F.array().cast("array<string>"))
 
 
+def named(column: str) -> Column:
+    """The column of that name, whatever dots or marks the name holds."""
+    return F.col("`" + column.replace("`", "``") + "`")
+
+
 def map_texts(df: DataFrame, column: str, keep: Sequence[str], fields: str,
               start: Callable[[], Callable[[list], Iterable[tuple]]]) -> DataFrame:
     """``keep`` columns of ``df`` with new ``fields`` (a DDL string) worked out from ``column``.
 
     ``start`` is called once per task and returns the function that turns a list of values
-    into as many tuples. Kept columns pass through as they are, whatever their type.
+    into as many tuples. Kept columns pass through as they are, whatever their type and name.
     """
     added = T.StructType.fromDDL(fields)
     schema = T.StructType([df.schema[c] for c in keep] + added.fields)
@@ -45,8 +50,9 @@ def map_texts(df: DataFrame, column: str, keep: Sequence[str], fields: str,
                 names=kept + [f.name for f in types],
             )
 
-    # The value travels under a name of its own, so any column may also be kept.
-    return df.select(*kept, F.col(column).alias("__value__")).mapInArrow(run, schema)
+    # Columns travel under plain names, so theirs may hold anything and the value may also be kept.
+    plain = [named(c).alias(f"c{i}") for i, c in enumerate([*kept, column])]
+    return df.select(*plain).mapInArrow(run, schema)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktrail.llm.common import map_texts
+from stocktrail.llm.common import map_texts, named
 
 # Possessive runs keep every pattern linear in the text. The e-mail pattern also matches runs
 # without an address (group 1 is then unset), which the search has to step over whole.
@@ -115,6 +115,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
                 continue
             if context_score(text, *m.span(), PRIOR[kind]) >= THRESHOLD:
                 spans.append((kind, *m.span()))
+                taken.append(m.span())
     return spans
 
 
@@ -160,4 +161,4 @@ def redact_texts(docs: DataFrame) -> DataFrame:
     def start():
         return lambda texts: ((redact(t, find_spans(t)),) for t in texts)
     others = [c for c in docs.columns if c != "text"]
-    return map_texts(docs, "text", others, "text string", start).select(*docs.columns)
+    return map_texts(docs, "text", others, "text string", start).select(*map(named, docs.columns))
