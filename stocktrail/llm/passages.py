@@ -7,8 +7,8 @@ Sorting all suffixes of a corpus would move every byte fifty times, so suffixes
    strings mostly share it, so a document becomes a list of short stretches, each with one gram.
    Equal strings share their gram, so stretches whose gram no other document has are done.
 2. The other stretches travel, with their text, to where their gram is gathered. There their
-   suffixes are put in order. Suffixes that agree on 50 bytes are neighbours, ordered by document,
-   so the first of each such run is the earliest copy.
+   suffixes are put in order, and the previous and the next suffix from a smaller document give the
+   longest match with earlier text. Where it reaches 50 bytes, the suffix starts a copy.
 """
 
 from __future__ import annotations
@@ -221,21 +221,48 @@ def cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield _batch(key=np.where(sent, key, span * 31 + doc), doc_id=doc, span=span, body=column)
 
 
-def first_holders(data: bytes, starts: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """For suffixes of ``data``, the smallest document among those that share 50 bytes with each.
+def nearest_smaller(shared: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """What each suffix shares with the nearest suffix before it that is from a smaller document.
 
-    Suffixes are sorted by their first 50 bytes, then by document, so the head of each run of equal
-    ones is from the smallest document.
+    ``shared`` holds what neighbours in suffix order share: element ``i`` is for ``i - 1`` and ``i``.
+    All suffixes look back at once, and each goes on from where the one it looks at has got to.
+    Matches under ``LENGTH`` are not followed to their end, since nothing depends on them.
+    """
+    found = shared.copy()
+    found[:1] = 0
+    at = np.arange(-1, len(doc) - 1)
+    seeking = np.flatnonzero((found >= LENGTH) & (doc[at] >= doc))
+    while len(seeking):
+        via = at[seeking]
+        found[seeking], at[seeking] = np.minimum(found[seeking], found[via]), at[via]
+        seeking = seeking[(found[seeking] >= LENGTH) & (doc[at[seeking]] >= doc[seeking])]
+    return found
+
+
+def longest_previous_factors(data: bytes, starts: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """For suffixes of ``data``, how many bytes each shares with one of a smaller document.
+
+    Suffixes are put in order by their first 50 bytes. The longest earlier match of a suffix is then
+    with the previous or the next one that is from a smaller document. Lengths stop at 50; where
+    they are less, they are rounded down to a multiple of eight and may be short.
     """
     # Only the words at the suffixes are copied; the text itself may be much longer.
     words = words_in_place(data)
     keys = [words[starts + p].astype(np.uint64) for p in (42, 40, 32, 24, 16, 8, 0)]
     order = np.lexsort((doc, *keys))
+    shared = np.zeros(len(order), np.int8)
+    equal = np.ones(max(0, len(order) - 1), bool)
     # One key at a time is put in order and let go.
-    a, b = runs(*(keys.pop()[order] for _ in range(len(keys))))
-    holder = np.empty(len(order), np.int64)
-    holder[order] = np.repeat(doc[order][a], b - a + 1)
-    return holder
+    for length in (8, 16, 24, 32, 40, 48, LENGTH):
+        key = keys.pop()[order]
+        equal &= key[1:] == key[:-1]
+        shared[1:][equal] = length
+    doc = doc[order]
+    before = nearest_smaller(shared, doc)
+    after = nearest_smaller(np.roll(shared, -1)[::-1], doc[::-1])[::-1]
+    factors = np.empty(len(order), np.int8)
+    factors[order] = np.maximum(before, after)
+    return factors
 
 
 def copied_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,7 +288,7 @@ def copied_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     segment = np.repeat(np.arange(len(size)), counts)
     inner = np.arange(len(segment)) - np.repeat(np.cumsum(counts) - counts, counts)
     data = body.dictionary.buffers()[2].to_pybytes() if len(segment) else b""
-    copied = first_holders(data, offsets[segment] + inner, earliest[segment]) < earliest[segment] if len(segment) else []
+    copied = longest_previous_factors(data, offsets[segment] + inner, earliest[segment]) >= LENGTH if len(segment) else []
     own = np.zeros(len(size), np.int64)
     np.bitwise_or.at(own, segment[copied], np.int64(1) << inner[copied])
     mask = np.where((size[which] == 0) | (doc != earliest[which]), full, own[which])
