@@ -49,39 +49,51 @@ def holding_periods(df: DataFrame) -> DataFrame:
     prices first (NULL last). Each sell closes the oldest open buy; a sell that finds none has no
     effect. Let the balance be buys less sells up to a trade. Sells without effect are those that
     take the balance to a new low below zero, so a running minimum counts them, and the n-th sell
-    with effect closes the n-th buy: an equi-join on that number, without a loop over trades.
+    with effect closes the n-th buy.
+
+    Equal trades are folded to one row with their number before any pair is ordered, so a pair
+    that trades all day long costs one row per day, side and price. Folded buys and sells then cover
+    ranges of numbers. Cut at every end of a range, each piece lies in one buy row and at most one
+    sell row, and only the result is expanded to single buys.
     """
     pair = ["politician", "issuer_name"]
     sells = F.col("type") == "sell"
     trades = (
         df.where(F.col("type").isin("buy", "sell") & F.col("traded_date").isNotNull())
         .dropna(subset=pair)
-        .select(*pair, "traded_date", "price", sells.alias("sells"))
-    )
-    # Trades that tie in this order are equal, so either may come first.
-    so_far = (
-        Window.partitionBy(*pair)
-        .orderBy("traded_date", "sells", F.asc_nulls_last("price"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .groupBy(*pair, "traded_date", "price", sells.alias("sells"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    step = F.when(F.col("sells"), -1).otherwise(1)
+    in_order = Window.partitionBy(*pair).orderBy("traded_date", "sells", F.asc_nulls_last("price"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sold = F.when(F.col("sells"), F.col("n")).otherwise(0)
+    # The number of the last buy of a row, or of the last buy that its sells close.
     counted = (
-        trades.withColumn("balance", F.sum(step).over(so_far))
-        .withColumn("unmatched", F.greatest(F.lit(0), -F.min("balance").over(so_far)))
-        .withColumn("before", F.coalesce(F.lag("unmatched").over(
-            Window.partitionBy(*pair).orderBy("traded_date", "sells", F.asc_nulls_last("price"))), F.lit(0)))
-        .withColumn("nth", F.count_if(F.col("sells") == F.lit(False)).over(so_far))
-        .withColumn("nth", F.when(F.col("sells"), F.col("nth") - F.col("balance") - F.col("unmatched"))
-                    .otherwise(F.col("nth")))
+        trades.withColumn("sold", F.sum(sold).over(so_far))
+        .withColumn("bought", F.sum(F.col("n") - sold).over(so_far))
+        .withColumn("unmatched", F.greatest(F.lit(0), F.max(F.col("sold") - F.col("bought")).over(so_far)))
+        .withColumn("closed", F.col("sold") - F.col("unmatched"))
+        .withColumn("closed_before", F.coalesce(F.lag("closed").over(in_order), F.lit(0)))
+    )
+    trade = F.struct("traded_date", "price")
+    ends = (
+        counted.where(~F.col("sells") | (F.col("closed") > F.col("closed_before")))
+        .groupBy(*pair, F.when(F.col("sells"), F.col("closed")).otherwise(F.col("bought")).alias("end"))
+        .agg(F.max(F.when(~F.col("sells"), trade)).alias("buy"), F.max(F.when(F.col("sells"), trade)).alias("sell"))
+    )
+    backwards = Window.partitionBy(*pair).orderBy(F.desc("end"))
+    from_end = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pieces = ends.select(
+        *pair,
+        F.last("buy", ignorenulls=True).over(from_end).alias("buy"),
+        F.last("sell", ignorenulls=True).over(from_end).alias("sell"),
+        (F.col("end") - F.coalesce(F.lead("end").over(backwards), F.lit(0))).alias("buys"),
     )
-    bought = counted.where(~F.col("sells")).select(
-        *pair, "nth", F.col("traded_date").alias("bought_on"), F.col("price").alias("buy_price"))
-    sold = counted.where(F.col("sells") & (F.col("unmatched") == F.col("before"))).select(
-        *pair, "nth", F.col("traded_date").alias("sold_on"), F.col("price").alias("sell_price"))
-    ratio = F.col("sell_price").cast("double") / F.nullif(F.col("buy_price").cast("double"), F.lit(0.0))
-    return bought.join(sold, [*pair, "nth"], "left").select(
-        *pair, "bought_on", "buy_price", "sold_on", "sell_price",
-        F.datediff("sold_on", "bought_on").alias("days_held"), ratio.alias("price_ratio"))
+    ratio = F.col("sell.price").cast("double") / F.nullif(F.col("buy.price").cast("double"), F.lit(0.0))
+    return pieces.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "buys"))).select(
+        *pair, F.col("buy.traded_date").alias("bought_on"), F.col("buy.price").alias("buy_price"),
+        F.col("sell.traded_date").alias("sold_on"), F.col("sell.price").alias("sell_price"),
+        F.datediff("sell.traded_date", "buy.traded_date").alias("days_held"), ratio.alias("price_ratio"))
 
 
 def politician_attribute_conflicts(df: DataFrame) -> DataFrame:
