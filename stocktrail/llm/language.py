@@ -67,15 +67,24 @@ def passes(emission: np.ndarray, starts: np.ndarray, transition: np.ndarray
     """
     n, labels = emission.shape
     blocks = -(-n // BLOCK)
-    weight = np.exp(emission - emission.max(axis=1, keepdims=True))
-    steps = np.where(starts[:, None, None], 1.0, np.exp(transition - transition.max())) * weight[:, None, :]
-    steps = np.concatenate([steps, np.broadcast_to(np.eye(labels), (blocks * BLOCK - n, labels, labels))])
-    steps = steps.reshape(blocks, BLOCK, labels, labels)
+    rest = blocks * BLOCK - n
 
-    whole = steps[:, 0]
+    def side_by_side(values: np.ndarray, filler: float | bool) -> np.ndarray:
+        """Place in the block first and block last, so that one operation serves all blocks."""
+        full = np.concatenate([values, np.full((rest, *values.shape[1:]), filler)])
+        return np.ascontiguousarray(np.moveaxis(full.reshape(blocks, BLOCK, *values.shape[1:]), 0, -1))
+
+    weight = side_by_side(np.exp(emission - emission.max(axis=1, keepdims=True)), 1.0)
+    move = np.exp(transition - transition.max())[:, :, None]
+    steps = np.where(side_by_side(starts, True)[:, None, None, :], 1.0, move) * weight[:, None]
+    if rest:
+        steps[BLOCK - rest:, :, :, -1] = np.eye(labels)
+
+    whole = steps[0]
     for t in range(1, BLOCK):
-        whole = whole @ steps[:, t]
-        whole = whole / whole.max(axis=(1, 2), keepdims=True)
+        whole = sum(whole[:, k, None] * steps[t, k] for k in range(labels))
+        whole /= whole.max(axis=(0, 1))
+    whole = np.ascontiguousarray(np.moveaxis(whole, -1, 0))
     ahead, behind = np.ones((blocks, labels)), np.ones((blocks, labels))
     for k in range(1, blocks):
         row = ahead[k - 1] @ whole[k - 1]
@@ -83,16 +92,16 @@ def passes(emission: np.ndarray, starts: np.ndarray, transition: np.ndarray
         row = whole[-k] @ behind[-k]
         behind[-k - 1] = row / row.sum()
 
-    forward, backward = np.empty((blocks, BLOCK, labels)), np.empty((blocks, BLOCK, labels))
-    a, b = ahead, behind
+    forward, backward = np.empty((BLOCK, labels, blocks)), np.empty((BLOCK, labels, blocks))
+    a, b = np.ascontiguousarray(ahead.T), np.ascontiguousarray(behind.T)
     for t in range(BLOCK):
-        a = (a[:, None, :] @ steps[:, t])[:, 0]
-        a = forward[:, t] = a / a.sum(axis=1, keepdims=True)
-        backward[:, -1 - t] = b
-        b = (steps[:, -1 - t] @ b[:, :, None])[:, :, 0]
-        b = b / b.sum(axis=1, keepdims=True)
-    return (forward.reshape(-1, labels)[:n], backward.reshape(-1, labels)[:n],
-            steps.reshape(-1, labels, labels)[:n])
+        a = (a[:, None] * steps[t]).sum(axis=0)
+        a /= a.sum(axis=0)
+        forward[t], backward[-1 - t] = a, b
+        b = (steps[-1 - t] * b).sum(axis=1)
+        b /= b.sum(axis=0)
+    return (np.moveaxis(forward, -1, 0).reshape(-1, labels)[:n],
+            np.moveaxis(backward, -1, 0).reshape(-1, labels)[:n], np.moveaxis(steps, -1, 0))
 
 
 def marginals(emission: np.ndarray, starts: np.ndarray, transition: np.ndarray) -> np.ndarray:
@@ -108,6 +117,7 @@ def _shares(weights: np.ndarray) -> np.ndarray:
 def expected_transitions(forward: np.ndarray, backward: np.ndarray, steps: np.ndarray,
                          starts: np.ndarray) -> np.ndarray:
     """How often each label is expected to follow each other one within a text."""
+    steps = steps.reshape(-1, *steps.shape[2:])
     inner = np.flatnonzero(~starts)
     inner = inner[inner > 0]
     return _shares(forward[inner - 1, :, None] * steps[inner] * backward[inner, None, :]).sum(axis=0)
