@@ -1,7 +1,6 @@
 """Extract trade rows from stored listing pages, in parallel over pages.
 
-Each task reads a batch of pages through Arrow and runs the per-page reader of
-:mod:`stocktrail.sources.listing_html`; everything after that (stripping, dates, the cutoff,
+A function on each page's HTML runs the reader of :mod:`stocktrail.sources.listing_html`; everything after that (stripping, dates, the cutoff,
 errors) is built-in Spark expressions. A page yields either one page-level error row
 (``row_idx`` NULL) or one row per ``tr`` of its trades table.
 """
@@ -20,20 +19,16 @@ from stocktrail.sources.listing_html import (
     CLASS_FIELDS,
     PAGE_COLUMNS,
     TRADES_TABLE_CLASS,
-    extract_batches,
+    page_rows,
 )
 
 # Ship the page reader with each task by value, so executors need not have the package
 # installed.
 cloudpickle.register_pickle_by_value(listing_html)
 
-EXTRACTED_SCHEMA = T.StructType(
+# What a page's reader returns per table row.
+ROW_SCHEMA = T.StructType(
     [
-        T.StructField("page_id", T.LongType()),
-        T.StructField("crawl_id", T.LongType()),
-        T.StructField("as_of", T.DateType()),
-        T.StructField("page", T.IntegerType()),
-        T.StructField("fetched_at", T.TimestampType()),
         T.StructField("row_idx", T.IntegerType()),
         T.StructField("cells", T.ArrayType(T.StringType())),
     ]
@@ -50,16 +45,18 @@ def extract_listing_rows(pages: DataFrame, table_class: str = TRADES_TABLE_CLASS
     and ``error`` NULL. Works on batch and streaming DataFrames alike.
 
     Pages are dealt out by id first: moving one costs far less than parsing it, and a small table
-    is one file that a single task would read.
+    is one file that a single task would read. Pages are large, so they go to Python in Spark's small
+    pickled batches; an Arrow batch would hold thousands.
     """
-    cols = pages.select(*PAGE_COLUMNS, "html").repartition("page_id")
-    fn = partial(
-        extract_batches,
-        table_class=table_class,
-        names=EXTRACTED_SCHEMA.fieldNames(),
-        page_markers=page_markers,
+    read = F.udf(
+        partial(page_rows, table_class=table_class, page_markers=page_markers),
+        T.ArrayType(ROW_SCHEMA),
+        useArrow=False,
     )
-    return cols.mapInArrow(fn, EXTRACTED_SCHEMA)
+    # Called nondeterministic, the reader is never copied into a filter, where it would run again.
+    parsed = pages.select(*PAGE_COLUMNS, "html").repartition("page_id").select(
+        *PAGE_COLUMNS, read.asNondeterministic()("html").alias("rows"))
+    return parsed.select(*PAGE_COLUMNS, F.inline("rows"))
 
 
 def listing_table_cells(extracted: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stocktrail.sources import listing_html
 from stocktrail.sources.listing_html import read_page
 
 # A made-up listing page row in the layout of the trades table.
@@ -86,6 +87,31 @@ def test_void_tags_and_entities():
     assert row["issuer_name"] == "Birch 'n' Co" and row["error"] is None
 
 
+# Odd pieces of markup, made up for the test.
+ODD = ["<!-- a -- b -->", "<!-->", "<script>if (a < b) '</td>'</script>", "<STYLE>td {}</STYLE>", "<td class=q-field>", "</ td>",
+       "<title>a</title>", "<textarea><td></textarea>", "a < b &amp; c", "&lt", "<br/>", "<div/>", "</div>", "</table>",
+       "<template>t</template>", "<![CDATA[x]]>", "<?x?>", '<a b="x>y">', "<", "<td"]
+
+
+@pytest.mark.parametrize("odd", ODD)
+def test_plain_markup_reads_as_the_standard_parser_reads_it(odd, monkeypatch):
+    whole = page(ROW.format(extra="<td>tenth</td>"))
+    pages = [whole[:at] + odd + whole[at:] for at, mark in enumerate(whole) if mark == "<"]
+    found = [read_page(p) for p in pages]
+    # Without plain markup the standard parser reads everything.
+    monkeypatch.setattr(listing_html, "PLAIN", re.compile("(?!)"))
+    assert found == [read_page(p) for p in pages]
+
+
+def test_a_tag_that_repeats_is_read_once(monkeypatch):
+    read = []
+    feed = listing_html._TagReader.feed
+    monkeypatch.setattr(listing_html, "_TAGS", {})
+    monkeypatch.setattr(listing_html._TagReader, "feed", lambda self, tag: (read.append(tag), feed(self, tag)))
+    assert len(read_page(page(ROW.format(extra="") * 50))) == 50
+    assert len(read) == len(set(read)) < 30
+
+
 def _strptime_published(text: str, as_of: dt.date):
     if "Today" in text:
         return as_of
