@@ -4,19 +4,50 @@ from __future__ import annotations
 
 import pytest
 
-from stocktrail.operators import ingest as G
-from stocktrail.plans import crawl
-from stocktrail.sources.listing import extract_listing_rows
+from stocktrail.plans import crawl, dashboard
+from stocktrail.session import fresh_dir
+from stocktrail.sources import listing
 from stocktrail.sources.tables import listing_pages
+from stocktrail.streaming import listing as stream
 
-JOBS = {
+
+def stream_pages(spark, tables):
+    folder = fresh_dir(spark, "pages")
+    listing_pages(spark, tables).write.parquet(f"{folder}/in")
+    for query in stream.start_stream_ingest(spark, f"{folder}/in", f"{folder}/out"):
+        query.awaitTermination()
+
+
+READERS = {
     "listing_table_cells": crawl.listing_table_cells,
 }
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", READERS)
 def test_pages_reach_python_in_small_batches_and_once(spark, sf001, name):
-    plan = JOBS[name](spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    plan = READERS[name](spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "MapInArrow" not in plan and "ArrowEvalPython" not in plan
     # The adaptive plan is shown once before it runs.
     assert plan.count("BatchEvalPython") == 1
+
+
+# Jobs that store what they extract and return what follows from it.
+JOBS = {
+    "pages_to_dashboard": dashboard.pages_to_dashboard,
+}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_jobs_extract_once_and_in_small_batches(spark, sf001, name, monkeypatch):
+    plans, extract = [], listing.extract_listing_rows
+
+    def watched(*args, **kwargs):
+        rows = extract(*args, **kwargs)
+        plans.append(rows._jdf.queryExecution().analyzed().toString())
+        return rows
+
+    monkeypatch.setattr(listing, "extract_listing_rows", watched)
+    monkeypatch.setattr(stream, "extract_listing_rows", watched)
+    JOBS[name](spark, sf001)
+    (plan,) = plans
+    assert "MapInArrow" not in plan
