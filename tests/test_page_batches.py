@@ -37,6 +37,7 @@ JOBS = {
     "pages_to_dashboard": dashboard.pages_to_dashboard,
     "crawl_to_state_activity": crawl.crawl_to_state_activity,
     "ingest_listing_pages": crawl.ingest_listing_pages,
+    "stream_ingest_listing_pages": stream_pages,
 }
 
 
