@@ -68,10 +68,12 @@ def cleaning_null_report(raw: DataFrame) -> DataFrame:
 def duplicate_rows(df: DataFrame, columns=RAW_COLUMNS) -> DataFrame:
     """Each distinct full row that occurs at least twice, with its number of copies.
 
-    Grouping treats NULL as equal to NULL; partial aggregation folds copies before the shuffle.
+    Grouping treats NULL as equal to NULL. Most rows have no copy, so folding them before the shuffle
+    would only fill the memory of the tasks that read large files; they are dealt out first.
     """
     return (
-        df.groupBy(*columns)
+        df.repartition(*columns)
+        .groupBy(*columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
