@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import tracemalloc
+
 import pyarrow as pa
 
 from stocktrail.llm.common import stored
@@ -33,6 +36,21 @@ def test_stretches_that_differ_around_a_shared_gram_need_their_text():
     assert steps(TEXT, TEXT.upper()) == []
 
 
+def test_listing_stretches_takes_little_memory_however_much_text_comes():
+    # Made-up text.
+    pick = random.Random(5).choices
+    batches = [pa.RecordBatch.from_pydict({"text": ["".join(pick("abcdefgh ", k=10_000)) for _ in range(100)],
+                                           "doc_id": list(range(i, i + 100))}) for i in range(0, 800, 100)]
+    tracemalloc.start()
+    try:
+        found = sum(len(lots) // 26 for batch in list_stretches(iter(batches)) for lots in batch["stretches"].to_pylist())
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found > 400_000
+    assert most < 120 << 20
+
+
 def test_a_stored_step_leaves_no_shuffled_files(spark):
     def shuffled():
         blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks()
