@@ -55,5 +55,5 @@ def test_page_jobs_read_each_page_once(spark, sf01):
 
     for job in (crawl.listing_table_cells, crawl.listing_extraction_errors):
         plan = _plan(job(spark, sf01))
-        assert len(re.findall(r"^\(\d+\) MapInArrow", plan, re.M)) == 1, job.__name__
+        assert len(re.findall(r"^\(\d+\) BatchEvalPython", plan, re.M)) == 1, job.__name__
 
