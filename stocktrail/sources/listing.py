@@ -26,6 +26,9 @@ from stocktrail.sources.listing_html import (
 # installed.
 cloudpickle.register_pickle_by_value(listing_html)
 
+# Into how many tasks per core pages are dealt out, so that cores end at about the same time.
+TASKS_PER_CORE = 4
+
 # What a page's reader returns per table row.
 ROW_SCHEMA = T.StructType(
     [
@@ -45,16 +48,18 @@ def extract_listing_rows(pages: DataFrame, table_class: str = TRADES_TABLE_CLASS
     and ``error`` NULL. Works on batch and streaming DataFrames alike.
 
     Pages are dealt out by id first: moving one costs far less than parsing it, and a small table
-    is one file that a single task would read. Pages are large, so they go to Python in Spark's small
-    pickled batches; an Arrow batch would hold thousands.
+    is one file that a single task would read. The number of tasks is fixed, since adaptive execution would
+    merge them to one or two more than there are cores, and the cores would wait for the last. Pages are
+    large, so they go to Python in Spark's small pickled batches; an Arrow batch would hold thousands.
     """
     read = F.udf(
         partial(page_rows, table_class=table_class, page_markers=page_markers),
         T.ArrayType(ROW_SCHEMA),
         useArrow=False,
     )
+    tasks = TASKS_PER_CORE * pages.sparkSession.sparkContext.defaultParallelism
     # Called nondeterministic, the reader is never copied into a filter, where it would run again.
-    parsed = pages.select(*PAGE_COLUMNS, "html").repartition("page_id").select(
+    parsed = pages.select(*PAGE_COLUMNS, "html").repartition(tasks, "page_id").select(
         *PAGE_COLUMNS, read.asNondeterministic()("html").alias("rows"))
     return parsed.select(*PAGE_COLUMNS, F.inline("rows"))
 

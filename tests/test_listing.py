@@ -145,6 +145,46 @@ def test_rows_that_are_not_whole_are_read_with_what_surrounds_them(monkeypatch):
     assert found == [read_page(p) for p in pages]
 
 
+def test_rows_that_differ_in_classes_of_no_field_are_found_by_one_pattern(monkeypatch):
+    split, tags = [], listing_html.PLAIN_TAG
+
+    class Watched:
+        def split(self, source):
+            split.append(source)
+            return tags.split(source)
+
+    monkeypatch.setattr(listing_html, "_ROW_PATTERNS", [])
+    monkeypatch.setattr(listing_html, "PLAIN_TAG", Watched())
+    rows = "".join(ROW.format(extra=f'<td class="size size-{i}">{i}</td>').replace("q-field party", f"q-field party-{i}")
+                   for i in range(400))
+    found = read_page(page(rows))
+    assert [row["cells"][9] for row in found] == [str(i) for i in range(400)]
+    assert {row["party"] for row in found} == {"Republican"}
+    assert len(split) <= listing_html.ROWS_PER_PATTERN
+
+
+# Changes to a row's markup, made up for the test: most move a field, add one or take one away.
+CHANGES = [("<td>", '<td class="q-field">'), ("q-field party", "q-field"), ("q-field party", "party"), ("q-field party", "party q-field"),
+           ("q-field party", "q-field  issuer-ticker "), ("q-field issuer-ticker", "q-field  issuer-ticker"),
+           ("q-field issuer-ticker", "q-field issuer-tickers"), ("issuer-name", "issuer-name x"), ("politician-name ", ""),
+           ('class="size"', 'class="&#113;-field"'), ('class="size"', 'class="q-field issuer-ticker"'), ('class="size"', 'class=""'),
+           ('class="size"', 'class="a<b"'), ('class="size"', 'id="size"'), ('href="/a"', 'href="</tr>"'), ('href="/a"', 'href="a>b"'),
+           ('href="/a"', 'href="q-field"'), ('href="/a"', "href='/a'"), (" Self ", " S < f "), (" Self ", "<b>Self</b>"), (" Self ", "&lt;")]
+
+
+def test_a_pattern_takes_no_row_with_other_fields(monkeypatch):
+    whole = ROW.format(extra="").replace("<td> Self", '<td class="size"> Self').replace("<a>", '<a href="/a">')
+    rows = [whole] + [whole.replace(old, new, 1) for old, new in CHANGES]
+    assert len(set(rows)) == len(rows)
+    # Each row gives a pattern that all others are then held against.
+    monkeypatch.setattr(listing_html, "ROWS_PER_PATTERN", 1)
+    pairs = [page(a + b) for a in rows for b in rows]
+    monkeypatch.setattr(listing_html, "MAX_ROW_PATTERNS", len(rows))
+    found = [read_page(p) for p in pairs]
+    monkeypatch.setattr(listing_html, "whole_row", lambda source: None)
+    assert found == [read_page(p) for p in pairs]
+
+
 def _strptime_published(text: str, as_of: dt.date):
     if "Today" in text:
         return as_of

@@ -57,3 +57,9 @@ def test_jobs_extract_once_and_in_small_batches(spark, sf001, name, monkeypatch)
     JOBS[name](spark, sf001)
     (plan,) = plans
     assert "MapInArrow" not in plan
+
+
+def test_pages_are_dealt_out_to_more_tasks_than_cores(spark, sf001):
+    rows = listing.extract_listing_rows(listing_pages(spark, sf001))
+    # Adaptive execution would merge so few pages into fewer tasks.
+    assert rows.rdd.getNumPartitions() == 4 * spark.sparkContext.defaultParallelism
