@@ -38,9 +38,13 @@ def utc_day(ts: str | Column) -> Column:
 
 
 def listing_date(text: str | Column) -> Column:
-    """Date of a listing date cell in 'yyyy d MMM' or 'd MMMyyyy' layout, else NULL."""
+    """Date of a listing date cell in 'yyyy d MMM' or 'd MMMyyyy' layout, else NULL.
+
+    A text is read in the one layout it can have: a failed try costs far more than a date that is read.
+    """
     t = _col(text)
-    return F.coalesce(F.try_to_date(t, "yyyy d MMM"), F.try_to_date(t, "d MMMyyyy"))
+    day_is_second = t.rlike(r"^\S+ \d")
+    return F.when(day_is_second, F.try_to_date(t, "yyyy d MMM")).otherwise(F.try_to_date(t, "d MMMyyyy"))
 
 
 def resolve_published(text: str | Column, as_of: str | Column) -> Column:

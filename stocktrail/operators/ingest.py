@@ -25,23 +25,29 @@ WHOLE_CELLS = {"traded_date": 3, "filed_after": 4, "owner": 5, "type": 6, "size"
 UNREADABLE_DATE = "unreadable published date"
 
 
-def published_day() -> F.Column:
-    """The resolved published day of an extracted row (cell 2, stripped)."""
-    return resolve_published(strip_text(F.get("cells", 2)), F.col("as_of"))
+def with_day(extracted: DataFrame) -> DataFrame:
+    """Extracted rows with their resolved ``published`` day (cell 2, stripped), unless they hold it already.
+
+    Reading dates is the costly part of every later step, so stored rows should hold it.
+    """
+    if "published" in extracted.columns:
+        return extracted
+    # The text is a column of its own, to be stripped once for all tries.
+    shown = extracted.withColumn("published_text", strip_text(F.get("cells", 2)))
+    return shown.withColumn("published", resolve_published("published_text", "as_of")).drop("published_text")
 
 
 def row_error() -> F.Column:
-    """Why an extracted table row cannot be used, or NULL; page-level errors pass through."""
-    unreadable = F.col("row_idx").isNotNull() & published_day().isNull()
+    """Why a row of :func:`with_day` cannot be used, or NULL; page-level errors pass through."""
+    unreadable = F.col("row_idx").isNotNull() & F.col("published").isNull()
     return F.coalesce(F.col("error"), F.when(unreadable, F.lit(UNREADABLE_DATE)))
 
 
 def with_published(extracted: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
     """Table rows with the resolved published day, the crawl's cutoff and the row's error."""
-    rows = extracted.where(F.col("row_idx").isNotNull())
+    rows = with_day(extracted).where(F.col("row_idx").isNotNull())
     return rows.select(
         "*",
-        published_day().alias("published"),
         F.date_sub("as_of", days).alias("cutoff"),
         row_error().alias("row_error"),
     )
@@ -98,7 +104,7 @@ def extraction_errors(extracted: DataFrame) -> DataFrame:
 
     One projection over the extracted rows, so the pages are read once.
     """
-    return extracted.select(
+    return with_day(extracted).select(
         "page_id", "crawl_id", "page", "row_idx", row_error().alias("error")
     ).where(F.col("error").isNotNull())
 
@@ -112,7 +118,7 @@ def crawl_summary(pages: DataFrame, extracted: DataFrame, days: int = LOOKBACK_D
         F.first("as_of").alias("as_of"), F.count(F.lit(1)).alias("pages")
     )
     has_row = F.col("row_idx").isNotNull()
-    per_rows = extracted.groupBy("crawl_id").agg(
+    per_rows = with_day(extracted).groupBy("crawl_id").agg(
         F.count_if(~has_row).alias("error_pages"),
         F.count_if(has_row).alias("table_rows"),
         F.count_if(has_row & row_error().isNotNull()).alias("error_rows"),

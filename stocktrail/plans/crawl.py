@@ -18,11 +18,11 @@ from stocktrail.sources.tables import listing_pages
 def extracted_rows(spark: SparkSession, pages: DataFrame, work: str | None = None) -> DataFrame:
     """Extract every page once and keep the result as a table below the checkpoint root.
 
-    Parsing HTML is the costly step; writing its result cuts the lineage, so later steps and
-    retried tasks read rows instead of parsing pages again.
+    Parsing HTML and dates is costly; writing the result cuts the lineage, so later steps and
+    retried tasks read rows and published days instead of parsing again.
     """
     path = f"{work or fresh_dir(spark, 'listing')}/extracted"
-    listing.extract_listing_rows(pages).write.parquet(path)
+    G.with_day(listing.extract_listing_rows(pages)).write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stocktrail.functions.dates import PUBLISHED_LAYOUT
 from stocktrail.functions.text import strip_text
-from stocktrail.operators.ingest import LOOKBACK_DAYS, WHOLE_CELLS, published_day, row_error
+from stocktrail.operators.ingest import LOOKBACK_DAYS, WHOLE_CELLS, row_error, with_day
 from stocktrail.schemas import LISTING_SCHEMA, RAW_COLUMNS
 from stocktrail.sources.listing import extract_listing_rows
 from stocktrail.sources.listing_html import CLASS_FIELDS
@@ -46,13 +46,13 @@ def pages_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: in
 
 def prepared_rows(extracted: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
     """Every extracted row or page error with its reason, age flag and raw trade fields."""
-    published = published_day()
+    published = F.col("published")
     fields = {
         **{c: F.col(c) for c in CLASS_FIELDS},
         "published_date": F.date_format(published, PUBLISHED_LAYOUT),
         **{c: strip_text(F.get("cells", i)) for c, i in WHOLE_CELLS.items()},
     }
-    return extracted.select(
+    return with_day(extracted).select(
         "crawl_id",
         "page_id",
         "page",

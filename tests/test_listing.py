@@ -335,3 +335,18 @@ def test_reader_agrees_with_a_regex_reader_on_stored_pages(spark, sf01):
             continue
         assert [x["cells"] for x in a] == [y["cells"] for y in b]
         assert [tuple(x.get(k) for k in keys) for x in a] == [tuple(y.get(k) for k in keys) for y in b]
+
+
+def test_published_days_in_both_layouts_and_neither(spark):
+    from pyspark.sql import functions as F
+
+    from stocktrail.functions.dates import listing_date
+
+    # Cell texts made up for the test.
+    texts = ["2024 5 Jun", "2024 05 Jun", "5 Jun2024", "15 Jun2024", "12024 5 Jun", "5 Jun 2024", "2024 Jun 5", "2024 5 Juni", "31 Feb2024",
+             "2024 31 Feb", "05 Jun2024", "5 5 Jun", "5  Jun2024", "2024  5 Jun", "5 jun2024", " 2024 5 Jun", "", "x", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    tried = F.coalesce(F.try_to_date("t", "yyyy d MMM"), F.try_to_date("t", "d MMMyyyy"))
+    found = rows.select("t", listing_date("t").alias("day"), tried.alias("want")).collect()
+    assert [r.day for r in found] == [r.want for r in found]
+    assert [r.day for r in found[:3]] == [dt.date(2024, 6, 5)] * 3

@@ -63,3 +63,8 @@ def test_pages_are_dealt_out_to_more_tasks_than_cores(spark, sf001):
     rows = listing.extract_listing_rows(listing_pages(spark, sf001))
     # Adaptive execution would merge so few pages into fewer tasks.
     assert rows.rdd.getNumPartitions() == 4 * spark.sparkContext.defaultParallelism
+
+
+def test_steps_after_extraction_read_stored_days_instead_of_cells(spark, sf001):
+    plan = crawl.ordered_stop_losses(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "published:date" in plan and "cells" not in plan
