@@ -112,25 +112,21 @@ def extraction_errors(extracted: DataFrame) -> DataFrame:
 def crawl_summary(pages: DataFrame, extracted: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
     """Per crawl: pages, error pages, table rows, error rows, kept trades, whether it stopped.
 
-    ``extracted`` is read by three small aggregations, so it should be a stored table.
+    ``extracted`` is read several times, so it should be a stored table.
     """
     per_pages = pages.groupBy("crawl_id").agg(
         F.first("as_of").alias("as_of"), F.count(F.lit(1)).alias("pages")
     )
     has_row = F.col("row_idx").isNotNull()
+    old = has_row & row_error().isNull() & (F.col("published") <= F.date_sub("as_of", days))
     per_rows = with_day(extracted).groupBy("crawl_id").agg(
         F.count_if(~has_row).alias("error_pages"),
         F.count_if(has_row).alias("table_rows"),
         F.count_if(has_row & row_error().isNotNull()).alias("error_rows"),
+        F.bool_or(old).alias("stopped"),
     )
-    rows = with_published(extracted, days)
-    kept = kept_rows(rows).groupBy("crawl_id").agg(F.count(F.lit(1)).alias("kept"))
-    stops = crawl_stops(rows).select("crawl_id", F.lit(True).alias("stopped"))
-    out = (
-        per_pages.join(per_rows, "crawl_id", "left")
-        .join(kept, "crawl_id", "left")
-        .join(stops, "crawl_id", "left")
-    )
+    kept = kept_rows(with_published(extracted, days)).groupBy("crawl_id").agg(F.count(F.lit(1)).alias("kept"))
+    out = per_pages.join(per_rows, "crawl_id", "left").join(kept, "crawl_id", "left")
     zero = F.lit(0).cast("long")
     return out.select(
         "crawl_id",

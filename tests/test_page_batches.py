@@ -68,3 +68,9 @@ def test_pages_are_dealt_out_to_more_tasks_than_cores(spark, sf001):
 def test_steps_after_extraction_read_stored_days_instead_of_cells(spark, sf001):
     plan = crawl.ordered_stop_losses(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "published:date" in plan and "cells" not in plan
+
+
+def test_crawl_summary_reads_the_extracted_rows_three_times(spark, sf001):
+    plan = crawl.crawl_summary(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    # Once for the counts, once for the stops and once for the rows before them; the pages are read as well.
+    assert plan.count("FileScan parquet") == 4 and "cells" not in plan
