op4_nearest_vectors: read postings once for a group of queries

Symptom: Finding the best matches took far more Python time than scoring all vectors plainly would.
Evidence: Each query walked all posting lists alone, and segments of equal length were so wide at both ends that no vector was ruled out; 0.02 GB took 1474 Python CPU seconds a GB, 154 in the JVM and 9 of GC.
Fix: Segments now end at even steps of the component, so most vectors are ruled out before exact scoring, and 16 queries take each segment together.
Effect: at 0.6 GB of input CPU 245 -> 146 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 11152 -> 1594 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 984 -> 130 s, peak JVM execution memory of a task 122 -> 122 MB; with hot keys, at 0.6 GB of input CPU 151 -> 147 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -1,9 +1,9 @@
 """Exact top-k inner products with an impact-ordered, score-at-a-time index.
 
 Vectors are dealt into slices. In each slice the postings of a dimension are cut into segments of
-similar components; a query takes segments in the order of what they can add to a score, adds
-one quantised impact for the whole segment, and stops once the rest cannot change the answer. What
-may still belong to it is scored exactly.
+similar components, at even steps between the smallest and the largest. A few queries at a time take
+segments in the order of what they can add to a score, add one quantised impact for the whole segment,
+and stop once the rest cannot change the answer. What may still belong to it is scored exactly.
 """
 
 from __future__ import annotations
@@ -18,56 +18,67 @@ from pyspark.sql import functions as F
 SCALE = 1024
 TOP = 10
 SLICE_ROWS = 8192
-SEGMENTS = 16
-STEP = 128
+LEVELS = 32
+STEPS = 4
+TOGETHER = 16
 
 
 class ImpactIndex:
     """Posting segments of one slice of integer vectors."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
-        order = np.argsort(vectors, axis=0, kind="stable")
-        cuts = np.unique(np.linspace(0, len(ids), SEGMENTS + 1).astype(int))
-        self.postings = [[order[a:b, d] for a, b in zip(cuts, cuts[1:])] for d in range(vectors.shape[1])]
-        ranked = np.take_along_axis(vectors, order, axis=0)
-        self.low, self.high = ranked[cuts[:-1]].T, ranked[cuts[1:] - 1].T
-
-    def top(self, query_id: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
-        """The ``k`` best ``(vec_id, score)`` but the query's own, ties to the smaller id."""
-        q = query[:, None]
-        best = np.where(q >= 0, q * self.high, q * self.low)
-        least = np.where(q >= 0, q * self.low, q * self.high)
-        floor = least.min(axis=1, keepdims=True)
-        impact, most, width = least - floor, best - floor, best - least
-        # Segments of a dimension from the best to the worst, then all of them by what they can add.
-        turn = np.where(q >= 0, np.arange(most.shape[1])[::-1], np.arange(most.shape[1]))
-        ranked = np.take_along_axis(most, turn, axis=1)
-        loose = np.maximum.accumulate(np.take_along_axis(width, turn, axis=1), axis=1)
-        after = np.maximum(np.concatenate([ranked[:, 1:], np.zeros_like(q)], axis=1), loose)
-        before = np.concatenate([ranked[:, :1], after[:, :-1]], axis=1)
-        order = np.argsort(-ranked, axis=None, kind="stable")
-        missing = ranked[:, 0].sum() - np.cumsum((before - after).ravel()[order])
-        dims, places = np.unravel_index(order, ranked.shape)
-        places = turn[dims, places]
-        adds = impact[dims, places].tolist()
-
-        own = self.ids == query_id
-        found = np.zeros(len(self.ids), np.int64)
-        few = 4 * k
-        for at, (d, s) in enumerate(zip(dims.tolist(), places.tolist())):
-            if adds[at]:
-                found[self.postings[d][s]] += adds[at]
-            last = at + 1 == len(adds)
-            if last or (at + 1) % STEP == 0:
-                sure = np.where(own, -1, found)
-                bar = np.partition(sure, -k)[-k] if len(sure) > k else -1
-                possible = np.flatnonzero((found + missing[at] >= bar) & ~own)
-                if last or len(possible) <= few:
-                    break
-        scores = self.vectors[possible] @ query
-        rank = np.lexsort((self.ids[possible], -scores))[:k]
-        return list(zip(self.ids[possible][rank].tolist(), scores[rank].tolist()))
+        self.ids, self.vectors, self.postings = ids, vectors, []
+        starts, low, high = [], [], []
+        for column in vectors.T:
+            order = np.argsort(column, kind="stable")
+            edges = np.linspace(column[order[0]], column[order[-1]], LEVELS + 1)[1:-1]
+            parts = [p for p in np.split(order, np.searchsorted(column, edges, sorter=order)) if len(p)]
+            starts.append(len(self.postings))
+            self.postings += parts
+            low += [column[p[0]] for p in parts]
+            high += [column[p[-1]] for p in parts]
+        self.starts, self.low, self.high = np.array(starts, int), np.array(low), np.array(high)
+        self.dims = np.repeat(np.arange(len(starts)), np.diff([*starts, len(self.postings)]))
+        self.reach = np.maximum(-vectors.min(axis=0).astype(float), vectors.max(axis=0))
+
+    def top(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[int, int, int]]:
+        """``(query_id, vec_id, score)`` of the ``k`` best of each query but its own, ties to the smaller id.
+
+        All queries take a segment together, so its postings are read once for all of them.
+        """
+        possible = self.ids != query_ids[:, None]
+        # Sums of whole numbers below this are exact in floating point; larger vectors are all scored.
+        if (np.abs(queries.astype(float)) @ self.reach).max() < 1 << 52:
+            possible &= self._candidates(possible, queries, min(k, len(self.ids)))
+        hits = []
+        for query_id, query, row in zip(query_ids.tolist(), queries, possible):
+            places = np.flatnonzero(row)
+            ids, scores = self.ids[places], self.vectors[places] @ query
+            rank = np.lexsort((ids, -scores))[:k]
+            hits += [(query_id, *hit) for hit in zip(ids[rank].tolist(), scores[rank].tolist())]
+        return hits
+
+    def _candidates(self, others: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
+        """Which vectors may be among the ``k`` best ``others`` of each query."""
+        q = queries[:, self.dims]
+        least, most = np.minimum(q * self.low, q * self.high), np.maximum(q * self.low, q * self.high)
+        order = np.argsort(-np.maximum(-least, most).max(axis=0), kind="stable")
+        impacts = np.zeros(len(order))
+        taken = np.zeros(self.vectors.shape[::-1])
+        for step in np.array_split(order, STEPS):
+            impacts[step] = self.low[step]
+            for at in step.tolist():
+                taken[self.dims[at], self.postings[at]] = impacts[at]
+            found = queries.astype(float) @ taken
+            # By how much scores may still move apart: in each dimension a vector is in one segment.
+            missing = (np.maximum.reduceat(most - q * impacts, self.starts, axis=1)
+                       - np.minimum.reduceat(least - q * impacts, self.starts, axis=1)).sum(axis=1)
+            found[~others] = -np.inf
+            bar = np.partition(found, -k, axis=1)[:, -k]
+            possible = found >= (bar - missing)[:, None]
+            if possible.sum(axis=1).max() <= 4 * k:
+                break
+        return possible
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -111,9 +122,10 @@ def top_matches(vectors: DataFrame, k: int = TOP, every: int = 100) -> DataFrame
                     held.append((ids, values))
                     continue
                 if index is None and held:
-                    index = ImpactIndex(*map(np.concatenate, zip(*held)))
+                    index, held = ImpactIndex(*map(np.concatenate, zip(*held))), []
                 if index is not None:
-                    found = [(q, *hit) for q, v in zip(ids.tolist(), values) for hit in index.top(q, v, k)]
+                    found = [hit for at in range(0, len(ids), TOGETHER)
+                             for hit in index.top(ids[at:at + TOGETHER], values[at:at + TOGETHER], k)]
                     if found:
                         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)],
                                                          ["query_id", "vec_id", "score"])

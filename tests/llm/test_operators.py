@@ -181,6 +181,57 @@ def test_top_matches_are_exact(spark):
     assert vector_search.top_matches(frame.limit(0)).count() == 0
 
 
+def best_matches(ids, vectors, places, k):
+    """Every vector scored for the query at each of ``places``."""
+    hits = []
+    for at in places:
+        scores = vectors @ vectors[at]
+        best = [j for j in np.lexsort((ids, -scores)) if ids[j] != ids[at]][:k]
+        hits += [(int(ids[at]), int(ids[j]), int(scores[j])) for j in best]
+    return hits
+
+
+def test_queries_read_postings_together_and_rule_most_vectors_out():
+    class Counted(list):
+        read = 0
+
+        def __getitem__(self, at):
+            self.read += 1
+            return super().__getitem__(at)
+
+    rng = np.random.default_rng(3)
+    ids, vectors = np.arange(3000), rng.normal(0, 128, (3000, 16)).astype(np.int64)
+    index = vector_search.ImpactIndex(ids, vectors)
+    segments = len(index.postings)
+    index.postings = Counted(index.postings)
+    places = np.arange(0, 3000, 100)
+    assert index.top(ids[places], vectors[places], 10) == best_matches(ids, vectors, places, 10)
+    assert 0 < index.postings.read <= segments
+    others = ids != ids[places][:, None]
+    assert index._candidates(others, vectors[places], 10).mean() < 0.1
+
+
+@pytest.mark.parametrize("shape", ["repeated ids", "equal", "sparse", "one outlier", "large", "few"])
+def test_matches_of_odd_vectors_are_exact(shape):
+    rng = np.random.default_rng(4)
+    ids, vectors = np.arange(300), rng.integers(-500, 500, (300, 8))
+    if shape == "repeated ids":
+        ids = ids // 3
+    elif shape == "equal":
+        vectors[:] = vectors[0]
+    elif shape == "sparse":
+        vectors[rng.random(vectors.shape) < 0.8] = 0
+    elif shape == "one outlier":
+        vectors[7, 2] = 10 ** 12
+    elif shape == "large":
+        vectors *= 10 ** 6
+    else:
+        ids, vectors = ids[:4], vectors[:4]
+    places = np.arange(0, len(ids), 10)
+    found = vector_search.ImpactIndex(ids, vectors).top(ids[places], vectors[places], 10)
+    assert found == best_matches(ids, vectors, places, 10)
+
+
 def test_main_text(spark):
     # Made-up pages; only the article's own blocks are wanted.
     around = "<nav><ul><li><a href='/'>Home page</a></li><li><a href='/n'>All the news</a></li></ul></nav>"
