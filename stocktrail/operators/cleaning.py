@@ -6,7 +6,7 @@ with the scan. Column rules live in :mod:`stocktrail.functions.cleaning`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktrail.functions import cleaning as C
@@ -23,6 +23,12 @@ def placeholder_to_null(df: DataFrame, token: str = C.PLACEHOLDER) -> DataFrame:
     )
 
 
+def name_parts(repair: bool = False) -> dict[str, Column]:
+    """First and last name, read from a cleaned ``politician``."""
+    last_name = C.repaired_last_name("politician") if repair else C.name_token("politician", 1)
+    return {"politician_first_name": C.name_token("politician", 0), "politician_last_name": last_name}
+
+
 def clean_trades(raw: DataFrame, repair: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """The 15 cleaned columns, in table order, for every raw row.
 
@@ -42,17 +48,14 @@ def clean_trades(raw: DataFrame, repair: bool = False, keep: tuple[str, ...] = (
     )
     if repair:
         date, delay, amount = C.repaired_trade_date, C.repaired_filing_delay, C.repaired_price
-        last_name = C.repaired_last_name("politician")
     else:
         date, delay, amount = C.trade_date, C.filing_delay, C.price
-        last_name = C.name_token("politician", 1)
     derived = {
         "published_date": date("published_date"),
         "traded_date": date("traded_date"),
         "filed_after": delay("filed_after"),
         "price": amount("price"),
-        "politician_first_name": C.name_token("politician", 0),
-        "politician_last_name": last_name,
+        **name_parts(repair),
         "state": F.nullif("state", F.lit("")),
     }
     return base.select(*keep, *[derived.get(c, F.col(c)).alias(c) for c in CLEANED_COLUMNS])

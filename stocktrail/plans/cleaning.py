@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktrail.operators import quality as Q
-from stocktrail.operators.cleaning import clean_trades as clean
+from stocktrail.operators.cleaning import clean_trades as clean, name_parts
 from stocktrail.operators.issuers import top_by_count
 from stocktrail.operators.merge import merged_trades
 from stocktrail.operators.reconcile import reconciled_trades as reconcile
-from stocktrail.schemas import CLEANED_COLUMNS, conform_schema
+from stocktrail.schemas import CLEANED_COLUMNS, RAW_COLUMNS, conform_schema
 from stocktrail.sources.lake import DATABASE, publish_table
 from stocktrail.sources.landed import landed_line_quarantine, read_landed_batches
 from stocktrail.sources.tables import landed_lines, trades_cleaned, trades_raw
@@ -28,12 +28,17 @@ def clean_and_publish(
     table: str = CLEANED_TABLE,
     path: str | None = None,
 ) -> DataFrame:
-    """Clean ``raw`` and publish it as ``table``, partitioned by state; returns it read back by name.
+    """Clean ``raw`` and publish it as ``table``, partitioned by state; returns it read back by name."""
+    return publish_table(spark, cleaned_by_state(raw, repair), table, path, rebalance=False)
 
-    The rules run after the shuffle that deals the rows out by state for writing.
+
+def cleaned_by_state(raw: DataFrame, repair: bool = False) -> DataFrame:
+    """``raw`` cleaned and dealt out by state for writing.
+
+    Dates and numbers are shuffled as such, not as text, and names are split after the shuffle.
     """
-    cleaned = clean(raw.hint("rebalance", "state"), repair=repair)
-    return publish_table(spark, cleaned, table, path, rebalance=False)
+    typed = clean(raw, repair=repair).select(*RAW_COLUMNS).hint("rebalance", "state")
+    return typed.withColumns(name_parts(repair)).select(*CLEANED_COLUMNS)
 
 
 def clean_trades(spark: SparkSession, tables_dir: str, table: str = CLEANED_TABLE,
