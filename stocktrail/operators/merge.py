@@ -5,21 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktrail.operators.cleaning import name_parts
 from stocktrail.schemas import CLEANED_COLUMNS
 
 
-def merged_trades(earlier: DataFrame, new: DataFrame) -> DataFrame:
+def merged_trades(earlier: DataFrame, new: DataFrame, by_state: bool = False) -> DataFrame:
     """Each distinct row as often as the table that has it more often.
 
     Equal trades within one table stay separate trades; a trade in both is one trade seen again.
     Merging the same trades again changes nothing. Most rows differ, so they are dealt out before they are
-    counted: a task that reads a large file never holds all its rows.
+    counted: a task that reads a large file never holds all its rows. ``by_state`` also deals the
+    merged rows out by state, for writing.
+
+    First and last names mostly follow from the full name. Those are left out of the shuffles and read
+    from it again at the end.
     """
     both = earlier.select(*CLEANED_COLUMNS, F.lit(1).alias("old"), F.lit(0).alias("new")).unionByName(
         new.select(*CLEANED_COLUMNS, F.lit(0).alias("old"), F.lit(1).alias("new")))
+    parts = name_parts()
+    first, last = [F.col(c).eqNullSafe(part) for c, part in parts.items()]
+    short = both.withColumns({"state": F.nullif("state", F.lit("")), "follows": first & last}).withColumns(
+        {c: F.when(~F.col("follows"), F.col(c)) for c in parts})
     # Not by price: grouping evens out its NaN and zeros, and Spark would then shuffle again.
-    dealt = both.withColumn("state", F.nullif("state", F.lit(""))).repartition(
-        *[c for c in CLEANED_COLUMNS if c != "price"])
-    counted = dealt.groupBy(*CLEANED_COLUMNS).agg(
+    dealt = short.repartition(*[c for c in CLEANED_COLUMNS if c != "price"])
+    counted = dealt.groupBy(*CLEANED_COLUMNS, "follows").agg(
         F.greatest(F.sum("old"), F.sum("new")).cast("int").alias("copies"))
-    return counted.select(*CLEANED_COLUMNS, F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy")
+    merged = counted.select(
+        *CLEANED_COLUMNS, "follows", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy")
+    if by_state:
+        merged = merged.hint("rebalance", "state")
+    names = {c: F.when(F.col("follows"), part).otherwise(F.col(c)) for c, part in parts.items()}
+    return merged.withColumns(names).select(*CLEANED_COLUMNS)

@@ -113,7 +113,7 @@ def merge_and_publish(spark: SparkSession, raw: DataFrame, table: str, earlier:
     The earlier contents stay readable until the merged ones are complete.
     """
     earlier = spark.table(table) if earlier is None else earlier
-    return publish_table(spark, merged_trades(earlier, clean(raw)), table, path)
+    return publish_table(spark, merged_trades(earlier, clean(raw), by_state=True), table, path, rebalance=False)
 
 
 def reconciled_trades(spark: SparkSession, tables_dir: str) -> DataFrame:

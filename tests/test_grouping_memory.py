@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections import Counter
+
+import pytest
+
 from stocktrail.operators.cleaning import clean_trades
 from stocktrail.operators.merge import merged_trades
 from stocktrail.operators.quality import duplicate_rows
-from stocktrail.schemas import RAW_SCHEMA
+from stocktrail.schemas import CLEANED_SCHEMA, RAW_SCHEMA
 
 
 def assert_dealt_out_first(df):
@@ -28,3 +33,29 @@ def test_merged_trades_group_after_the_shuffle(spark):
     merged = merged_trades(clean_trades(raw.limit(1)), clean_trades(raw))
     assert merged.count() == 3
     assert_dealt_out_first(merged_trades(clean_trades(raw), clean_trades(raw)))
+
+
+@pytest.mark.parametrize("by_state", [False, True])
+def test_merged_trades_keep_names_that_do_not_follow_from_the_full_name(spark, by_state):
+    # Made-up trades; only the names and the state differ.
+    def trade(politician, first, last, state="CA"):
+        day = dt.date(2024, 6, 3)
+        return (politician, "Other", "House", "Acme", None, day, None, 9, "Self", "buy", "", 1.5, first, last, state)
+
+    plain, other = trade("Ada Stone", "Ada", "Stone"), trade("Ada Stone", "A.", "Stone")
+    half = trade("Ada Stone", "Ada", None)
+    missing, unnamed, nameless = trade("Ada Stone", None, None), trade(None, None, None), trade(None, "Ada", "Stone")
+    empty, nowhere = trade("", "", None, ""), trade("", "", None, None)
+    old = [plain, plain, other, half, missing, unnamed, nameless, empty]
+    new = [plain, other, other, unnamed, unnamed, nowhere, nowhere, (None,) * 15]
+    merged = merged_trades(*[spark.createDataFrame(rows, CLEANED_SCHEMA) for rows in (old, new)], by_state=by_state)
+    want = Counter(old[:-1]) | Counter(new)
+    assert merged.schema.simpleString() == CLEANED_SCHEMA.simpleString()
+    assert Counter(map(tuple, merged.collect())) == want
+
+
+def test_merged_trades_are_dealt_out_for_writing_before_names_are_read(spark):
+    raw = spark.createDataFrame([tuple("abcdefghijklm")], RAW_SCHEMA)
+    merged = merged_trades(clean_trades(raw), clean_trades(raw), by_state=True)
+    after, before = merged._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions")
+    assert "split(politician" in after and "Aggregate" in before
